@@ -11,6 +11,8 @@ from nestlake.functions.dates import iso_date, iso_year
 from nestlake.operators.latest import latest_by
 from nestlake.operators.topk import top_k
 from nestlake.plans import movies, series
+from nestlake.plans import sql as _sql
+from nestlake.sources.tables import movie_docs, series_docs
 
 
 def _movie_genres(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -117,6 +119,125 @@ def approx_revenue_quantiles(docs: DataFrame, accuracy: int = 10000) -> DataFram
                  F.percentile_approx("revenue", 0.9, accuracy).cast("bigint").alias("p90")))
 
 
-__all__ = ["compare_movie_genres", "compare_series_genres", "genre_overlap_by_year", "top_cast_by_genre",
-           "company_genre_share", "country_genre_counts", "approx_cast_per_genre",
-           "approx_revenue_quantiles", "latest_by"]
+# ---------------------------------------------------------------- entry points
+
+def run_compare_movie_genres(spark, folder: str) -> DataFrame:
+    return compare_movie_genres(movie_docs(spark, folder))
+
+
+def run_compare_series_genres(spark, folder: str) -> DataFrame:
+    return compare_series_genres(series_docs(spark, folder))
+
+
+def run_genre_overlap_by_year(spark, folder: str) -> DataFrame:
+    return genre_overlap_by_year(movie_docs(spark, folder))
+
+
+def run_top_cast_by_genre(spark, folder: str) -> DataFrame:
+    return top_cast_by_genre(movie_docs(spark, folder))
+
+
+def run_company_genre_share(spark, folder: str) -> DataFrame:
+    return company_genre_share(movie_docs(spark, folder))
+
+
+def run_country_genre_counts(spark, folder: str) -> DataFrame:
+    return country_genre_counts(movie_docs(spark, folder))
+
+
+def run_approx_cast_per_genre(spark, folder: str) -> DataFrame:
+    return approx_cast_per_genre(movie_docs(spark, folder))
+
+
+def run_approx_revenue_quantiles(spark, folder: str) -> DataFrame:
+    return approx_revenue_quantiles(movie_docs(spark, folder))
+
+
+# ---------------------------------------------------------------- SQL restatements
+
+_GENRE_IDS = "list_transform(genres, lambda g: g.id)"
+
+COMPARE_MOVIE_GENRES_SQL = f"""
+WITH {_sql.MOVIE_TITLE_GRAIN},
+tagged AS (
+  SELECT k.*, x.genre_id FROM kept k, (VALUES (27), (9648)) AS x(genre_id)
+  WHERE list_contains({_GENRE_IDS}, x.genre_id))
+SELECT CAST(genre_id AS BIGINT) AS genre_id, {_sql.iso_year('release_date')} AS release_year,
+       count(*) AS titles, CAST(coalesce(sum(revenue), 0) AS BIGINT) AS revenue,
+       CAST(sum(vote_count) AS BIGINT) AS votes, avg(vote_average) AS mean_rating
+FROM tagged GROUP BY 1, 2"""
+
+COMPARE_SERIES_GENRES_SQL = f"""
+WITH {_sql.SERIES_TITLE_GRAIN},
+tagged AS (
+  SELECT k.*, x.genre_id FROM kept k, (VALUES (27), (9648)) AS x(genre_id)
+  WHERE list_contains({_GENRE_IDS}, x.genre_id))
+SELECT CAST(genre_id AS BIGINT) AS genre_id, {_sql.iso_year('first_air_date')} AS first_air_year,
+       count(*) AS titles, CAST(sum(number_of_episodes) AS BIGINT) AS episodes,
+       CAST(sum(number_of_seasons) AS BIGINT) AS seasons, avg(vote_average) AS mean_rating
+FROM tagged GROUP BY 1, 2"""
+
+GENRE_OVERLAP_BY_YEAR_SQL = f"""
+WITH {_sql.MOVIE_TITLE_GRAIN},
+flags AS (
+  SELECT {_sql.iso_year('release_date')} AS release_year,
+         coalesce(list_contains({_GENRE_IDS}, 27), false) AS h,
+         coalesce(list_contains({_GENRE_IDS}, 9648), false) AS m
+  FROM kept)
+SELECT release_year, count(*) FILTER (WHERE h AND NOT m) AS horror_only,
+       count(*) FILTER (WHERE m AND NOT h) AS mystery_only, count(*) FILTER (WHERE h AND m) AS both
+FROM flags WHERE h OR m GROUP BY release_year"""
+
+TOP_CAST_BY_GENRE_SQL = f"""
+WITH {_sql.MOVIE_TITLE_GRAIN},
+pairs AS (
+  SELECT DISTINCT x.genre_id, k.id AS movie_id, c.e.id AS actor_id
+  FROM kept k, (VALUES (27), (9648)) AS x(genre_id), unnest(k.credits."cast") AS c(e)
+  WHERE list_contains(list_transform(k.genres, lambda g: g.id), x.genre_id) AND c.e.id IS NOT NULL),
+counts AS (SELECT genre_id, actor_id, count(*) AS titles FROM pairs GROUP BY 1, 2),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY genre_id ORDER BY titles DESC, actor_id ASC) AS rank FROM counts)
+SELECT CAST(genre_id AS BIGINT) AS genre_id, CAST(rank AS INTEGER) AS rank, actor_id, titles
+FROM ranked WHERE rank <= 10"""
+
+COMPANY_GENRE_SHARE_SQL = f"""
+WITH {_sql.MOVIE_TITLE_GRAIN},
+pairs AS (
+  SELECT DISTINCT p.e.id AS company_id, k.id AS movie_id, k.revenue,
+         coalesce(list_contains(list_transform(k.genres, lambda g: g.id), 27), false) AS h,
+         coalesce(list_contains(list_transform(k.genres, lambda g: g.id), 9648), false) AS m
+  FROM kept k, unnest(k.production_companies) AS p(e) WHERE p.e.id IS NOT NULL)
+SELECT company_id, count(*) AS titles, count(*) FILTER (WHERE h) AS horror,
+       count(*) FILTER (WHERE m) AS mystery, CAST(sum(revenue) AS BIGINT) AS revenue
+FROM pairs GROUP BY company_id"""
+
+COUNTRY_GENRE_COUNTS_SQL = f"""
+WITH {_sql.MOVIE_TITLE_GRAIN},
+pairs AS (
+  SELECT DISTINCT c.e.iso_3166_1 AS country_code, x.genre_id, k.id AS movie_id, k.vote_average
+  FROM kept k, (VALUES (27), (9648)) AS x(genre_id), unnest(k.production_countries) AS c(e)
+  WHERE list_contains(list_transform(k.genres, lambda g: g.id), x.genre_id) AND c.e.iso_3166_1 IS NOT NULL)
+SELECT country_code, CAST(genre_id AS BIGINT) AS genre_id, count(*) AS titles, avg(vote_average) AS mean_rating
+FROM pairs GROUP BY 1, 2"""
+
+# Exact distinct actors per genre over all documents, for judging the estimate.
+CAST_PER_GENRE_EXACT_SQL = """
+WITH docs AS (SELECT row_number() OVER () AS rid, genres, credits FROM movie_docs),
+g AS (SELECT DISTINCT d.rid, x.e.id AS genre_id FROM docs d, unnest(d.genres) AS x(e) WHERE x.e.id IS NOT NULL),
+a AS (SELECT d.rid, c.e.id AS actor_id FROM docs d, unnest(d.credits."cast") AS c(e))
+SELECT g.genre_id, CAST(count(DISTINCT a.actor_id) AS DOUBLE) AS actors
+FROM g LEFT JOIN a USING (rid) GROUP BY g.genre_id"""
+
+# Sorted revenues per genre and decade over the latest documents, for judging quantiles.
+REVENUE_BY_GENRE_DECADE_SQL = f"""
+WITH latest AS (
+  SELECT * FROM movie_docs
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, raw_path DESC,
+                                                 vote_count DESC NULLS LAST, popularity DESC NULLS LAST,
+                                                 title DESC NULLS LAST) = 1)
+SELECT CAST(x.genre_id AS BIGINT) AS genre_id,
+       CAST(floor({_sql.iso_year('release_date')} / 10) * 10 AS INTEGER) AS decade,
+       list_sort(list(revenue)) AS revenues
+FROM latest, (VALUES (27), (9648)) AS x(genre_id)
+WHERE revenue > 0 AND list_contains(list_transform(genres, lambda g: g.id), x.genre_id)
+GROUP BY 1, 2"""

@@ -15,6 +15,7 @@ from nestlake.functions.arrays import all_non_empty, distinct_ids
 from nestlake.functions.dates import iso_year, run_date_columns
 from nestlake.operators.flatten import Unnest, unnest
 from nestlake.operators.latest import latest_by
+from nestlake.plans import sql as _sql
 
 # The ten arrays the series wide table opens, in unnesting order.
 SERIES_ARRAYS = ("created_by", "episode_run_time", "genres", "languages", "networks", "origin_country",
@@ -163,3 +164,123 @@ def star_tables(docs: DataFrame) -> dict[str, DataFrame]:
         "series_creator_bridge": creator_bridge(docs),
         "series_network_bridge": network_bridge(docs),
     }
+
+
+# ---------------------------------------------------------------- entry points
+
+def _docs(spark, folder):
+    from nestlake.sources.tables import series_docs
+    return series_docs(spark, folder)
+
+
+def run_series_wide(spark, folder: str, run_date) -> DataFrame:
+    return series_wide(_docs(spark, folder), run_date)
+
+
+def run_series_dim_title(spark, folder: str) -> DataFrame:
+    return dim_title(_docs(spark, folder))
+
+
+def run_series_dim_creator(spark, folder: str) -> DataFrame:
+    return dim_creator(_docs(spark, folder))
+
+
+def run_series_dim_network(spark, folder: str) -> DataFrame:
+    return dim_network(_docs(spark, folder))
+
+
+def run_series_dim_company(spark, folder: str) -> DataFrame:
+    return dim_company(_docs(spark, folder))
+
+
+def run_series_dim_country(spark, folder: str) -> DataFrame:
+    return dim_country(_docs(spark, folder))
+
+
+def run_series_dim_season(spark, folder: str) -> DataFrame:
+    return dim_season(_docs(spark, folder))
+
+
+def run_series_title_fact(spark, folder: str) -> DataFrame:
+    return title_fact(_docs(spark, folder))
+
+
+def run_series_genre_bridge(spark, folder: str) -> DataFrame:
+    return genre_bridge(_docs(spark, folder))
+
+
+def run_series_creator_bridge(spark, folder: str) -> DataFrame:
+    return creator_bridge(_docs(spark, folder))
+
+
+def run_series_network_bridge(spark, folder: str) -> DataFrame:
+    return network_bridge(_docs(spark, folder))
+
+
+# ---------------------------------------------------------------- SQL restatements
+
+_SERIES_FROM = """
+FROM series_docs d, unnest(d.created_by) AS cb(e), unnest(d.episode_run_time) AS ert(e),
+     unnest(d.genres) AS g(e), unnest(d.languages) AS l(e), unnest(d.networks) AS n(e),
+     unnest(d.origin_country) AS oc(e), unnest(d.production_companies) AS pc(e),
+     unnest(d.production_countries) AS pk(e), unnest(d.seasons) AS s(e), unnest(d.spoken_languages) AS sl(e)"""
+
+SERIES_WIDE_SQL = f"""
+SELECT d.id AS series_id, d.name AS title, d.status, d.popularity, d.vote_average, d.vote_count,
+       d.number_of_episodes AS episode_count, d.number_of_seasons AS season_count, oc.e AS origin_country,
+       d.first_air_date, d.last_air_date, cb.e.id AS creator_id, cb.e.name AS creator_name,
+       cb.e.gender AS creator_gender, g.e.id AS genre_id, g.e.name AS genre_name, n.e.id AS network_id,
+       n.e.origin_country AS network_country, pc.e.id AS company_id, pc.e.name AS company_name,
+       pc.e.origin_country AS company_country, pk.e.name AS country_name, s.e.air_date AS season_air_date,
+       s.e.episode_count AS season_episodes, s.e.season_number AS season_number, ert.e AS episode_runtime,
+       2026 AS run_year, 12 AS run_month, 31 AS run_day
+{_SERIES_FROM}"""
+
+_KEPT_DOCS = f"(SELECT * FROM series_docs WHERE {_sql.SERIES_ARRAYS_PRESENT})"
+
+SERIES_DIM_TITLE_SQL = f"""
+SELECT DISTINCT d.id AS series_id, d.name AS title, d.status, d.popularity, d.first_air_date, d.last_air_date,
+       d.number_of_episodes AS episode_count, d.number_of_seasons AS season_count, g.e.id AS genre_id,
+       g.e.name AS genre_name, oc.e AS origin_country, ert.e AS episode_runtime
+FROM {_KEPT_DOCS} d, unnest(d.genres) AS g(e), unnest(d.origin_country) AS oc(e),
+     unnest(d.episode_run_time) AS ert(e)"""
+
+SERIES_DIM_CREATOR_SQL = f"""
+SELECT DISTINCT c.e.id AS creator_id, c.e.name AS creator_name, c.e.gender AS creator_gender
+FROM {_KEPT_DOCS} d, unnest(d.created_by) AS c(e)"""
+
+SERIES_DIM_NETWORK_SQL = f"""
+SELECT DISTINCT n.e.id AS network_id, n.e.origin_country AS network_country
+FROM {_KEPT_DOCS} d, unnest(d.networks) AS n(e)"""
+
+SERIES_DIM_COMPANY_SQL = f"""
+SELECT DISTINCT p.e.id AS company_id, p.e.name AS company_name, p.e.origin_country AS company_country
+FROM {_KEPT_DOCS} d, unnest(d.production_companies) AS p(e)"""
+
+SERIES_DIM_COUNTRY_SQL = f"""
+SELECT DISTINCT oc.e AS origin_country, pk.e.name AS country_name
+FROM {_KEPT_DOCS} d, unnest(d.origin_country) AS oc(e), unnest(d.production_countries) AS pk(e)"""
+
+SERIES_DIM_SEASON_SQL = f"""
+SELECT DISTINCT d.id AS series_id, s.e.season_number AS season_number, s.e.air_date AS season_air_date,
+       s.e.episode_count AS season_episodes
+FROM {_KEPT_DOCS} d, unnest(d.seasons) AS s(e)"""
+
+SERIES_TITLE_FACT_SQL = f"""
+WITH {_sql.SERIES_TITLE_GRAIN}
+SELECT id AS series_id, name AS title, status, popularity, vote_average, vote_count,
+       number_of_episodes AS episode_count, number_of_seasons AS season_count, first_air_date,
+       {_sql.iso_year('first_air_date')} AS first_air_year
+FROM kept"""
+
+
+def _bridge_sql(array: str, name: str) -> str:
+    return f"""
+WITH {_sql.SERIES_TITLE_GRAIN}
+SELECT DISTINCT k.id AS series_id, x.e.id AS {name} FROM kept k, unnest(k.{array}) AS x(e)
+WHERE x.e.id IS NOT NULL"""
+
+
+SERIES_GENRE_BRIDGE_SQL = _bridge_sql("genres", "genre_id")
+SERIES_CREATOR_BRIDGE_SQL = _bridge_sql("created_by", "creator_id")
+SERIES_NETWORK_BRIDGE_SQL = _bridge_sql("networks", "network_id")
