@@ -46,10 +46,15 @@ latest AS (
                                                  name DESC NULLS LAST) = 1),
 kept AS (SELECT * FROM latest WHERE {SERIES_ARRAYS_PRESENT})"""
 
+# A body that is a JSON object, and one whose results member is an array. DuckDB does
+# not short-circuit AND, so the checks are guarded by CASE.
+IS_OBJECT = "coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false)"
+HAS_RESULTS = ("coalesce(CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' "
+               "THEN json_type(body, '$.results') = 'ARRAY' END, false)")
+
 # Accepted list responses: status 200 and a JSON object body holding a results array.
-ACCEPTED_PAGES = """
+ACCEPTED_PAGES = f"""
 accepted AS (
   SELECT *, CAST(timezone('UTC', fetched_at) AS DATE) AS crawl_date
   FROM list_pages
-  WHERE http_status = 200 AND body IS NOT NULL AND json_valid(body)
-    AND json_type(body) = 'OBJECT' AND json_type(body, '$.results') = 'ARRAY')"""
+  WHERE http_status = 200 AND {IS_OBJECT} AND {HAS_RESULTS})"""
