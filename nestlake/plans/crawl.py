@@ -168,16 +168,7 @@ def run_missing_movie_details(spark, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- SQL restatements
 
-_ELEMENTS = f"""
-{_sql.ACCEPTED_PAGES},
-elements AS (
-  SELECT a.*, CAST(x.i AS INTEGER) AS pos, json_extract(a.body, '$.results[' || (x.i - 1) || ']') AS el
-  FROM accepted a, range(1, CAST(json_array_length(a.body, '$.results') AS BIGINT) + 1) AS x(i))"""
-
-_LATEST_PER_PAGE = """
-page_latest AS (
-  SELECT * FROM accepted
-  QUALIFY row_number() OVER (PARTITION BY feed, crawl_date, page ORDER BY fetched_at DESC, response_id DESC) = 1)"""
+_LATEST_PER_PAGE = _sql.LATEST_PER_PAGE
 
 RESPONSE_REJECTS_SQL = f"""
 SELECT response_id, feed, page, http_status, fetched_at,
@@ -189,7 +180,7 @@ FROM list_pages
 WHERE NOT (http_status = 200 AND {_sql.IS_OBJECT} AND {_sql.HAS_RESULTS})"""
 
 PAGE_RESULTS_FLAT_SQL = f"""
-WITH {_ELEMENTS}
+WITH {_sql.ACCEPTED_ELEMENTS}
 SELECT response_id, pos, feed, crawl_date, page, TRY_CAST(el->>'id' AS BIGINT) AS title_id,
        coalesce(el->>'title', el->>'name') AS title,
        coalesce(el->>'release_date', el->>'first_air_date') AS release_date,
@@ -233,7 +224,7 @@ SELECT c.feed, c.crawl_date, p.planned_pages AS planned, CAST(c.attempts AS BIGI
 FROM crawls c LEFT JOIN plans p USING (feed, crawl_date) LEFT JOIN gaps g USING (feed, crawl_date)"""
 
 FEED_IDS_SKIP_FAILURES_SQL = f"""
-WITH {_ELEMENTS}
+WITH {_sql.ACCEPTED_ELEMENTS}
 SELECT response_id, pos, feed, crawl_date, page, TRY_CAST(el->>'id' AS BIGINT) AS title_id
 FROM elements WHERE starts_with(feed, 'discover/tv')"""
 
@@ -260,7 +251,7 @@ SELECT feed, crawl_date, title_id, list_sort(list(DISTINCT page)) AS pages, coun
 FROM ids WHERE title_id IS NOT NULL GROUP BY 1, 2, 3 HAVING count(DISTINCT page) >= 2"""
 
 MISSING_MOVIE_DETAILS_SQL = f"""
-WITH {_ELEMENTS},
+WITH {_sql.ACCEPTED_ELEMENTS},
 listed AS (
   SELECT TRY_CAST(el->>'id' AS BIGINT) AS movie_id, feed, fetched_at FROM elements
   WHERE starts_with(feed, 'discover/movie') OR starts_with(feed, 'movie/'))

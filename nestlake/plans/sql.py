@@ -58,3 +58,23 @@ accepted AS (
   SELECT *, CAST(timezone('UTC', fetched_at) AS DATE) AS crawl_date
   FROM list_pages
   WHERE http_status = 200 AND {IS_OBJECT} AND {HAS_RESULTS})"""
+
+# One row per result element of every accepted response, with 1-based pos and its JSON.
+ACCEPTED_ELEMENTS = f"""
+{ACCEPTED_PAGES},
+elements AS (
+  SELECT a.*, CAST(x.i AS INTEGER) AS pos, json_extract(a.body, '$.results[' || (x.i - 1) || ']') AS el
+  FROM accepted a, range(1, CAST(json_array_length(a.body, '$.results') AS BIGINT) + 1) AS x(i))"""
+
+# The latest accepted attempt of each (feed, crawl_date, page).
+LATEST_PER_PAGE = """
+page_latest AS (
+  SELECT * FROM accepted
+  QUALIFY row_number() OVER (PARTITION BY feed, crawl_date, page ORDER BY fetched_at DESC, response_id DESC) = 1)"""
+
+# Latest series document per id.
+LATEST_SERIES = """
+latest_series AS (
+  SELECT * FROM series_docs
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, raw_path DESC, vote_count DESC NULLS LAST,
+                                                 popularity DESC NULLS LAST, name DESC NULLS LAST) = 1)"""
