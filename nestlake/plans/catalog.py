@@ -118,16 +118,26 @@ def movie_genre_view(spark, folder: str, view: str = "movie_genre_view") -> Data
     return spark.table(view)
 
 
-def publish_star(spark, folder: str) -> dict[str, str]:
-    """Write the movie and series star schemas as catalog tables."""
-    root = fresh_folder(lake_root(spark), "star")
-    tables = {**movies.star_tables(movie_docs(spark, folder)), **series.star_tables(series_docs(spark, folder))}
+def publish_star(spark, tables: dict[str, DataFrame], root: str) -> dict[str, str]:
+    """Write star-schema tables under ``root`` and register each in the catalog."""
     paths = publish(tables, root)
     for name, path in paths.items():
         register_table(spark, name, path)
     return paths
 
 
+def run_movie_title_fact(spark, folder: str) -> DataFrame:
+    """Publish the movie star schema (fact, bridges, keyed dimensions) and read the fact back."""
+    publish_star(spark, movies.star_tables(movie_docs(spark, folder)), fresh_folder(lake_root(spark), "movie-star"))
+    return spark.table("movie_title_fact")
+
+
+def run_series_title_fact(spark, folder: str) -> DataFrame:
+    """Publish the series star schema and read the fact back."""
+    publish_star(spark, series.star_tables(series_docs(spark, folder)), fresh_folder(lake_root(spark), "series-star"))
+    return spark.table("series_title_fact")
+
+
 # ---------------------------------------------------------------- enrichment
 
 def seed_base(lines: DataFrame) -> DataFrame:

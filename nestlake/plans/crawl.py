@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from nestlake.operators.latest import latest_by
 from nestlake.plans import sql as _sql
+from nestlake.session import fresh_folder, lake_root
+from nestlake.sinks.files import write_table
 from nestlake.sources import responses
 from nestlake.sources.tables import list_pages, movie_docs
 
@@ -134,8 +136,14 @@ def missing_movie_details(pages: DataFrame, docs: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- entry points
 
+def quarantine_rejects(spark, pages: DataFrame, path: str) -> DataFrame:
+    """Write every unusable response to the quarantine table at ``path`` and return it."""
+    write_table(response_rejects(pages), path)
+    return spark.read.parquet(path)
+
+
 def run_response_rejects(spark, folder: str) -> DataFrame:
-    return response_rejects(list_pages(spark, folder))
+    return quarantine_rejects(spark, list_pages(spark, folder), fresh_folder(lake_root(spark), "quarantine-list-pages"))
 
 
 def run_page_results_flat(spark, folder: str) -> DataFrame:

@@ -163,12 +163,26 @@ def run_doc_fanout(spark, folder: str) -> DataFrame:
     return doc_fanout(movie_docs(spark, folder), series_docs(spark, folder))
 
 
+def upsert_current(spark, latest: DataFrame, table: str | None, target: str) -> DataFrame:
+    """Upsert this run's current versions into the current-version table by id.
+
+    ``table`` is the previous version, or None on a first run. The merged result is
+    written as a new version at ``target``.
+    """
+    from nestlake.plans.catalog import merge_by_key
+    current = spark.read.parquet(table) if table else None
+    write_table(merge_by_key(current, latest, "id"), target)
+    return spark.read.parquet(target).select(*latest.columns)
+
+
 def run_movie_latest_docs(spark, folder: str) -> DataFrame:
-    return movie_latest_docs(movie_docs(spark, folder))
+    target = fresh_folder(lake_root(spark), "current-movies")
+    return upsert_current(spark, movie_latest_docs(movie_docs(spark, folder)), None, target)
 
 
 def run_series_latest_docs(spark, folder: str) -> DataFrame:
-    return series_latest_docs(series_docs(spark, folder))
+    target = fresh_folder(lake_root(spark), "current-series")
+    return upsert_current(spark, series_latest_docs(series_docs(spark, folder)), None, target)
 
 
 def run_movie_metric_changes(spark, folder: str) -> DataFrame:

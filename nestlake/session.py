@@ -39,11 +39,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
-def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """Return the cluster's shared checkpoint folder.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder.
 
-    The folder comes from ``spark.checkpoint.dir`` or the context's checkpoint
-    directory. Only when neither is set, as in a local test, is ``fallback`` installed.
+    It is the context's checkpoint directory, or ``spark.checkpoint.dir``. Only when
+    neither is set is one installed under the warehouse location, which is shared
+    storage on a cluster.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -51,9 +52,7 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        if fallback is None:
-            raise ValueError("spark.checkpoint.dir is not set and no fallback was given")
-        configured = fallback
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
