@@ -153,28 +153,42 @@ def title_grain(docs: DataFrame, columns: list[str]) -> DataFrame:
     return reaches_wide(latest_movies(docs, needed))
 
 
+FACT_COLUMNS = ["title", "release_date", "revenue", "runtime", "popularity", "vote_average", "vote_count"]
+
+
 def title_fact(docs: DataFrame) -> DataFrame:
     """Star-schema fact: exactly one row per kept movie, so its measures can be summed."""
-    grain = title_grain(docs, ["title", "release_date", "revenue", "runtime", "popularity",
-                               "vote_average", "vote_count"])
+    return title_fact_from(title_grain(docs, FACT_COLUMNS))
+
+
+def title_fact_from(grain: DataFrame) -> DataFrame:
     return grain.select(F.col("id").alias("movie_id"), "title",
                         iso_year("release_date").alias("release_year"), "revenue", "runtime",
                         "popularity", "vote_average", "vote_count")
 
 
 def genre_bridge(docs: DataFrame) -> DataFrame:
-    grain = title_grain(docs, [])
+    return genre_bridge_from(title_grain(docs, []))
+
+
+def genre_bridge_from(grain: DataFrame) -> DataFrame:
     return grain.select(F.col("id").alias("movie_id"), F.explode(distinct_ids("genres")).alias("genre_id"))
 
 
 def company_bridge(docs: DataFrame) -> DataFrame:
-    grain = title_grain(docs, [])
+    return company_bridge_from(title_grain(docs, []))
+
+
+def company_bridge_from(grain: DataFrame) -> DataFrame:
     return grain.select(F.col("id").alias("movie_id"),
                         F.explode(distinct_ids("production_companies")).alias("company_id"))
 
 
 def country_bridge(docs: DataFrame) -> DataFrame:
-    grain = title_grain(docs, [])
+    return country_bridge_from(title_grain(docs, []))
+
+
+def country_bridge_from(grain: DataFrame) -> DataFrame:
     codes = F.array_distinct(F.filter(F.transform("production_countries", lambda e: e["iso_3166_1"]),
                                       lambda x: x.isNotNull()))
     return grain.select(F.col("id").alias("movie_id"), F.explode(codes).alias("country_code"))
@@ -183,7 +197,10 @@ def country_bridge(docs: DataFrame) -> DataFrame:
 def cast_bridge(docs: DataFrame) -> DataFrame:
     """One row per credit of a kept movie's current cast. A person credited twice keeps
     both rows."""
-    grain = title_grain(docs, [])
+    return cast_bridge_from(title_grain(docs, []))
+
+
+def cast_bridge_from(grain: DataFrame) -> DataFrame:
     cast = grain.select(F.col("id").alias("movie_id"), F.explode("credits.cast").alias("c"))
     return cast.select("movie_id", F.col("c.id").alias("actor_id"), F.col("c.credit_id").alias("credit_id"),
                        F.col("c.order").alias("cast_order")).where(F.col("actor_id").isNotNull())
@@ -192,7 +209,10 @@ def cast_bridge(docs: DataFrame) -> DataFrame:
 def genre_names_bridge(docs: DataFrame) -> DataFrame:
     """Genre bridge that also carries the genre name the movie's own document gives:
     the name of the first element with that id. No shuffle is needed for this."""
-    grain = title_grain(docs, [])
+    return genre_names_bridge_from(title_grain(docs, []))
+
+
+def genre_names_bridge_from(grain: DataFrame) -> DataFrame:
     named = F.transform(distinct_ids("genres"),
                         lambda gid: F.struct(gid.alias("genre_id"),
                                              F.filter("genres", lambda e: e["id"] == gid)[0]["name"].alias("genre_name")))
@@ -202,7 +222,10 @@ def genre_names_bridge(docs: DataFrame) -> DataFrame:
 def actor_dim(docs: DataFrame) -> DataFrame:
     """One row per actor id. Attributes come from the most recent credit: latest
     document, then path, then lowest billing order, then highest popularity."""
-    grain = title_grain(docs, [])
+    return actor_dim_from(title_grain(docs, []))
+
+
+def actor_dim_from(grain: DataFrame) -> DataFrame:
     credits = grain.select(F.col("id").alias("movie_id"), "landed_at", "raw_path",
                            F.explode("credits.cast").alias("c"))
     credits = credits.select("movie_id", "landed_at", "raw_path", F.col("c.id").alias("actor_id"),
@@ -219,7 +242,10 @@ def actor_dim(docs: DataFrame) -> DataFrame:
 
 def company_dim(docs: DataFrame) -> DataFrame:
     """One row per company id, named from its most recent document."""
-    grain = title_grain(docs, [])
+    return company_dim_from(title_grain(docs, []))
+
+
+def company_dim_from(grain: DataFrame) -> DataFrame:
     rows = grain.select(F.col("id").alias("movie_id"), "landed_at", "raw_path",
                         F.inline("production_companies"))
     rows = rows.select("movie_id", "landed_at", "raw_path", F.col("id").alias("company_id"),
@@ -229,17 +255,25 @@ def company_dim(docs: DataFrame) -> DataFrame:
                      extra_aggs=[F.count_distinct("movie_id").alias("titles")])
 
 
-def star_tables(docs: DataFrame) -> dict[str, DataFrame]:
-    """The title-grain star schema: fact, bridges and keyed dimensions."""
+def star_tables(docs: DataFrame, materialize: bool = False) -> dict[str, DataFrame]:
+    """The title-grain star schema: fact, bridges and keyed dimensions.
+
+    All eight tables come from one grain. With ``materialize``, the grain is
+    checkpointed to the shared checkpoint folder first, so the latest-version
+    shuffle runs once instead of once per table.
+    """
+    grain = title_grain(docs, FACT_COLUMNS)
+    if materialize:
+        grain = grain.checkpoint(eager=True)
     return {
-        "movie_title_fact": title_fact(docs),
-        "movie_genre_bridge": genre_bridge(docs),
-        "movie_genre_names": genre_names_bridge(docs),
-        "movie_company_bridge": company_bridge(docs),
-        "movie_country_bridge": country_bridge(docs),
-        "movie_cast_bridge": cast_bridge(docs),
-        "actor_dim": actor_dim(docs),
-        "company_dim": company_dim(docs),
+        "movie_title_fact": title_fact_from(grain),
+        "movie_genre_bridge": genre_bridge_from(grain),
+        "movie_genre_names": genre_names_bridge_from(grain),
+        "movie_company_bridge": company_bridge_from(grain),
+        "movie_country_bridge": country_bridge_from(grain),
+        "movie_cast_bridge": cast_bridge_from(grain),
+        "actor_dim": actor_dim_from(grain),
+        "company_dim": company_dim_from(grain),
     }
 
 

@@ -131,9 +131,15 @@ def title_grain(docs: DataFrame, columns: list[str]) -> DataFrame:
     return reaches_wide(latest_series(docs, needed))
 
 
+FACT_COLUMNS = ["name", "status", "popularity", "vote_average", "vote_count", "number_of_episodes",
+                "number_of_seasons", "first_air_date"]
+
+
 def title_fact(docs: DataFrame) -> DataFrame:
-    grain = title_grain(docs, ["name", "status", "popularity", "vote_average", "vote_count",
-                               "number_of_episodes", "number_of_seasons", "first_air_date"])
+    return title_fact_from(title_grain(docs, FACT_COLUMNS))
+
+
+def title_fact_from(grain: DataFrame) -> DataFrame:
     return grain.select(F.col("id").alias("series_id"), F.col("name").alias("title"), "status", "popularity",
                         "vote_average", "vote_count", F.col("number_of_episodes").alias("episode_count"),
                         F.col("number_of_seasons").alias("season_count"), "first_air_date",
@@ -141,7 +147,10 @@ def title_fact(docs: DataFrame) -> DataFrame:
 
 
 def _bridge(docs: DataFrame, array: str, name: str) -> DataFrame:
-    grain = title_grain(docs, [])
+    return _bridge_from(title_grain(docs, []), array, name)
+
+
+def _bridge_from(grain: DataFrame, array: str, name: str) -> DataFrame:
     return grain.select(F.col("id").alias("series_id"), F.explode(distinct_ids(array)).alias(name))
 
 
@@ -157,12 +166,16 @@ def network_bridge(docs: DataFrame) -> DataFrame:
     return _bridge(docs, "networks", "network_id")
 
 
-def star_tables(docs: DataFrame) -> dict[str, DataFrame]:
+def star_tables(docs: DataFrame, materialize: bool = False) -> dict[str, DataFrame]:
+    """Series fact and bridges from one grain, checkpointed first with ``materialize``."""
+    grain = title_grain(docs, FACT_COLUMNS)
+    if materialize:
+        grain = grain.checkpoint(eager=True)
     return {
-        "series_title_fact": title_fact(docs),
-        "series_genre_bridge": genre_bridge(docs),
-        "series_creator_bridge": creator_bridge(docs),
-        "series_network_bridge": network_bridge(docs),
+        "series_title_fact": title_fact_from(grain),
+        "series_genre_bridge": _bridge_from(grain, "genres", "genre_id"),
+        "series_creator_bridge": _bridge_from(grain, "created_by", "creator_id"),
+        "series_network_bridge": _bridge_from(grain, "networks", "network_id"),
     }
 
 

@@ -35,16 +35,21 @@ def is_json_object(body: Column) -> Column:
 
 
 def decode_list_pages(pages: DataFrame) -> DataFrame:
-    """Add ``crawl_date`` (UTC day of fetch), ``accepted`` and the decoded envelope
-    fields ``total_pages`` and ``results`` (raw element texts, null when absent)."""
+    """Add ``crawl_date`` (UTC day of fetch), the decoded envelope fields ``total_pages``
+    and ``results`` (raw element texts), ``accepted`` and ``is_object``.
+
+    ``from_json`` yields a non-null ``results`` only for a JSON object holding a
+    ``results`` array, so acceptance needs one parse. ``is_object`` takes a second
+    parse, and Catalyst prunes it away unless a plan asks why a response was rejected.
+    """
     env = F.from_json(F.col("body"), LIST_ENVELOPE)
-    decoded = pages.select("*", env.alias("__env"), is_json_object(F.col("body")).alias("is_object"))
+    decoded = pages.select("*", env.alias("__env"))
     return decoded.select(
         *[c for c in pages.columns],
         utc_date("fetched_at").alias("crawl_date"),
         F.col("__env.total_pages").alias("total_pages"),
-        F.when(F.col("is_object"), F.col("__env.results")).alias("results"),
-        "is_object",
+        F.col("__env.results").alias("results"),
+        is_json_object(F.col("body")).alias("is_object"),
     ).withColumn("accepted", (F.col("http_status") == 200) & F.col("results").isNotNull())
 
 
