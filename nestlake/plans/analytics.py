@@ -17,7 +17,7 @@ from nestlake.sources.tables import movie_docs, series_docs
 
 def _movie_genres(docs: DataFrame, columns: list[str]) -> DataFrame:
     """Kept movies with one row per compared genre they carry."""
-    grain = movies.title_grain(docs, columns)
+    grain = movies.title_grain(docs, [*columns, "genres"])
     return grain.select("*", F.explode(distinct_ids("genres", movies.COMPARED_GENRES)).alias("genre_id"))
 
 
@@ -35,7 +35,7 @@ def compare_movie_genres(docs: DataFrame) -> DataFrame:
 def compare_series_genres(docs: DataFrame) -> DataFrame:
     """Horror vs mystery series per first-air year: titles, episodes, seasons, mean rating."""
     grain = series.title_grain(docs, ["first_air_date", "number_of_episodes", "number_of_seasons",
-                                      "vote_average"])
+                                      "vote_average", "genres"])
     rows = grain.select("*", F.explode(distinct_ids("genres", movies.COMPARED_GENRES)).alias("genre_id"))
     rows = rows.withColumn("first_air_year", iso_year("first_air_date"))
     return (rows.groupBy("genre_id", "first_air_year")
@@ -47,7 +47,7 @@ def compare_series_genres(docs: DataFrame) -> DataFrame:
 
 def genre_overlap_by_year(docs: DataFrame) -> DataFrame:
     """Per release year, kept movies that are horror only, mystery only or both."""
-    grain = movies.title_grain(docs, ["release_date"])
+    grain = movies.title_grain(docs, ["release_date", "genres"])
     flagged = grain.select(iso_year("release_date").alias("release_year"),
                            has_id("genres", movies.HORROR).alias("h"),
                            has_id("genres", movies.MYSTERY).alias("m")).where(F.col("h") | F.col("m"))
@@ -59,7 +59,7 @@ def genre_overlap_by_year(docs: DataFrame) -> DataFrame:
 
 def top_cast_by_genre(docs: DataFrame, k: int = 10) -> DataFrame:
     """The k actors credited in the most horror titles, and in the most mystery titles."""
-    rows = _movie_genres(docs, [])
+    rows = _movie_genres(docs, ["credits"])
     actor_ids = F.array_distinct(F.filter(F.transform("credits.cast", lambda c: c["id"]),
                                           lambda x: x.isNotNull()))
     pairs = rows.select("genre_id", "id", F.explode(actor_ids).alias("actor_id"))
@@ -73,7 +73,7 @@ def top_cast_by_genre(docs: DataFrame, k: int = 10) -> DataFrame:
 def company_genre_share(docs: DataFrame) -> DataFrame:
     """Per production company: its kept movies, how many are horror or mystery, and
     their revenue with each movie counted once."""
-    grain = movies.title_grain(docs, ["revenue"])
+    grain = movies.title_grain(docs, ["revenue", "genres", "production_companies"])
     rows = grain.select(F.explode(distinct_ids("production_companies")).alias("company_id"), "revenue",
                         has_id("genres", movies.HORROR).alias("h"), has_id("genres", movies.MYSTERY).alias("m"))
     return (rows.groupBy("company_id")
@@ -83,7 +83,7 @@ def company_genre_share(docs: DataFrame) -> DataFrame:
 
 def country_genre_counts(docs: DataFrame) -> DataFrame:
     """Horror and mystery movies per production country, with their mean rating."""
-    rows = _movie_genres(docs, ["vote_average"])
+    rows = _movie_genres(docs, ["vote_average", "production_countries"])
     codes = F.array_distinct(F.filter(F.transform("production_countries", lambda e: e["iso_3166_1"]),
                                       lambda x: x.isNotNull()))
     rows = rows.select(F.explode(codes).alias("country_code"), "genre_id", "vote_average")

@@ -143,17 +143,21 @@ def latest_movies(docs: DataFrame, columns: list[str]) -> DataFrame:
 def title_grain(docs: DataFrame, columns: list[str]) -> DataFrame:
     """Per movie id its latest document, kept only when all four arrays are present.
 
-    The latest version is chosen first and then tested. An older complete version never
-    stands in for a newer incomplete one.
+    The latest version is chosen first and then tested, so an older complete version
+    never stands in for a newer incomplete one. The test is a boolean computed before
+    the shuffle. Only ``columns`` travel through it, so a query that needs genre ids
+    does not ship every cast list across the network.
     """
     # The title comes first among the carried columns, so a row still tied on the
     # order is broken by the greatest title in every query.
-    needed = list(dict.fromkeys(["title", *columns, "genres", "credits", "production_companies",
-                                 "production_countries", *LATEST_ORDER]))
-    return reaches_wide(latest_movies(docs, needed))
+    needed = list(dict.fromkeys(["title", *columns, *LATEST_ORDER, "__complete"]))
+    flagged = docs.withColumn("__complete", all_non_empty(MOVIE_ARRAYS))
+    latest = latest_by(flagged, ["id"], list(LATEST_ORDER), ["id", *needed])
+    return latest.where(F.col("__complete")).drop("__complete")
 
 
 FACT_COLUMNS = ["title", "release_date", "revenue", "runtime", "popularity", "vote_average", "vote_count"]
+STAR_COLUMNS = [*FACT_COLUMNS, "genres", "credits", "production_companies", "production_countries"]
 
 
 def title_fact(docs: DataFrame) -> DataFrame:
@@ -168,7 +172,7 @@ def title_fact_from(grain: DataFrame) -> DataFrame:
 
 
 def genre_bridge(docs: DataFrame) -> DataFrame:
-    return genre_bridge_from(title_grain(docs, []))
+    return genre_bridge_from(title_grain(docs, ["genres"]))
 
 
 def genre_bridge_from(grain: DataFrame) -> DataFrame:
@@ -176,7 +180,7 @@ def genre_bridge_from(grain: DataFrame) -> DataFrame:
 
 
 def company_bridge(docs: DataFrame) -> DataFrame:
-    return company_bridge_from(title_grain(docs, []))
+    return company_bridge_from(title_grain(docs, ["production_companies"]))
 
 
 def company_bridge_from(grain: DataFrame) -> DataFrame:
@@ -185,7 +189,7 @@ def company_bridge_from(grain: DataFrame) -> DataFrame:
 
 
 def country_bridge(docs: DataFrame) -> DataFrame:
-    return country_bridge_from(title_grain(docs, []))
+    return country_bridge_from(title_grain(docs, ["production_countries"]))
 
 
 def country_bridge_from(grain: DataFrame) -> DataFrame:
@@ -197,7 +201,7 @@ def country_bridge_from(grain: DataFrame) -> DataFrame:
 def cast_bridge(docs: DataFrame) -> DataFrame:
     """One row per credit of a kept movie's current cast. A person credited twice keeps
     both rows."""
-    return cast_bridge_from(title_grain(docs, []))
+    return cast_bridge_from(title_grain(docs, ["credits"]))
 
 
 def cast_bridge_from(grain: DataFrame) -> DataFrame:
@@ -209,7 +213,7 @@ def cast_bridge_from(grain: DataFrame) -> DataFrame:
 def genre_names_bridge(docs: DataFrame) -> DataFrame:
     """Genre bridge that also carries the genre name the movie's own document gives:
     the name of the first element with that id. No shuffle is needed for this."""
-    return genre_names_bridge_from(title_grain(docs, []))
+    return genre_names_bridge_from(title_grain(docs, ["genres"]))
 
 
 def genre_names_bridge_from(grain: DataFrame) -> DataFrame:
@@ -222,7 +226,7 @@ def genre_names_bridge_from(grain: DataFrame) -> DataFrame:
 def actor_dim(docs: DataFrame) -> DataFrame:
     """One row per actor id. Attributes come from the most recent credit: latest
     document, then path, then lowest billing order, then highest popularity."""
-    return actor_dim_from(title_grain(docs, []))
+    return actor_dim_from(title_grain(docs, ["credits"]))
 
 
 def actor_dim_from(grain: DataFrame) -> DataFrame:
@@ -242,7 +246,7 @@ def actor_dim_from(grain: DataFrame) -> DataFrame:
 
 def company_dim(docs: DataFrame) -> DataFrame:
     """One row per company id, named from its most recent document."""
-    return company_dim_from(title_grain(docs, []))
+    return company_dim_from(title_grain(docs, ["production_companies"]))
 
 
 def company_dim_from(grain: DataFrame) -> DataFrame:
@@ -262,7 +266,7 @@ def star_tables(docs: DataFrame, materialize: bool = False) -> dict[str, DataFra
     checkpointed to the shared checkpoint folder first, so the latest-version
     shuffle runs once instead of once per table.
     """
-    grain = title_grain(docs, FACT_COLUMNS)
+    grain = title_grain(docs, STAR_COLUMNS)
     if materialize:
         grain = grain.checkpoint(eager=True)
     return {

@@ -126,9 +126,12 @@ def latest_series(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def title_grain(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """Per series id its latest document, kept only when all ten arrays are present."""
-    needed = list(dict.fromkeys(["name", *columns, *SERIES_ARRAYS, *LATEST_ORDER]))
-    return reaches_wide(latest_series(docs, needed))
+    """Per series id its latest document, kept only when all ten arrays are present.
+    The completeness test is computed before the shuffle, and only ``columns`` travel."""
+    needed = list(dict.fromkeys(["name", *columns, *LATEST_ORDER, "__complete"]))
+    flagged = docs.withColumn("__complete", all_non_empty(SERIES_ARRAYS))
+    latest = latest_by(flagged, ["id"], list(LATEST_ORDER), ["id", *needed])
+    return latest.where(F.col("__complete")).drop("__complete")
 
 
 FACT_COLUMNS = ["name", "status", "popularity", "vote_average", "vote_count", "number_of_episodes",
@@ -147,7 +150,7 @@ def title_fact_from(grain: DataFrame) -> DataFrame:
 
 
 def _bridge(docs: DataFrame, array: str, name: str) -> DataFrame:
-    return _bridge_from(title_grain(docs, []), array, name)
+    return _bridge_from(title_grain(docs, [array]), array, name)
 
 
 def _bridge_from(grain: DataFrame, array: str, name: str) -> DataFrame:
@@ -168,7 +171,7 @@ def network_bridge(docs: DataFrame) -> DataFrame:
 
 def star_tables(docs: DataFrame, materialize: bool = False) -> dict[str, DataFrame]:
     """Series fact and bridges from one grain, checkpointed first with ``materialize``."""
-    grain = title_grain(docs, FACT_COLUMNS)
+    grain = title_grain(docs, [*FACT_COLUMNS, "genres", "created_by", "networks"])
     if materialize:
         grain = grain.checkpoint(eager=True)
     return {
