@@ -130,7 +130,9 @@ def missing_movie_details(pages: DataFrame, docs: DataFrame) -> DataFrame:
     listed = ids.groupBy(F.col("title_id").alias("movie_id")).agg(
         F.count(F.lit(1)).alias("listings"), F.count_distinct("feed").alias("feeds"),
         F.min("fetched_at").alias("first_seen"))
-    landed = docs.select(F.col("id").alias("movie_id"))
+    # Distinct first: a movie landed many times is combined on the map side instead of
+    # loading one reduce task with all of its copies.
+    landed = docs.select(F.col("id").alias("movie_id")).distinct()
     return listed.join(landed, "movie_id", "left_anti").select("movie_id", "listings", "feeds", "first_seen")
 
 
