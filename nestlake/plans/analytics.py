@@ -59,10 +59,11 @@ def genre_overlap_by_year(docs: DataFrame) -> DataFrame:
 
 def top_cast_by_genre(docs: DataFrame, k: int = 10) -> DataFrame:
     """The k actors credited in the most horror titles, and in the most mystery titles."""
-    rows = _movie_genres(docs, ["credits"])
-    actor_ids = F.array_distinct(F.filter(F.transform("credits.cast", lambda c: c["id"]),
-                                          lambda x: x.isNotNull()))
-    pairs = rows.select("genre_id", "id", F.explode(actor_ids).alias("actor_id"))
+    # Only the actor ids travel through the latest-version shuffle, not whole cast entries.
+    slim = docs.withColumn("cast_ids", F.array_distinct(F.filter(F.transform("credits.cast", lambda c: c["id"]),
+                                                                 lambda x: x.isNotNull())))
+    rows = _movie_genres(slim, ["cast_ids"])
+    pairs = rows.select("genre_id", "id", F.explode("cast_ids").alias("actor_id"))
     # (genre, movie, actor) is already unique: one row per kept movie and genre, and
     # actor ids are made distinct within the document.
     counts = pairs.groupBy("genre_id", "actor_id").agg(F.count(F.lit(1)).alias("titles"))

@@ -97,10 +97,16 @@ def raw_file_inventory(movie: DataFrame, tv: DataFrame) -> DataFrame:
     """Per landed raw file: documents, distinct ids, exact duplicate rows, late
     arrivals and the last landing time."""
     def per_file(docs: DataFrame, entity: str) -> DataFrame:
-        # Exact duplicates are counted by grouping whole rows, so no hash collision can
-        # merge two different rows.
-        distinct_rows = docs.groupBy(*docs.columns).agg(F.count(F.lit(1)).alias("n"))
-        dup = distinct_rows.groupBy("raw_path").agg((F.sum("n") - F.count(F.lit(1))).cast("bigint").alias("duplicate_rows"))
+        # Exact duplicates are found by a 128-bit fingerprint of the whole row: two
+        # independent 64-bit hashes of its JSON text. Nulls are kept and times are
+        # written to the microsecond, so different rows give different text. Only
+        # about 20 bytes per row are shuffled, not the documents, and a collision
+        # needs about 2^64 rows in one file.
+        text = F.to_json(F.struct(*[F.col(c) for c in docs.columns]),
+                         {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+        prints = docs.select("raw_path", F.xxhash64(text).alias("h1"), F.xxhash64(F.lit("second"), text).alias("h2"))
+        dup = prints.groupBy("raw_path").agg(
+            (F.count(F.lit(1)) - F.count_distinct("h1", "h2")).cast("bigint").alias("duplicate_rows"))
         base = docs.select("raw_path", "id", "landed_at", path_date("raw_path").alias("collection_date"))
         agg = base.groupBy("raw_path", "collection_date").agg(
             F.count(F.lit(1)).alias("docs"), F.count_distinct("id").alias("distinct_ids"),
