@@ -242,3 +242,89 @@ SELECT CAST(x.genre_id AS BIGINT) AS genre_id,
 FROM latest, (VALUES (27), (9648)) AS x(genre_id)
 WHERE revenue > 0 AND list_contains(list_transform(genres, lambda g: g.id), x.genre_id)
 GROUP BY 1, 2"""
+
+
+# ---------------------------------------------------------------- further comparisons
+
+def genre_language_share(docs: DataFrame) -> DataFrame:
+    """Per compared genre and original language: kept movies and their share of the
+    genre's kept movies."""
+    rows = _movie_genres(docs, ["original_language"])
+    counts = rows.groupBy("genre_id", "original_language").agg(F.count(F.lit(1)).alias("titles"))
+    totals = rows.groupBy("genre_id").agg(F.count(F.lit(1)).alias("genre_titles"))
+    return counts.join(totals, "genre_id", "inner").select(
+        "genre_id", "original_language", "titles", (F.col("titles") / F.col("genre_titles")).alias("share"))
+
+
+def series_season_profile(docs: DataFrame) -> DataFrame:
+    """Per compared genre: kept series, their regular seasons (number above 0), their
+    specials seasons (number 0), and mean episodes per regular season."""
+    grain = series.title_grain(docs, ["genres", "seasons"])
+    rows = grain.select(F.explode(distinct_ids("genres", movies.COMPARED_GENRES)).alias("genre_id"), "id",
+                        F.explode_outer("seasons").alias("s"))
+    regular = F.col("s.season_number") > 0
+    return rows.groupBy("genre_id").agg(
+        F.count_distinct("id").alias("titles"),
+        F.count_if(regular).alias("regular_seasons"),
+        F.count_if(F.col("s.season_number") == 0).alias("specials"),
+        F.avg(F.when(regular, F.col("s.episode_count"))).alias("mean_episodes"))
+
+
+def cast_genre_overlap(docs: DataFrame) -> DataFrame:
+    """Actors credited in kept horror movies only, in mystery only, or in both."""
+    slim = docs.withColumn("cast_ids", F.array_distinct(F.filter(F.transform("credits.cast", lambda c: c["id"]),
+                                                                 lambda x: x.isNotNull())))
+    rows = _movie_genres(slim, ["cast_ids"]).select("genre_id", F.explode("cast_ids").alias("actor_id"))
+    per_actor = rows.groupBy("actor_id").agg(
+        F.max((F.col("genre_id") == movies.HORROR).cast("int")).alias("h"),
+        F.max((F.col("genre_id") == movies.MYSTERY).cast("int")).alias("m"))
+    group = (F.when((F.col("h") == 1) & (F.col("m") == 1), "both")
+             .when(F.col("h") == 1, "horror_only").otherwise("mystery_only"))
+    return per_actor.groupBy(group.alias("overlap")).agg(F.count(F.lit(1)).alias("actors"))
+
+
+def run_genre_language_share(spark, folder: str) -> DataFrame:
+    return genre_language_share(movie_docs(spark, folder))
+
+
+def run_series_season_profile(spark, folder: str) -> DataFrame:
+    return series_season_profile(series_docs(spark, folder))
+
+
+def run_cast_genre_overlap(spark, folder: str) -> DataFrame:
+    return cast_genre_overlap(movie_docs(spark, folder))
+
+
+# Rows tied through the title are broken by the greatest language, the next carried column.
+GENRE_LANGUAGE_SHARE_SQL = f"""
+WITH {_sql.MOVIE_TITLE_GRAIN.replace("title DESC NULLS LAST)", "title DESC NULLS LAST, original_language DESC NULLS LAST)")},
+tagged AS (
+  SELECT k.id, k.original_language, x.genre_id FROM kept k, (VALUES (27), (9648)) AS x(genre_id)
+  WHERE list_contains({_GENRE_IDS}, x.genre_id))
+SELECT CAST(genre_id AS BIGINT) AS genre_id, original_language, count(*) AS titles,
+       count(*) / sum(count(*)) OVER (PARTITION BY genre_id) AS share
+FROM tagged GROUP BY genre_id, original_language"""
+
+SERIES_SEASON_PROFILE_SQL = f"""
+WITH {_sql.SERIES_TITLE_GRAIN},
+tagged AS (
+  SELECT k.id, k.seasons, x.genre_id FROM kept k, (VALUES (27), (9648)) AS x(genre_id)
+  WHERE list_contains({_GENRE_IDS}, x.genre_id)),
+seasons AS (SELECT t.genre_id, t.id, s.e AS s FROM tagged t, unnest(t.seasons) AS s(e))
+SELECT CAST(t.genre_id AS BIGINT) AS genre_id, count(DISTINCT t.id) AS titles,
+       count(*) FILTER (WHERE s.s.season_number > 0) AS regular_seasons,
+       count(*) FILTER (WHERE s.s.season_number = 0) AS specials,
+       avg(CASE WHEN s.s.season_number > 0 THEN s.s.episode_count END) AS mean_episodes
+FROM tagged t LEFT JOIN seasons s ON s.genre_id = t.genre_id AND s.id = t.id
+GROUP BY t.genre_id"""
+
+CAST_GENRE_OVERLAP_SQL = f"""
+WITH {_sql.MOVIE_TITLE_GRAIN},
+pairs AS (
+  SELECT DISTINCT x.genre_id, c.e.id AS actor_id
+  FROM kept k, (VALUES (27), (9648)) AS x(genre_id), unnest(k.credits."cast") AS c(e)
+  WHERE list_contains(list_transform(k.genres, lambda g: g.id), x.genre_id) AND c.e.id IS NOT NULL),
+per_actor AS (SELECT actor_id, bool_or(genre_id = 27) AS h, bool_or(genre_id = 9648) AS m FROM pairs GROUP BY 1)
+SELECT CASE WHEN h AND m THEN 'both' WHEN h THEN 'horror_only' ELSE 'mystery_only' END AS overlap,
+       count(*) AS actors
+FROM per_actor GROUP BY 1"""

@@ -14,6 +14,9 @@ CASES = {
     "top_cast_by_genre": (analytics.run_top_cast_by_genre, analytics.TOP_CAST_BY_GENRE_SQL),
     "company_genre_share": (analytics.run_company_genre_share, analytics.COMPANY_GENRE_SHARE_SQL),
     "country_genre_counts": (analytics.run_country_genre_counts, analytics.COUNTRY_GENRE_COUNTS_SQL),
+    "genre_language_share": (analytics.run_genre_language_share, analytics.GENRE_LANGUAGE_SHARE_SQL),
+    "series_season_profile": (analytics.run_series_season_profile, analytics.SERIES_SEASON_PROFILE_SQL),
+    "cast_genre_overlap": (analytics.run_cast_genre_overlap, analytics.CAST_GENRE_OVERLAP_SQL),
 }
 
 
