@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from nestlake.functions.arrays import distinct_ids, has_id
 from nestlake.functions.dates import iso_date, iso_year
-from nestlake.operators.latest import latest_by
 from nestlake.operators.topk import top_k
 from nestlake.plans import movies, series
 from nestlake.plans import sql as _sql

@@ -12,7 +12,6 @@ from nestlake.plans import movies, seeds, series
 from nestlake.plans import sql as _sql
 from nestlake.session import checkpoint_dir, fresh_folder, lake_root
 from nestlake.sinks.files import publish, write_partitioned, write_table
-from nestlake.sources import seed as seed_source
 from nestlake.sources.tables import id_lookups, movie_docs, seed_lines, series_docs
 
 RUN_PARTITIONS = ["run_year", "run_month", "run_day"]
