@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from nestlake.functions.arrays import all_non_empty, distinct_ids
 from nestlake.functions.dates import iso_year, run_date_columns
-from nestlake.operators.flatten import Unnest, unnest
+from nestlake.operators.flatten import Unnest, unnest, unnest_balanced
 from nestlake.operators.latest import latest_by
 from nestlake.plans import sql as _sql
 
@@ -58,14 +58,20 @@ def reaches_wide(docs: DataFrame) -> DataFrame:
     return docs.where(all_non_empty(MOVIE_ARRAYS))
 
 
-def movie_wide(docs: DataFrame, run_date=None, outer: bool = False) -> DataFrame:
+def movie_wide(docs: DataFrame, run_date=None, outer: bool = False, heavy_fanout: int | None = None,
+               spread: int = 64) -> DataFrame:
     """One row per document x genre x cast member x company x country.
 
     Inner unnesting drops a document when any array is null or empty. With ``outer``,
     such an array counts as one all-null element. Repeated documents and repeated
-    cast members are kept. With ``run_date``, rows carry run_year, run_month and run_day.
+    cast members are kept. With ``run_date``, rows carry run_year, run_month and
+    run_day. With ``heavy_fanout``, documents that expand to more rows than that are
+    spread over ``spread`` partitions before their product is built.
     """
-    wide = unnest(docs, MOVIE_UNNEST, keep=movie_scalars(), outer=outer)
+    if heavy_fanout is not None and not outer:
+        wide = unnest_balanced(docs, MOVIE_UNNEST, movie_scalars(), heavy_fanout, spread)
+    else:
+        wide = unnest(docs, MOVIE_UNNEST, keep=movie_scalars(), outer=outer)
     wide = wide.select(*WIDE_COLUMNS)
     if run_date is not None:
         wide = wide.withColumns(run_date_columns(run_date))
@@ -118,10 +124,14 @@ def dim_year(docs: DataFrame) -> DataFrame:
     return reaches_wide(docs).select(iso_year("release_date").alias("release_year")).distinct()
 
 
+# Documents expanding to more wide rows than this are spread before flattening.
+HEAVY_FANOUT = 100_000
+
+
 def refined_tables(docs: DataFrame, run_date) -> dict[str, DataFrame]:
     """Every table the movie refine job publishes, keyed by table name."""
     return {
-        "movie_wide": movie_wide(docs, run_date),
+        "movie_wide": movie_wide(docs, run_date, heavy_fanout=HEAVY_FANOUT),
         "movie_dim_title": dim_title(docs),
         "movie_dim_genre": dim_genre(docs),
         "movie_dim_actor": dim_actor(docs),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from nestlake.functions.arrays import all_non_empty, distinct_ids
 from nestlake.functions.dates import iso_year, run_date_columns
-from nestlake.operators.flatten import Unnest, unnest
+from nestlake.operators.flatten import Unnest, unnest, unnest_balanced
 from nestlake.operators.latest import latest_by
 from nestlake.plans import sql as _sql
 
@@ -55,13 +55,18 @@ def reaches_wide(docs: DataFrame) -> DataFrame:
     return docs.where(all_non_empty(SERIES_ARRAYS))
 
 
-def series_wide(docs: DataFrame, run_date=None) -> DataFrame:
+def series_wide(docs: DataFrame, run_date=None, heavy_fanout: int | None = None, spread: int = 64) -> DataFrame:
     """One row per document x every element of the ten arrays.
 
     The language arrays multiply rows but keep no column, so identical rows occur by
-    design. Dates stay text.
+    design. Dates stay text. With ``heavy_fanout``, documents that expand to more rows
+    than that are spread over ``spread`` partitions before their product is built.
     """
-    wide = unnest(docs, SERIES_UNNEST, keep=series_scalars()).select(*WIDE_COLUMNS)
+    if heavy_fanout is not None:
+        wide = unnest_balanced(docs, SERIES_UNNEST, series_scalars(), heavy_fanout, spread)
+    else:
+        wide = unnest(docs, SERIES_UNNEST, keep=series_scalars())
+    wide = wide.select(*WIDE_COLUMNS)
     if run_date is not None:
         wide = wide.withColumns(run_date_columns(run_date))
     return wide
@@ -106,9 +111,13 @@ def dim_season(docs: DataFrame) -> DataFrame:
     return rows.select("series_id", "season_number", "season_air_date", "season_episodes").distinct()
 
 
+# Documents expanding to more wide rows than this are spread before flattening.
+HEAVY_FANOUT = 100_000
+
+
 def refined_tables(docs: DataFrame, run_date) -> dict[str, DataFrame]:
     return {
-        "series_wide": series_wide(docs, run_date),
+        "series_wide": series_wide(docs, run_date, heavy_fanout=HEAVY_FANOUT),
         "series_dim_title": dim_title(docs),
         "series_dim_creator": dim_creator(docs),
         "series_dim_network": dim_network(docs),
