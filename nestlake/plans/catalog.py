@@ -211,10 +211,24 @@ def enrich_into(spark, lines: DataFrame, movie: DataFrame, tv: DataFrame, lookup
     return spark.read.parquet(target_path)
 
 
+def seed_catalogue(lines: DataFrame) -> DataFrame:
+    """The catalogue before any API data: every seed id with its own title."""
+    base = seed_base(lines)
+    return base.select("external_id", F.lit(None).cast("string").alias("matched_kind"),
+                       F.lit(None).cast("bigint").alias("api_id"), F.col("seed_title").alias("title"), "seed_title",
+                       F.lit(None).cast("double").alias("api_popularity"),
+                       F.lit(None).cast("bigint").alias("api_vote_count"))
+
+
 def run_catalog_enrich(spark, folder: str) -> DataFrame:
+    """Start the enriched catalogue from the seed file (version 1), then merge this
+    run's API matches into it by external id (version 2): matched ids are updated and
+    new ids inserted."""
     root = fresh_folder(lake_root(spark), "enriched-catalog")
-    return enrich_into(spark, seed_lines(spark, folder), movie_docs(spark, folder), series_docs(spark, folder),
-                       id_lookups(spark, folder), None, f"{root}/v1").select(*ENRICHED_COLUMNS)
+    lines = seed_lines(spark, folder)
+    write_table(seed_catalogue(lines), f"{root}/v1")
+    return enrich_into(spark, lines, movie_docs(spark, folder), series_docs(spark, folder),
+                       id_lookups(spark, folder), f"{root}/v1", f"{root}/v2").select(*ENRICHED_COLUMNS)
 
 
 # ---------------------------------------------------------------- relational copies
