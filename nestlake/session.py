@@ -11,18 +11,23 @@ from pyspark.sql import SparkSession
 LAKE_ROOT_CONF = "spark.nestlake.lakeRoot"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "nestlake", extra: dict | None = None) -> SparkSession:
     """Create or reuse a session with adaptive execution on, the UI off and UTC time.
 
-    On a cluster, leave ``master`` to spark-submit and size ``shuffle_partitions`` to
-    about two or three times the total executor cores. Adaptive execution then
-    coalesces small partitions and splits skewed ones at run time.
+    On a cluster, leave ``master`` unset so spark-submit decides. Leave
+    ``shuffle_partitions`` unset to keep the cluster's setting, or size it so each
+    shuffle partition holds about 128-256 MB at the largest stage. Adaptive execution
+    then coalesces small partitions and splits skewed ones at run time.
     """
+    builder = SparkSession.builder
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = (builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+                   .config("spark.default.parallelism", str(shuffle_partitions)))
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.default.parallelism", str(shuffle_partitions))
+        builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
