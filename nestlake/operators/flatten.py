@@ -45,7 +45,8 @@ def unnest(df: DataFrame, specs, keep: list[Column | str], outer: bool | None =
 
     ``outer`` overrides each spec's own flag when given. With inner unnesting,
     ``prefilter`` first drops documents with any null or empty array. Explode would
-    drop them anyway; filtering first lets the scan skip their nested columns early.
+    drop them anyway, but the explicit filter runs once, below the whole chain of
+    generators, instead of producing partial rows that a later explode discards.
     """
     specs = [Unnest(s.path, s.fields, s.outer if outer is None else outer) for s in specs]
     inner_paths = [s.path for s in specs if not s.outer]

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nestlake.operators.latest import latest_by
 from nestlake.plans import sql as _sql
 from nestlake.session import fresh_folder, lake_root
 from nestlake.sinks.files import write_table
@@ -39,8 +38,7 @@ def response_rejects(pages: DataFrame) -> DataFrame:
 
 def page_results_flat(pages: DataFrame) -> DataFrame:
     """One typed row per listed title of every accepted response, retries included."""
-    acc = responses.accepted_pages(pages)
-    el = responses.result_elements(acc, ["response_id", "feed", "crawl_date", "page"])
+    el = responses.result_elements(responses.status_ok_pages(pages), ["response_id", "feed", "crawl_date", "page"])
     r = F.col("r")
     return el.select("response_id", "pos", "feed", "crawl_date", "page", r["id"].alias("title_id"),
                      F.coalesce(r["title"], r["name"]).alias("title"),
@@ -52,14 +50,12 @@ def page_results_flat(pages: DataFrame) -> DataFrame:
 
 def latest_accepted_per_page(pages: DataFrame, columns: list[str]) -> DataFrame:
     """Per (feed, crawl_date, page) the latest accepted attempt, by fetch time then response id."""
-    acc = responses.accepted_pages(pages)
-    return latest_by(acc, [*CRAWL, "page"], ["fetched_at", "response_id"], columns)
+    return responses.latest_accepted(pages, [*CRAWL, "page"], columns)
 
 
 def crawl_plans(pages: DataFrame) -> DataFrame:
     """Per crawl with an accepted page 1: total_pages of its latest accepted page 1."""
-    acc = responses.accepted_pages(pages).where(F.col("page") == 1)
-    latest = latest_by(acc, CRAWL, ["fetched_at", "response_id"], ["total_pages"])
+    latest = responses.latest_accepted(pages.where(F.col("page") == 1), CRAWL, ["total_pages"])
     return latest.select(*CRAWL, F.col("total_pages").cast("int").alias("planned_pages"))
 
 
@@ -68,8 +64,8 @@ def list_page_plan(pages: DataFrame) -> DataFrame:
     plans = crawl_plans(pages)
     planned = plans.where(F.col("planned_pages") > 0).select(
         *CRAWL, F.explode(F.sequence(F.lit(1), F.col("planned_pages"))).alias("page"), "planned_pages")
-    fetched = (responses.accepted_pages(pages).select(*CRAWL, "page").distinct()
-               .withColumn("fetched", F.lit(True)))
+    fetched = (responses.status_ok_pages(pages).groupBy(*CRAWL, "page").agg(F.max("accepted").alias("fetched"))
+               .where(F.col("fetched")))
     out = planned.join(fetched, [*CRAWL, "page"], "left")
     return out.select(*CRAWL, "page", "planned_pages", F.coalesce("fetched", F.lit(False)).alias("fetched"))
 
@@ -95,17 +91,16 @@ def feed_crawl_coverage(pages: DataFrame) -> DataFrame:
 
 def feed_ids_skip_failures(pages: DataFrame) -> DataFrame:
     """Title ids of every accepted page of TV feeds. Failed pages are skipped, not fatal."""
-    acc = responses.accepted_pages(pages.where(F.col("feed").startswith(TV_FEED_PREFIX)))
-    ids = responses.result_ids(acc, ["response_id", "feed", "crawl_date", "page"])
+    ok = responses.status_ok_pages(pages.where(F.col("feed").startswith(TV_FEED_PREFIX)))
+    ids = responses.result_ids(ok, ["response_id", "feed", "crawl_date", "page"])
     return ids.select("response_id", "pos", "feed", "crawl_date", "page", "title_id")
 
 
 def top_rated_summary(pages: DataFrame, feed: str = TOP_RATED_FEED) -> DataFrame:
     """The top-rated list of its latest crawl day as five labelled columns per title."""
-    acc = responses.accepted_pages(pages.where(F.col("feed") == feed))
-    last_day = acc.groupBy("feed").agg(F.max("crawl_date").alias("crawl_date"))
-    latest = latest_by(acc.join(last_day, CRAWL, "left_semi"), [*CRAWL, "page"],
-                       ["fetched_at", "response_id"], ["results"])
+    latest = responses.latest_accepted(pages.where(F.col("feed") == feed), [*CRAWL, "page"], ["results"])
+    last_day = latest.groupBy("feed").agg(F.max("crawl_date").alias("crawl_date"))
+    latest = latest.join(last_day, CRAWL, "left_semi")
     el = responses.result_elements(latest, ["page"])
     r = F.col("r")
     return el.select(F.col("page").cast("int").alias("page"), "pos", r["title"].alias("title"),
@@ -125,8 +120,8 @@ def duplicate_titles_in_crawl(pages: DataFrame) -> DataFrame:
 
 def missing_movie_details(pages: DataFrame, docs: DataFrame) -> DataFrame:
     """Movie ids listed on accepted movie pages that have no landed detail document."""
-    acc = responses.accepted_pages(pages.where(movie_feed()))
-    ids = responses.result_ids(acc, ["feed", "fetched_at"]).where(F.col("title_id").isNotNull())
+    ok = responses.status_ok_pages(pages.where(movie_feed()))
+    ids = responses.result_ids(ok, ["feed", "fetched_at"]).where(F.col("title_id").isNotNull())
     listed = ids.groupBy(F.col("title_id").alias("movie_id")).agg(
         F.count(F.lit(1)).alias("listings"), F.count_distinct("feed").alias("feeds"),
         F.min("fetched_at").alias("first_seen"))

@@ -62,18 +62,51 @@ def reject_reason(http_status: Column, body: Column, is_object: Column, results:
 
 
 def accepted_pages(pages: DataFrame) -> DataFrame:
+    """Accepted responses only. Catalyst pushes the acceptance test below the decode,
+    so each body is parsed twice. Plans over the largest tables use
+    ``status_ok_pages`` or ``latest_accepted`` instead."""
     return decode_list_pages(pages).where("accepted")
 
 
-def result_elements(accepted: DataFrame, keep: list[str]) -> DataFrame:
+def status_ok_pages(pages: DataFrame) -> DataFrame:
+    """Status-200 responses, decoded once. ``results`` is null for a body that is not
+    accepted, so exploding it yields that response's elements, or nothing, without a
+    separate acceptance filter that would parse the body a second time."""
+    return decode_list_pages(pages.where(F.col("http_status") == 200))
+
+
+def latest_accepted(pages: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """Per ``keys``, the latest accepted attempt (by fetch time, then response id).
+
+    Acceptance is the first ordering component, and it is tested after the aggregate,
+    so each body is parsed once. Keys with no accepted attempt give no row."""
+    from nestlake.operators.latest import latest_by
+    ok = status_ok_pages(pages)
+    latest = latest_by(ok, keys, ["accepted", "fetched_at", "response_id"], [*columns, "accepted"])
+    return latest.where(F.col("accepted")).drop("accepted")
+
+
+def explode_results(df: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per element of ``results`` with its 0-based ``__pos`` and raw ``__raw``.
+
+    A plain ``posexplode`` makes Catalyst infer ``results IS NOT NULL`` and push that
+    filter below the decode, which would parse every body a second time. The outer
+    form infers nothing. Its null-position rows, from responses without results, are
+    dropped above the generator, where the filter cannot move down.
+    """
+    rows = df.select(*keep, F.posexplode_outer("results").alias("__pos", "__raw"))
+    return rows.where(F.col("__pos").isNotNull())
+
+
+def result_elements(decoded: DataFrame, keep: list[str]) -> DataFrame:
     """One row per result element, with 1-based ``pos`` and the decoded element ``r``."""
-    rows = accepted.select(*keep, F.posexplode("results").alias("__pos", "__raw"))
+    rows = explode_results(decoded, keep)
     return rows.select(*keep, (F.col("__pos") + 1).cast("int").alias("pos"),
                        F.from_json("__raw", LIST_RESULT).alias("r"))
 
 
-def result_ids(accepted: DataFrame, keep: list[str]) -> DataFrame:
+def result_ids(decoded: DataFrame, keep: list[str]) -> DataFrame:
     """One row per result element with just its ``id``. Only the id is decoded."""
-    rows = accepted.select(*keep, F.posexplode("results").alias("__pos", "__raw"))
+    rows = explode_results(decoded, keep)
     return rows.select(*keep, (F.col("__pos") + 1).cast("int").alias("pos"),
                        F.from_json("__raw", "id bigint").getField("id").alias("title_id"))
