@@ -31,10 +31,24 @@ def register_table(spark: SparkSession, name: str, path: str, partitioned: bool
 
 # ---------------------------------------------------------------- refine jobs
 
+def stage_complete_docs(spark: SparkSession, docs: DataFrame, path: str, columns: list[str],
+                        complete_filter) -> DataFrame:
+    """Write the documents that reach the wide table, with only ``columns``, to a
+    staging Parquet table at ``path`` and read it back.
+
+    Every published table then reads this once-filtered copy with column pruning,
+    instead of each re-reading all nested arrays of the raw documents to test them.
+    It also cuts the lineage, so a lost executor recomputes from the staged files.
+    """
+    complete_filter(docs).select(*columns).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def refine_movies(spark: SparkSession, docs: DataFrame, root: str, run_date, register: bool = True) -> dict[str, str]:
     """Raw movie documents to the Trusted wide table (partitioned by run date, only
     that date replaced) and the Refined dimensions and fact. Returns the written paths."""
-    tables = movies.refined_tables(docs, run_date)
+    kept = stage_complete_docs(spark, docs, f"{root}/_staging/movie_docs", movies.REFINE_COLUMNS, movies.reaches_wide)
+    tables = movies.refined_tables(kept, run_date, complete=True)
     paths = publish({"movie_wide": tables.pop("movie_wide")}, f"{root}/Trusted", {"movie_wide": RUN_PARTITIONS})
     paths.update(publish(tables, f"{root}/Refined"))
     if register:
@@ -46,7 +60,8 @@ def refine_movies(spark: SparkSession, docs: DataFrame, root: str, run_date, reg
 def refine_series(spark: SparkSession, docs: DataFrame, root: str, run_date, register: bool = True) -> dict[str, str]:
     """Raw series documents to the Trusted wide table (replaced whole) and the
     Refined dimensions. Returns the written paths."""
-    tables = series.refined_tables(docs, run_date)
+    kept = stage_complete_docs(spark, docs, f"{root}/_staging/series_docs", series.REFINE_COLUMNS, series.reaches_wide)
+    tables = series.refined_tables(kept, run_date, complete=True)
     paths = publish({"series_wide": tables.pop("series_wide")}, f"{root}/Trusted")
     paths.update(publish(tables, f"{root}/Refined"))
     if register:

@@ -59,7 +59,7 @@ def reaches_wide(docs: DataFrame) -> DataFrame:
 
 
 def movie_wide(docs: DataFrame, run_date=None, outer: bool = False, heavy_fanout: int | None = None,
-               spread: int = 64) -> DataFrame:
+               spread: int = 64, complete: bool = False) -> DataFrame:
     """One row per document x genre x cast member x company x country.
 
     Inner unnesting drops a document when any array is null or empty. With ``outer``,
@@ -71,74 +71,86 @@ def movie_wide(docs: DataFrame, run_date=None, outer: bool = False, heavy_fanout
     if heavy_fanout is not None and not outer:
         wide = unnest_balanced(docs, MOVIE_UNNEST, movie_scalars(), heavy_fanout, spread)
     else:
-        wide = unnest(docs, MOVIE_UNNEST, keep=movie_scalars(), outer=outer)
+        wide = unnest(docs, MOVIE_UNNEST, keep=movie_scalars(), outer=outer, prefilter=not complete)
     wide = wide.select(*WIDE_COLUMNS)
     if run_date is not None:
         wide = wide.withColumns(run_date_columns(run_date))
     return wide
 
 
-def movie_fact(docs: DataFrame) -> DataFrame:
+def movie_fact(docs: DataFrame, complete: bool = False) -> DataFrame:
     """Wide-table grain fact: keys plus title measures, which repeat on every row of a
     document and so must not be summed across rows."""
-    wide = movie_wide(docs)
+    wide = movie_wide(docs, complete=complete)
     return wide.select("movie_id", "genre_id", "actor_id", "company_id", "country_code", "release_year",
                        "popularity", "revenue", "runtime", "vote_average", "vote_count")
 
 
-def dim_title(docs: DataFrame) -> DataFrame:
+def dim_title(docs: DataFrame, complete: bool = False) -> DataFrame:
     """Distinct title attributes of movies that reach the wide table. A movie
     re-collected with other values gives several rows."""
-    return (reaches_wide(docs)
+    return ((docs if complete else reaches_wide(docs))
             .select(F.col("id").alias("movie_id"), "title", "popularity",
                     iso_year("release_date").alias("release_year"), "revenue", "runtime",
                     "vote_average", "vote_count")
             .distinct())
 
 
-def _dim_from_array(docs: DataFrame, spec: Unnest) -> DataFrame:
+def _dim_from_array(docs: DataFrame, spec: Unnest, complete: bool = False) -> DataFrame:
     # Only the one array the dimension needs is opened. The others are only tested for
-    # emptiness, so the product is never built.
-    return unnest(reaches_wide(docs), [spec], keep=[], prefilter=False).distinct()
+    # emptiness, or not at all when ``complete`` says the documents were kept already,
+    # so the product is never built.
+    source = docs if complete else reaches_wide(docs)
+    return unnest(source, [spec], keep=[], prefilter=False).distinct()
 
 
-def dim_genre(docs: DataFrame) -> DataFrame:
-    return _dim_from_array(docs, MOVIE_UNNEST[0])
+def dim_genre(docs: DataFrame, complete: bool = False) -> DataFrame:
+    return _dim_from_array(docs, MOVIE_UNNEST[0], complete)
 
 
-def dim_actor(docs: DataFrame) -> DataFrame:
+def dim_actor(docs: DataFrame, complete: bool = False) -> DataFrame:
     spec = Unnest("credits.cast", {"id": "actor_id", "known_for_department": "actor_department",
                                    "name": "actor_name", "popularity": "actor_popularity"})
-    return _dim_from_array(docs, spec)
+    return _dim_from_array(docs, spec, complete)
 
 
-def dim_company(docs: DataFrame) -> DataFrame:
-    return _dim_from_array(docs, MOVIE_UNNEST[2])
+def dim_company(docs: DataFrame, complete: bool = False) -> DataFrame:
+    return _dim_from_array(docs, MOVIE_UNNEST[2], complete)
 
 
-def dim_country(docs: DataFrame) -> DataFrame:
-    return _dim_from_array(docs, MOVIE_UNNEST[3])
+def dim_country(docs: DataFrame, complete: bool = False) -> DataFrame:
+    return _dim_from_array(docs, MOVIE_UNNEST[3], complete)
 
 
-def dim_year(docs: DataFrame) -> DataFrame:
-    return reaches_wide(docs).select(iso_year("release_date").alias("release_year")).distinct()
+def dim_year(docs: DataFrame, complete: bool = False) -> DataFrame:
+    source = docs if complete else reaches_wide(docs)
+    return source.select(iso_year("release_date").alias("release_year")).distinct()
 
 
 # Documents expanding to more wide rows than this are spread before flattening.
 HEAVY_FANOUT = 100_000
 
 
-def refined_tables(docs: DataFrame, run_date) -> dict[str, DataFrame]:
-    """Every table the movie refine job publishes, keyed by table name."""
+# Document columns the refine job's tables read.
+REFINE_COLUMNS = ["id", "title", "popularity", "revenue", "runtime", "vote_average", "vote_count", "release_date",
+                  *[a.split(".")[0] for a in MOVIE_ARRAYS]]
+
+
+def refined_tables(docs: DataFrame, run_date, complete: bool = False) -> dict[str, DataFrame]:
+    """Every table the movie refine job publishes, keyed by table name.
+
+    ``complete`` says every document already has all four arrays, as a staged table of
+    kept documents does, so no table tests them again.
+    """
     return {
-        "movie_wide": movie_wide(docs, run_date, heavy_fanout=HEAVY_FANOUT),
-        "movie_dim_title": dim_title(docs),
-        "movie_dim_genre": dim_genre(docs),
-        "movie_dim_actor": dim_actor(docs),
-        "movie_dim_company": dim_company(docs),
-        "movie_dim_country": dim_country(docs),
-        "movie_dim_year": dim_year(docs),
-        "movie_fact": movie_fact(docs),
+        "movie_wide": movie_wide(docs, run_date, heavy_fanout=HEAVY_FANOUT, complete=complete),
+        "movie_dim_title": dim_title(docs, complete),
+        "movie_dim_genre": dim_genre(docs, complete),
+        "movie_dim_actor": dim_actor(docs, complete),
+        "movie_dim_company": dim_company(docs, complete),
+        "movie_dim_country": dim_country(docs, complete),
+        "movie_dim_year": dim_year(docs, complete),
+        "movie_fact": movie_fact(docs, complete),
     }
 
 

@@ -55,7 +55,13 @@ def reaches_wide(docs: DataFrame) -> DataFrame:
     return docs.where(all_non_empty(SERIES_ARRAYS))
 
 
-def series_wide(docs: DataFrame, run_date=None, heavy_fanout: int | None = None, spread: int = 64) -> DataFrame:
+def _kept(docs: DataFrame, complete: bool) -> DataFrame:
+    """Documents that reach the wide table; ``complete`` says they all do already."""
+    return docs if complete else reaches_wide(docs)
+
+
+def series_wide(docs: DataFrame, run_date=None, heavy_fanout: int | None = None, spread: int = 64,
+                complete: bool = False) -> DataFrame:
     """One row per document x every element of the ten arrays.
 
     The language arrays multiply rows but keep no column, so identical rows occur by
@@ -65,7 +71,7 @@ def series_wide(docs: DataFrame, run_date=None, heavy_fanout: int | None = None,
     if heavy_fanout is not None:
         wide = unnest_balanced(docs, SERIES_UNNEST, series_scalars(), heavy_fanout, spread)
     else:
-        wide = unnest(docs, SERIES_UNNEST, keep=series_scalars())
+        wide = unnest(docs, SERIES_UNNEST, keep=series_scalars(), prefilter=not complete)
     wide = wide.select(*WIDE_COLUMNS)
     if run_date is not None:
         wide = wide.withColumns(run_date_columns(run_date))
@@ -76,38 +82,38 @@ def _spec(path: str) -> Unnest:
     return next(s for s in SERIES_UNNEST if s.path == path)
 
 
-def dim_title(docs: DataFrame) -> DataFrame:
+def dim_title(docs: DataFrame, complete: bool = False) -> DataFrame:
     keep = [F.col("id").alias("series_id"), F.col("name").alias("title"), "status", "popularity",
             "first_air_date", "last_air_date", F.col("number_of_episodes").alias("episode_count"),
             F.col("number_of_seasons").alias("season_count")]
-    rows = unnest(reaches_wide(docs), [_spec("genres"), _spec("origin_country"), _spec("episode_run_time")],
+    rows = unnest(_kept(docs, complete), [_spec("genres"), _spec("origin_country"), _spec("episode_run_time")],
                   keep=keep, prefilter=False)
     return rows.select("series_id", "title", "status", "popularity", "first_air_date", "last_air_date",
                        "episode_count", "season_count", "genre_id", "genre_name", "origin_country",
                        "episode_runtime").distinct()
 
 
-def dim_creator(docs: DataFrame) -> DataFrame:
-    return unnest(reaches_wide(docs), [_spec("created_by")], keep=[], prefilter=False).distinct()
+def dim_creator(docs: DataFrame, complete: bool = False) -> DataFrame:
+    return unnest(_kept(docs, complete), [_spec("created_by")], keep=[], prefilter=False).distinct()
 
 
-def dim_network(docs: DataFrame) -> DataFrame:
-    return unnest(reaches_wide(docs), [_spec("networks")], keep=[], prefilter=False).distinct()
+def dim_network(docs: DataFrame, complete: bool = False) -> DataFrame:
+    return unnest(_kept(docs, complete), [_spec("networks")], keep=[], prefilter=False).distinct()
 
 
-def dim_company(docs: DataFrame) -> DataFrame:
-    return unnest(reaches_wide(docs), [_spec("production_companies")], keep=[], prefilter=False).distinct()
+def dim_company(docs: DataFrame, complete: bool = False) -> DataFrame:
+    return unnest(_kept(docs, complete), [_spec("production_companies")], keep=[], prefilter=False).distinct()
 
 
-def dim_country(docs: DataFrame) -> DataFrame:
+def dim_country(docs: DataFrame, complete: bool = False) -> DataFrame:
     """Origin country codes paired with production country names of the same document.
     The two arrays are unrelated, so a pair need not describe one country."""
-    return unnest(reaches_wide(docs), [_spec("origin_country"), _spec("production_countries")], keep=[],
+    return unnest(_kept(docs, complete), [_spec("origin_country"), _spec("production_countries")], keep=[],
                   prefilter=False).distinct()
 
 
-def dim_season(docs: DataFrame) -> DataFrame:
-    rows = unnest(reaches_wide(docs), [_spec("seasons")], keep=[F.col("id").alias("series_id")], prefilter=False)
+def dim_season(docs: DataFrame, complete: bool = False) -> DataFrame:
+    rows = unnest(_kept(docs, complete), [_spec("seasons")], keep=[F.col("id").alias("series_id")], prefilter=False)
     return rows.select("series_id", "season_number", "season_air_date", "season_episodes").distinct()
 
 
@@ -115,15 +121,22 @@ def dim_season(docs: DataFrame) -> DataFrame:
 HEAVY_FANOUT = 100_000
 
 
-def refined_tables(docs: DataFrame, run_date) -> dict[str, DataFrame]:
+# Document columns the refine job's tables read.
+REFINE_COLUMNS = ["id", "name", "status", "popularity", "vote_average", "vote_count", "number_of_episodes",
+                  "number_of_seasons", "first_air_date", "last_air_date", *SERIES_ARRAYS]
+
+
+def refined_tables(docs: DataFrame, run_date, complete: bool = False) -> dict[str, DataFrame]:
+    """Every table the series refine job publishes. ``complete`` says the documents
+    were already filtered to those with all ten arrays."""
     return {
-        "series_wide": series_wide(docs, run_date, heavy_fanout=HEAVY_FANOUT),
-        "series_dim_title": dim_title(docs),
-        "series_dim_creator": dim_creator(docs),
-        "series_dim_network": dim_network(docs),
-        "series_dim_company": dim_company(docs),
-        "series_dim_country": dim_country(docs),
-        "series_dim_season": dim_season(docs),
+        "series_wide": series_wide(docs, run_date, heavy_fanout=HEAVY_FANOUT, complete=complete),
+        "series_dim_title": dim_title(docs, complete),
+        "series_dim_creator": dim_creator(docs, complete),
+        "series_dim_network": dim_network(docs, complete),
+        "series_dim_company": dim_company(docs, complete),
+        "series_dim_country": dim_country(docs, complete),
+        "series_dim_season": dim_season(docs, complete),
     }
 
 
