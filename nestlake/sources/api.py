@@ -102,7 +102,7 @@ def page_request(feed: F.Column, page: F.Column) -> F.Column:
 def crawl_feeds(spark: SparkSession, feeds: DataFrame, fetcher: Fetcher, archive_path: str,
                 concurrency: int = 8) -> DataFrame:
     """Crawl every feed in ``feeds`` (column ``feed``): fetch page 1, read its
-    ``total_pages``, then fetch pages 2..N. Both rounds are archived. Returns the
+    ``total_pages``, then fetch pages 2..N. Both passes are archived. Returns the
     archive in the ``list_pages`` shape, which the crawl and ingest plans read."""
     first = feeds.select("feed", F.lit(1).alias("page")).withColumn("request", page_request(F.col("feed"), F.col("page")))
     got = archive(fetch(first, fetcher, concurrency=concurrency), archive_path)
