@@ -28,6 +28,8 @@ MOVIE_SCHEMA = (
     "raw_path string, landed_at timestamp"
 )
 
+# Documents below are made up for the test: small, with null and empty arrays,
+# repeated cast members and repeated rows.
 genre = st.tuples(st.sampled_from([27, 9648, 18, None]), st.sampled_from(["Terror", "Mistério", None]))
 person = st.tuples(st.integers(1, 6), st.just("c"), st.sampled_from(["Ana", "Aná", None]), st.integers(0, 2),
                    st.just("Acting"), st.sampled_from([1.5, 2.5]), st.just("x"), st.integers(0, 3))

@@ -29,6 +29,7 @@ def test_matches_sql(spark, name, scale):
 def test_genre_filter_all_mode(spark):
     """'all' keeps only documents holding every requested genre id."""
     from nestlake.plans.quality import genre_filter_docs
+    # Documents made up for the test.
     docs = spark.createDataFrame(
         [(1, "a", [(27, "x"), (9648, "y")]), (2, "b", [(27, "x")]), (3, "c", None), (4, "d", [])],
         "id bigint, raw_path string, genres array<struct<id: bigint, name: string>>")
