@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nestlake.operators.latest import latest_by
 from nestlake.plans import sql as _sql
 from nestlake.session import fresh_folder, lake_root
 from nestlake.sinks.files import write_table
@@ -60,14 +61,21 @@ def crawl_plans(pages: DataFrame) -> DataFrame:
 
 
 def list_page_plan(pages: DataFrame) -> DataFrame:
-    """Every page 1..total_pages each crawl must fetch, and whether it was fetched."""
-    plans = crawl_plans(pages)
-    planned = plans.where(F.col("planned_pages") > 0).select(
-        *CRAWL, F.explode(F.sequence(F.lit(1), F.col("planned_pages"))).alias("page"), "planned_pages")
-    fetched = (responses.status_ok_pages(pages).groupBy(*CRAWL, "page").agg(F.max("accepted").alias("fetched"))
-               .where(F.col("fetched")))
-    out = planned.join(fetched, [*CRAWL, "page"], "left")
-    return out.select(*CRAWL, "page", "planned_pages", F.coalesce("fetched", F.lit(False)).alias("fetched"))
+    """Every page 1..total_pages each crawl must fetch, and whether it was fetched.
+
+    One aggregate per page (acceptance first in its order) and one per crawl give the
+    plan, from page 1, and the accepted pages. The list is bounded by the crawl's page
+    count. The archive is read and parsed once, and no join is needed."""
+    ok = responses.status_ok_pages(pages)
+    per_page = latest_by(ok, [*CRAWL, "page"], ["accepted", "fetched_at", "response_id"],
+                         ["total_pages", "accepted"])
+    per_crawl = per_page.groupBy(*CRAWL).agg(
+        F.max(F.when((F.col("page") == 1) & F.col("accepted"), F.col("total_pages"))).cast("int").alias("planned_pages"),
+        F.collect_list(F.when(F.col("accepted"), F.col("page"))).alias("ok_pages"))
+    planned = per_crawl.where(F.col("planned_pages") > 0).select(
+        *CRAWL, F.explode(F.sequence(F.lit(1), F.col("planned_pages"))).alias("page"), "planned_pages", "ok_pages")
+    return planned.select(*CRAWL, "page", "planned_pages",
+                          F.coalesce(F.array_contains("ok_pages", F.col("page")), F.lit(False)).alias("fetched"))
 
 
 def feed_crawl_coverage(pages: DataFrame) -> DataFrame:
