@@ -80,21 +80,27 @@ def list_page_plan(pages: DataFrame) -> DataFrame:
 
 def feed_crawl_coverage(pages: DataFrame) -> DataFrame:
     """Per crawl: pages planned, attempts, pages fetched, retried and failed, and the
-    first planned page without an accepted attempt, where a stop-at-failure crawl ends."""
+    first planned page without an accepted attempt, where a stop-at-failure crawl ends.
+
+    One pass: per page, the attempt count, whether any attempt was accepted, and the
+    total_pages of the latest accepted attempt; then per crawl."""
     d = responses.decode_list_pages(pages)
+    best = F.max(F.struct(F.col("accepted"), F.col("fetched_at"), F.col("response_id"),
+                          F.col("total_pages"))).alias("best")
     per_page = d.groupBy(*CRAWL, "page").agg(F.count(F.lit(1)).alias("n"),
-                                             F.max(F.col("accepted").cast("int")).alias("ok"))
+                                             F.max(F.col("accepted").cast("int")).alias("ok"), best)
     per_crawl = per_page.groupBy(*CRAWL).agg(
         F.sum("n").cast("bigint").alias("attempts"),
         F.count_if(F.col("ok") == 1).alias("fetched"),
         F.count_if(F.col("n") > 1).alias("retried"),
         F.count_if(F.col("ok") == 0).alias("failed_pages"),
-        F.array_sort(F.collect_list(F.when(F.col("ok") == 1, F.col("page")))).alias("ok_pages"))
-    out = per_crawl.join(crawl_plans(pages), CRAWL, "left")
-    gap = F.when(F.col("planned_pages") >= 1,
-                 F.array_min(F.array_except(F.sequence(F.lit(1), F.col("planned_pages")), F.col("ok_pages"))))
-    return out.select(*CRAWL, F.col("planned_pages").alias("planned"), "attempts", "fetched", "retried",
-                      "failed_pages", gap.cast("int").alias("first_gap"))
+        F.max(F.when((F.col("page") == 1) & (F.col("ok") == 1), F.col("best.total_pages"))).cast("int")
+        .alias("planned"),
+        F.collect_list(F.when(F.col("ok") == 1, F.col("page"))).alias("ok_pages"))
+    gap = F.when(F.col("planned") >= 1,
+                 F.array_min(F.array_except(F.sequence(F.lit(1), F.col("planned")), F.col("ok_pages"))))
+    return per_crawl.select(*CRAWL, "planned", "attempts", "fetched", "retried", "failed_pages",
+                            gap.cast("int").alias("first_gap"))
 
 
 def feed_ids_skip_failures(pages: DataFrame) -> DataFrame:

@@ -44,7 +44,8 @@ def test_status_filter_reaches_the_parquet_reader(spark):
 
 def test_list_bodies_are_decoded_once(spark):
     pages = list_pages(spark, data_dir("sf0.01"))
-    for df in (crawl.page_results_flat(pages), crawl.feed_ids_skip_failures(pages), crawl.list_page_plan(pages)):
+    for df in (crawl.page_results_flat(pages), crawl.feed_ids_skip_failures(pages), crawl.list_page_plan(pages),
+               crawl.feed_crawl_coverage(pages)):
         plan = executed(df)
         scans = len(re.findall(r"FileScan parquet \[[^\]]*body", plan))
         parses = len(re.findall(r"from_json\(StructField\((page|results),", plan))
