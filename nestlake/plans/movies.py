@@ -162,6 +162,17 @@ def latest_movies(docs: DataFrame, columns: list[str]) -> DataFrame:
     return latest_by(docs, ["id"], list(LATEST_ORDER), cols)
 
 
+# Cast fields the star schema reads. Others, such as the character name, stay out of
+# the latest-version shuffle.
+CAST_FIELDS = ("id", "credit_id", "name", "gender", "known_for_department", "popularity", "order")
+
+
+def slim_cast(docs: DataFrame) -> DataFrame:
+    """``credits.cast`` reduced to ``CAST_FIELDS``. A null ``credits`` or cast stays null."""
+    cast = F.transform("credits.cast", lambda c: F.struct(*[c[f].alias(f) for f in CAST_FIELDS]))
+    return docs.withColumn("credits", F.when(F.col("credits").isNotNull(), F.struct(cast.alias("cast"))))
+
+
 def title_grain(docs: DataFrame, columns: list[str]) -> DataFrame:
     """Per movie id its latest document, kept only when all four arrays are present.
 
@@ -223,7 +234,7 @@ def country_bridge_from(grain: DataFrame) -> DataFrame:
 def cast_bridge(docs: DataFrame) -> DataFrame:
     """One row per credit of a kept movie's current cast. A person credited twice keeps
     both rows."""
-    return cast_bridge_from(title_grain(docs, ["credits"]))
+    return cast_bridge_from(title_grain(slim_cast(docs), ["credits"]))
 
 
 def cast_bridge_from(grain: DataFrame) -> DataFrame:
@@ -248,7 +259,7 @@ def genre_names_bridge_from(grain: DataFrame) -> DataFrame:
 def actor_dim(docs: DataFrame) -> DataFrame:
     """One row per actor id. Attributes come from the most recent credit: latest
     document, then path, then lowest billing order, then highest popularity."""
-    return actor_dim_from(title_grain(docs, ["credits"]))
+    return actor_dim_from(title_grain(slim_cast(docs), ["credits"]))
 
 
 def actor_dim_from(grain: DataFrame) -> DataFrame:
@@ -288,7 +299,7 @@ def star_tables(docs: DataFrame, materialize: bool = False) -> dict[str, DataFra
     checkpointed to the shared checkpoint folder first, so the latest-version
     shuffle runs once instead of once per table.
     """
-    grain = title_grain(docs, STAR_COLUMNS)
+    grain = title_grain(slim_cast(docs), STAR_COLUMNS)
     if materialize:
         grain = grain.checkpoint(eager=True)
     return {
