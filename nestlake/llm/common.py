@@ -40,7 +40,8 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet to the cluster's shared checkpoint folder and read it back.
 
     Later steps then start from files that outlive any executor, and a plan that uses
-    the rows twice does not compute them twice.
+    the rows twice does not compute them twice. A staged aggregate also joins through an
+    exchange of its own, and only then can adaptive execution split a hot key.
     """
     path = fresh_folder(checkpoint_dir(df.sparkSession), label)
     df.write.parquet(path)

@@ -27,9 +27,9 @@ def components(edges: DataFrame) -> DataFrame:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
         state = found
         both = edges.union(edges.select("b", "a")).toDF("a", "b")
-        low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+        low = staged(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")), "lowest")
         large = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        large = large.where("a <> b").distinct()
-        low = large.groupBy("a").agg(F.min("b").alias("low"))
+        large = staged(large.where("a <> b").distinct(), "stars")
+        low = staged(large.groupBy("a").agg(F.min("b").alias("low")), "lowest")
         small = large.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b")
         edges = staged(small.union(low).distinct(), "edges")

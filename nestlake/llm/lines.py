@@ -83,7 +83,8 @@ def drop_repeated_units(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     found = keyed.select("*", F.explode(units(col(text_col), unit, min_words)).alias("unit"))
     found = staged(found.select(place.alias("place"), "unit.*"), "text-units")
     first = found.groupBy("high", "low").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("times"))
-    later = found.join(first.where("times > 1"), ["high", "low"]).where("place <> first")
+    first = staged(first.where("times > 1"), "repeated-units")
+    later = found.join(first, ["high", "low"]).where("place <> first")
     cuts = later.groupBy(F.col("place._key").alias("_key")).agg(F.sort_array(F.collect_set(
         F.struct("start", "end", F.col("first._key.id").alias("kept_in")))).alias("removed"))
     joined = keyed.join(cuts, "_key", "left")

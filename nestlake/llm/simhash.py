@@ -126,7 +126,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     smallest = smallest.join(roots, F.col("fp") == F.col("node"), "left").select(
         F.col("fp").alias("_fp"), F.coalesce("root", "fp").alias("_root"), "_id")
     smallest = staged(smallest, "fingerprint-roots")
-    groups = smallest.groupBy("_root").agg(F.min("_id").alias("component_id"))
+    groups = staged(smallest.groupBy("_root").agg(F.min("_id").alias("component_id")), "fingerprint-groups")
     classes = smallest.join(groups, "_root").select("_fp", "component_id")
     return prints.join(classes, F.col("fp") == F.col("_fp")).select(
         *without(docs, text_col, *added), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")

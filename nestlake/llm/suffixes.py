@@ -169,14 +169,17 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     found = docs.select("key", F.explode(suffix_runs(F.col("text"), length)).alias("run")).select("key", "run.*")
     tokens = found.groupBy("token").agg(F.count(F.lit(1)).alias("times"), F.min("content").alias("least"),
                                         F.max("content").alias("most")).where("times > 1")
+    tokens = staged(tokens, "token-counts")
     live = staged(found.join(tokens, "token").select("key", "at", "n", "token", "content", "times", (
         F.col("least") == F.col("most")).alias("settled")), "repeated-tokens")
     mixed = live.where("not settled").drop("settled")
     place = F.struct("key", "at")
     equal = mixed.groupBy("token", "content").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("first"))
-    mixed = staged(mixed.join(equal, ["token", "content"]).select(
+    equal = staged(equal.where("copies > 1"), "equal-runs")
+    mixed = staged(mixed.join(equal, ["token", "content"], "left").select(
         "key", "at", "n", "token", F.ceil(F.col("times") / PART_RUNS).cast("int").alias("parts"),
-        (F.col("copies") > 1).alias("settled"), (place == F.col("first")).alias("sent")), "mixed-tokens")
+        F.col("copies").isNotNull().alias("settled"), F.coalesce(place == F.col("first"), F.lit(True)).alias("sent")),
+        "mixed-tokens")
     settled = live.where("settled").select("key", "at", "n").union(mixed.where("settled").select("key", "at", "n")).select(
         "key", F.col("at").cast("long").alias("start"), (F.col("at") + F.col("n") + length - 1).cast("long").alias("end"))
     unsure = mixed.where("sent").groupBy("key").agg(F.collect_set(F.struct("at", "n", "token", "parts")).alias("runs"))
