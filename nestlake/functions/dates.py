@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 MICROS_PER_DAY = 86_400_000_000
 
 # A release or air date is valid only in this exact shape, checked before parsing.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Collection day folders inside a raw path: .../<year>/<month>/<day>/<label>/<file>.
 PATH_DATE_PATTERN = r"/([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})/"
 
+# Day partitions that the landing jobs write: .../<column>=<yyyy-MM-dd>/...
+PARTITION_DATE_PATTERN = r"/[a-z_]+=([0-9]{4}-[0-9]{2}-[0-9]{2})/"
+
 
 def iso_date(col: Column | str) -> Column:
     """The date of a ``yyyy-MM-dd`` string, or null for empty, partial or impossible dates.
@@ -36,13 +39,15 @@ def utc_date(ts: Column | str) -> Column:
 
 
 def path_date(path: Column | str) -> Column:
-    """Collection date from the ``y/m/d`` folders of a raw path, zero-padded or not."""
+    """Collection date from the ``y/m/d`` folders of a raw path, zero-padded or not, or
+    from its day partition."""
     c = F.col(path) if isinstance(path, str) else path
     y = F.regexp_extract(c, PATH_DATE_PATTERN, 1)
     m = F.regexp_extract(c, PATH_DATE_PATTERN, 2)
     d = F.regexp_extract(c, PATH_DATE_PATTERN, 3)
     text = F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-    return F.when(y != "", text.try_cast("date"))
+    partition = F.regexp_extract(c, PARTITION_DATE_PATTERN, 1)
+    return F.when(y != "", text.try_cast("date")).when(partition != "", partition.try_cast("date"))
 
 
 def run_date_columns(run_date) -> dict[str, Column]:

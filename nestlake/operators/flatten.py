@@ -66,30 +66,3 @@ def unnest(df: DataFrame, specs, keep: list[Column | str], outer: bool | None =
         current = current.select(*kept_names, *done, *remaining, *elems)
         done += [c for c in spec.fields.values()]
     return current
-
-
-def unnest_balanced(df: DataFrame, specs, keep: list[Column | str], heavy_fanout: int, spread: int) -> DataFrame:
-    """``unnest`` that spreads runaway documents over ``spread`` partitions.
-
-    A document whose product of array sizes exceeds ``heavy_fanout`` would otherwise
-    expand inside one task. Such documents open their first array, spread those rows
-    round-robin, and only then open the rest, so their output is produced in
-    parallel. All other documents take the plain, shuffle-free path. The rows are the
-    same either way. Inner unnesting only.
-    """
-    from nestlake.functions.arrays import fanout
-
-    specs = list(specs)
-    paths = [s.path for s in specs]
-    size = fanout(paths)
-    light = unnest(df.where(size <= heavy_fanout), specs, keep)
-    if len(specs) == 1:
-        return light
-    first, rest = specs[0], specs[1:]
-    carried = {f"__rest{i}": F.col(s.path) for i, s in enumerate(rest)}
-    heavy = df.where(size > heavy_fanout).withColumns(carried)
-    opened = unnest(heavy, [first], keep=[*keep, *carried.keys()]).repartition(spread)
-    names = [c for c in opened.columns if not c.startswith("__rest")]
-    rest_specs = [Unnest(f"__rest{i}", s.fields, s.outer) for i, s in enumerate(rest)]
-    heavy_rows = unnest(opened, rest_specs, keep=names)
-    return light.unionByName(heavy_rows.select(*light.columns))

@@ -4,7 +4,7 @@ catalogue."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestlake.operators.latest import latest_by
@@ -170,14 +170,14 @@ def seed_base(lines: DataFrame) -> DataFrame:
 def api_matches(movie: DataFrame, tv: DataFrame, lookups: DataFrame) -> DataFrame:
     """Per external id, the current API record it matches: a movie whose documents
     carry that imdb id, else the series its latest successful lookup points to."""
-    latest_movie = latest_by(movie, ["id"], ["landed_at", "raw_path"], ["title", "popularity", "vote_count"])
+    latest_movie = latest_by(movie, ["id"], ["landed_at", "raw_path", "vote_count", "popularity", "title"], ["title", "popularity", "vote_count"])
     imdb = movie.where(F.col("imdb_id").isNotNull() & (F.col("imdb_id") != "")).select(
         F.col("imdb_id").alias("external_id"), "id").distinct()
     movie_hits = imdb.join(latest_movie, "id", "inner").select(
         "external_id", F.lit("movie").alias("matched_kind"), F.lit(0).alias("kind_rank"),
         F.col("id").alias("api_id"), F.col("title").alias("api_title"), F.col("popularity").alias("api_popularity"),
         F.col("vote_count").alias("api_vote_count"))
-    latest_tv = latest_by(tv, ["id"], ["landed_at", "raw_path"], ["name", "popularity", "vote_count"])
+    latest_tv = latest_by(tv, ["id"], ["landed_at", "raw_path", "vote_count", "popularity", "name"], ["name", "popularity", "vote_count"])
     resolved = seeds.resolve_external_ids(lookups).where(F.col("series_id").isNotNull())
     tv_hits = resolved.join(latest_tv, resolved["series_id"] == latest_tv["id"], "inner").select(
         "external_id", F.lit("series").alias("matched_kind"), F.lit(1).alias("kind_rank"),
@@ -203,17 +203,21 @@ def enrich_catalog(lines: DataFrame, movie: DataFrame, tv: DataFrame, lookups: D
                           "api_popularity", "api_vote_count")
 
 
-def merge_by_key(current: DataFrame | None, updates: DataFrame, key: str) -> DataFrame:
+def merge_by_key(current: DataFrame | None, updates: DataFrame, key: str,
+                 replaces: Column | None = None) -> DataFrame:
     """Upsert ``updates`` into ``current`` by ``key``. New keys are inserted, and keys
-    present in both take the update's row. This is one full outer join, co-partitioned
-    on the key."""
+    present in both take the update's row where ``replaces``, a condition on the update,
+    holds (everywhere by default). Null keys match each other. This is one full outer
+    join, co-partitioned on the key."""
     if current is None:
         return updates
     cols = updates.columns
-    u = updates.select(*[F.col(c).alias(f"u_{c}") for c in cols], F.lit(True).alias("__u"))
-    c = current.select(*[F.col(x).alias(f"c_{x}") for x in cols])
-    joined = c.join(u, c[f"c_{key}"] == u[f"u_{key}"], "full_outer")
-    return joined.select(*[F.when(F.col("__u"), F.col(f"u_{x}")).otherwise(F.col(f"c_{x}")).alias(x) for x in cols])
+    u = updates.select(*[F.col(c).alias(f"u_{c}") for c in cols], F.lit(True).alias("__u"),
+                       (F.lit(True) if replaces is None else replaces).alias("__replaces"))
+    c = current.select(*[F.col(x).alias(f"c_{x}") for x in cols], F.lit(True).alias("__c"))
+    joined = c.join(u, c[f"c_{key}"].eqNullSafe(u[f"u_{key}"]), "full_outer")
+    taken = F.col("__u") & (F.col("__replaces") | F.col("__c").isNull())
+    return joined.select(*[F.when(taken, F.col(f"u_{x}")).otherwise(F.col(f"c_{x}")).alias(x) for x in cols])
 
 
 def enrich_into(spark, lines: DataFrame, movie: DataFrame, tv: DataFrame, lookups: DataFrame,
@@ -221,7 +225,8 @@ def enrich_into(spark, lines: DataFrame, movie: DataFrame, tv: DataFrame, lookup
     """Merge this run's enrichment into the current catalogue and write the result
     as a new table version at ``target_path``."""
     current = spark.read.parquet(current_path) if current_path else None
-    merged = merge_by_key(current, enrich_catalog(lines, movie, tv, lookups), "external_id")
+    merged = merge_by_key(current, enrich_catalog(lines, movie, tv, lookups), "external_id",
+                          replaces=F.col("matched_kind").isNotNull())
     write_table(merged, target_path)
     return spark.read.parquet(target_path)
 

@@ -57,7 +57,7 @@ def latest_accepted_per_page(pages: DataFrame, columns: list[str]) -> DataFrame:
 def crawl_plans(pages: DataFrame) -> DataFrame:
     """Per crawl with an accepted page 1: total_pages of its latest accepted page 1."""
     latest = responses.latest_accepted(pages.where(F.col("page") == 1), CRAWL, ["total_pages"])
-    return latest.select(*CRAWL, F.col("total_pages").cast("int").alias("planned_pages"))
+    return latest.select(*CRAWL, F.col("total_pages").try_cast("int").alias("planned_pages"))
 
 
 def list_page_plan(pages: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def list_page_plan(pages: DataFrame) -> DataFrame:
     per_page = latest_by(ok, [*CRAWL, "page"], ["accepted", "fetched_at", "response_id"],
                          ["total_pages", "accepted"])
     per_crawl = per_page.groupBy(*CRAWL).agg(
-        F.max(F.when((F.col("page") == 1) & F.col("accepted"), F.col("total_pages"))).cast("int").alias("planned_pages"),
+        F.max(F.when((F.col("page") == 1) & F.col("accepted"), F.col("total_pages"))).try_cast("int").alias("planned_pages"),
         F.collect_list(F.when(F.col("accepted"), F.col("page"))).alias("ok_pages"))
     planned = per_crawl.where(F.col("planned_pages") > 0).select(
         *CRAWL, F.explode(F.sequence(F.lit(1), F.col("planned_pages"))).alias("page"), "planned_pages", "ok_pages")
@@ -94,7 +94,7 @@ def feed_crawl_coverage(pages: DataFrame) -> DataFrame:
         F.count_if(F.col("ok") == 1).alias("fetched"),
         F.count_if(F.col("n") > 1).alias("retried"),
         F.count_if(F.col("ok") == 0).alias("failed_pages"),
-        F.max(F.when((F.col("page") == 1) & (F.col("ok") == 1), F.col("best.total_pages"))).cast("int")
+        F.max(F.when((F.col("page") == 1) & (F.col("ok") == 1), F.col("best.total_pages"))).try_cast("int")
         .alias("planned"),
         F.collect_list(F.when(F.col("ok") == 1, F.col("page"))).alias("ok_pages"))
     gap = F.when(F.col("planned") >= 1,

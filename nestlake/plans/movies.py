@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from nestlake.functions.arrays import all_non_empty, distinct_ids
 from nestlake.functions.dates import iso_year, run_date_columns
-from nestlake.operators.flatten import Unnest, unnest, unnest_balanced
+from nestlake.operators.flatten import Unnest, unnest
 from nestlake.operators.latest import latest_by
 from nestlake.plans import sql as _sql
 
@@ -58,20 +58,15 @@ def reaches_wide(docs: DataFrame) -> DataFrame:
     return docs.where(all_non_empty(MOVIE_ARRAYS))
 
 
-def movie_wide(docs: DataFrame, run_date=None, outer: bool = False, heavy_fanout: int | None = None,
-               spread: int = 64, complete: bool = False) -> DataFrame:
+def movie_wide(docs: DataFrame, run_date=None, outer: bool = False, complete: bool = False) -> DataFrame:
     """One row per document x genre x cast member x company x country.
 
     Inner unnesting drops a document when any array is null or empty. With ``outer``,
     such an array counts as one all-null element. Repeated documents and repeated
     cast members are kept. With ``run_date``, rows carry run_year, run_month and
-    run_day. With ``heavy_fanout``, documents that expand to more rows than that are
-    spread over ``spread`` partitions before their product is built.
+    run_day.
     """
-    if heavy_fanout is not None and not outer:
-        wide = unnest_balanced(docs, MOVIE_UNNEST, movie_scalars(), heavy_fanout, spread)
-    else:
-        wide = unnest(docs, MOVIE_UNNEST, keep=movie_scalars(), outer=outer, prefilter=not complete)
+    wide = unnest(docs, MOVIE_UNNEST, keep=movie_scalars(), outer=outer, prefilter=not complete)
     wide = wide.select(*WIDE_COLUMNS)
     if run_date is not None:
         wide = wide.withColumns(run_date_columns(run_date))
@@ -127,10 +122,6 @@ def dim_year(docs: DataFrame, complete: bool = False) -> DataFrame:
     return source.select(iso_year("release_date").alias("release_year")).distinct()
 
 
-# Documents expanding to more wide rows than this are spread before flattening.
-HEAVY_FANOUT = 100_000
-
-
 # Document columns the refine job's tables read.
 REFINE_COLUMNS = ["id", "title", "popularity", "revenue", "runtime", "vote_average", "vote_count", "release_date",
                   *[a.split(".")[0] for a in MOVIE_ARRAYS]]
@@ -143,7 +134,7 @@ def refined_tables(docs: DataFrame, run_date, complete: bool = False) -> dict[st
     kept documents does, so no table tests them again.
     """
     return {
-        "movie_wide": movie_wide(docs, run_date, heavy_fanout=HEAVY_FANOUT, complete=complete),
+        "movie_wide": movie_wide(docs, run_date, complete=complete),
         "movie_dim_title": dim_title(docs, complete),
         "movie_dim_genre": dim_genre(docs, complete),
         "movie_dim_actor": dim_actor(docs, complete),

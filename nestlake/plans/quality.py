@@ -63,10 +63,14 @@ def doc_fanout(movie: DataFrame, tv: DataFrame) -> DataFrame:
     return m.unionByName(s)
 
 
+# Which of a movie's documents is current; the last columns only break ties.
+MOVIE_VERSION_ORDER = [*movies.LATEST_ORDER, "title", "release_date", "revenue", "vote_average"]
+
+
 def movie_latest_docs(docs: DataFrame) -> DataFrame:
     """The current version of every movie, with its version count and first landing."""
     cols = ["title", "release_date", "popularity", "vote_count", "vote_average", "revenue", "raw_path", "landed_at"]
-    out = latest_by(docs, ["id"], list(movies.LATEST_ORDER), cols,
+    out = latest_by(docs, ["id"], MOVIE_VERSION_ORDER, cols,
                     extra_aggs=[F.min("landed_at").alias("first_landed"), F.count(F.lit(1)).alias("versions")])
     return out.select("id", *cols, "first_landed", "versions")
 
@@ -169,26 +173,37 @@ def run_doc_fanout(spark, folder: str) -> DataFrame:
     return doc_fanout(movie_docs(spark, folder), series_docs(spark, folder))
 
 
-def upsert_current(spark, latest: DataFrame, table: str | None, target: str) -> DataFrame:
-    """Upsert this run's current versions into the current-version table by id.
+def merge_versions(current: DataFrame, update: DataFrame, order: list[str]) -> DataFrame:
+    """Merge two current-version tables by id: the later version's row, all versions counted
+    and the first landing kept."""
+    totals = {"versions": F.sum, "first_landed": F.min}
+    aggs = [fn(c).alias(c) for c, fn in totals.items() if c in current.columns]
+    payload = [c for c in current.columns if c != "id" and c not in totals]
+    merged = latest_by(current.unionByName(update), ["id"], order, payload, extra_aggs=aggs)
+    return merged.select(*current.columns)
+
 
-    ``table`` is the previous version, or None on a first run. The merged result is
-    written as a new version at ``target``.
-    """
-    from nestlake.plans.catalog import merge_by_key
-    current = spark.read.parquet(table) if table else None
-    write_table(merge_by_key(current, latest, "id"), target)
-    return spark.read.parquet(target).select(*latest.columns)
+def upsert_current(docs: DataFrame, latest, order: list[str], root: str) -> DataFrame:
+    """Build the current-version table from the first half of the landing period, then
+    upsert the documents that landed later. Each step writes a new version of the table
+    under ``root``, and the last one is returned."""
+    spark = docs.sparkSession
+    landed = F.unix_micros("landed_at")
+    first, last = docs.agg(F.min(landed), F.max(landed)).first()
+    later = landed > F.lit(((first or 0) + (last or 0)) // 2)
+    write_table(latest(docs.where(~later)), f"{root}/v1")
+    write_table(merge_versions(spark.read.parquet(f"{root}/v1"), latest(docs.where(later)), order), f"{root}/v2")
+    return spark.read.parquet(f"{root}/v2")
 
 
 def run_movie_latest_docs(spark, folder: str) -> DataFrame:
-    target = fresh_folder(lake_root(spark), "current-movies")
-    return upsert_current(spark, movie_latest_docs(movie_docs(spark, folder)), None, target)
+    return upsert_current(movie_docs(spark, folder), movie_latest_docs, MOVIE_VERSION_ORDER,
+                          fresh_folder(lake_root(spark), "current-movies"))
 
 
 def run_series_latest_docs(spark, folder: str) -> DataFrame:
-    target = fresh_folder(lake_root(spark), "current-series")
-    return upsert_current(spark, series_latest_docs(series_docs(spark, folder)), None, target)
+    return upsert_current(series_docs(spark, folder), series_latest_docs, list(series.LATEST_ORDER),
+                          fresh_folder(lake_root(spark), "current-series"))
 
 
 def run_movie_metric_changes(spark, folder: str) -> DataFrame:

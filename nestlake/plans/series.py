@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from nestlake.functions.arrays import all_non_empty, distinct_ids
 from nestlake.functions.dates import iso_year, run_date_columns
-from nestlake.operators.flatten import Unnest, unnest, unnest_balanced
+from nestlake.operators.flatten import Unnest, unnest
 from nestlake.operators.latest import latest_by
 from nestlake.plans import sql as _sql
 
@@ -60,18 +60,13 @@ def _kept(docs: DataFrame, complete: bool) -> DataFrame:
     return docs if complete else reaches_wide(docs)
 
 
-def series_wide(docs: DataFrame, run_date=None, heavy_fanout: int | None = None, spread: int = 64,
-                complete: bool = False) -> DataFrame:
+def series_wide(docs: DataFrame, run_date=None, complete: bool = False) -> DataFrame:
     """One row per document x every element of the ten arrays.
 
     The language arrays multiply rows but keep no column, so identical rows occur by
-    design. Dates stay text. With ``heavy_fanout``, documents that expand to more rows
-    than that are spread over ``spread`` partitions before their product is built.
+    design. Dates stay text.
     """
-    if heavy_fanout is not None:
-        wide = unnest_balanced(docs, SERIES_UNNEST, series_scalars(), heavy_fanout, spread)
-    else:
-        wide = unnest(docs, SERIES_UNNEST, keep=series_scalars(), prefilter=not complete)
+    wide = unnest(docs, SERIES_UNNEST, keep=series_scalars(), prefilter=not complete)
     wide = wide.select(*WIDE_COLUMNS)
     if run_date is not None:
         wide = wide.withColumns(run_date_columns(run_date))
@@ -117,10 +112,6 @@ def dim_season(docs: DataFrame, complete: bool = False) -> DataFrame:
     return rows.select("series_id", "season_number", "season_air_date", "season_episodes").distinct()
 
 
-# Documents expanding to more wide rows than this are spread before flattening.
-HEAVY_FANOUT = 100_000
-
-
 # Document columns the refine job's tables read.
 REFINE_COLUMNS = ["id", "name", "status", "popularity", "vote_average", "vote_count", "number_of_episodes",
                   "number_of_seasons", "first_air_date", "last_air_date", *SERIES_ARRAYS]
@@ -130,7 +121,7 @@ def refined_tables(docs: DataFrame, run_date, complete: bool = False) -> dict[st
     """Every table the series refine job publishes. ``complete`` says the documents
     were already filtered to those with all ten arrays."""
     return {
-        "series_wide": series_wide(docs, run_date, heavy_fanout=HEAVY_FANOUT, complete=complete),
+        "series_wide": series_wide(docs, run_date, complete=complete),
         "series_dim_title": dim_title(docs, complete),
         "series_dim_creator": dim_creator(docs, complete),
         "series_dim_network": dim_network(docs, complete),

@@ -3,7 +3,6 @@ folders that jobs write to."""
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -78,12 +77,3 @@ def lake_root(spark: SparkSession) -> str:
 def fresh_folder(parent: str, label: str) -> str:
     """A new, unused folder name under ``parent`` for one run's output."""
     return f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local paths can be joined by hand."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)

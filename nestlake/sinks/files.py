@@ -56,5 +56,6 @@ def write_json_batches(records: DataFrame, path: str, partition_cols: list[str],
 
 
 def path_label(col: Column) -> Column:
-    """A folder-safe label for a feed or other free text."""
-    return F.regexp_replace(col, "[^A-Za-z0-9]+", "_")
+    """A folder-safe label for a feed or other free text. A hash keeps texts apart that
+    differ only in the characters replaced."""
+    return F.concat_ws("-", F.regexp_replace(col, "[^A-Za-z0-9]+", "_"), F.lower(F.hex(F.xxhash64(col))))

@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import urllib.error
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -87,10 +88,11 @@ def fetch(requests: DataFrame, fetcher: Fetcher, request_col: str = "request",
 
 
 def archive(responses_df: DataFrame, path: str) -> DataFrame:
-    """Write fetched responses once and return the archived table. Every later stage
-    reads this, never the fetch plan."""
-    responses_df.write.mode("append").parquet(path)
-    return responses_df.sparkSession.read.parquet(path)
+    """Write fetched responses once, as a run of their own in the archive, and return that
+    run. Every later stage reads this, never the fetch plan or another run's responses."""
+    run = f"{path.rstrip('/')}/run={uuid.uuid4().hex}"
+    responses_df.write.parquet(run)
+    return responses_df.sparkSession.read.parquet(run)
 
 
 def page_request(feed: F.Column, page: F.Column) -> F.Column:
@@ -102,17 +104,17 @@ def page_request(feed: F.Column, page: F.Column) -> F.Column:
 def crawl_feeds(spark: SparkSession, feeds: DataFrame, fetcher: Fetcher, archive_path: str,
                 concurrency: int = 8) -> DataFrame:
     """Crawl every feed in ``feeds`` (column ``feed``): fetch page 1, read its
-    ``total_pages``, then fetch pages 2..N. Both passes are archived. Returns the
-    archive in the ``list_pages`` shape, which the crawl and ingest plans read."""
+    ``total_pages``, then fetch pages 2..N. Both passes are archived. Returns this
+    run's responses in the ``list_pages`` shape, which the crawl and ingest plans read."""
     first = feeds.select("feed", F.lit(1).alias("page")).withColumn("request", page_request(F.col("feed"), F.col("page")))
-    got = archive(fetch(first, fetcher, concurrency=concurrency), archive_path)
-    plans = responses.decode_list_pages(got.where(F.col("page") == 1)).where("accepted")
+    first = archive(fetch(first, fetcher, concurrency=concurrency), archive_path)
+    plans = responses.decode_list_pages(first).where("accepted")
     # sequence(2, n) counts down when n < 2, so only feeds with a second page expand.
     rest = (plans.where(F.col("total_pages") >= 2)
-            .select("feed", F.explode(F.sequence(F.lit(2), F.col("total_pages").cast("int"))).alias("page"))
+            .select("feed", F.explode(F.sequence(F.lit(2), F.col("total_pages").try_cast("int"))).alias("page"))
             .distinct()
             .withColumn("request", page_request(F.col("feed"), F.col("page"))))
-    got = archive(fetch(rest, fetcher, concurrency=concurrency), archive_path)
+    got = first.unionByName(archive(fetch(rest, fetcher, concurrency=concurrency), archive_path))
     return got.select(F.xxhash64("request", "fetched_at").alias("response_id"), "feed",
                       F.col("page").cast("int").alias("page"), "http_status", "fetched_at", "body")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from nestlake.functions.dates import utc_date
 
 # Envelope of a paged list response. Results stay raw JSON text until needed.
-LIST_ENVELOPE = "page bigint, total_pages bigint, total_results bigint, results array<string>"
+LIST_ENVELOPE = "page: bigint, total_pages: bigint, total_results: bigint, results: array<string>"
 
 # Fields of one list result. Movie and TV results share one schema, and a field the
 # other kind lacks reads as null.
@@ -24,14 +24,21 @@ LIST_RESULT = ("adult boolean, genre_ids array<bigint>, id bigint, original_lang
                "first_air_date string, name string, origin_country array<string>, original_name string")
 
 # Envelope of a find-by-external-id response. Only the TV hits are decoded.
-LOOKUP_ENVELOPE = ("tv_results array<struct<id: bigint, name: string, first_air_date: string, "
+LOOKUP_ENVELOPE = ("tv_results: array<struct<id: bigint, name: string, first_air_date: string, "
                    "popularity: double>>")
 
 
+def decode_object(body: Column, fields: str) -> Column:
+    """Decode a text that is one JSON object. The parser stops behind the first object it
+    finds, so the text is decoded as the value of a field: anything after it then makes
+    the whole invalid, and the result null."""
+    return F.from_json(F.concat(F.lit('{"b":'), body, F.lit("}")), f"b {fields}")["b"]
+
+
 def is_json_object(body: Column) -> Column:
     """True when the text is one valid JSON object. Null, empty, truncated or
-    non-object text gives false."""
-    return F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
+    non-object text, or text with anything behind the object, gives false."""
+    return decode_object(body, "map<string, string>").isNotNull()
 
 
 def decode_list_pages(pages: DataFrame) -> DataFrame:
@@ -42,7 +49,7 @@ def decode_list_pages(pages: DataFrame) -> DataFrame:
     ``results`` array, so acceptance needs one parse. ``is_object`` takes a second
     parse, and Catalyst prunes it away unless a plan asks why a response was rejected.
     """
-    env = F.from_json(F.col("body"), LIST_ENVELOPE)
+    env = decode_object(F.col("body"), f"struct<{LIST_ENVELOPE}>")
     decoded = pages.select("*", env.alias("__env"))
     return decoded.select(
         *[c for c in pages.columns],
@@ -61,13 +68,6 @@ def reject_reason(http_status: Column, body: Column, is_object: Column, results:
             .when(results.isNull(), F.lit("no_results")))
 
 
-def accepted_pages(pages: DataFrame) -> DataFrame:
-    """Accepted responses only. Catalyst pushes the acceptance test below the decode,
-    so each body is parsed twice. Plans over the largest tables use
-    ``status_ok_pages`` or ``latest_accepted`` instead."""
-    return decode_list_pages(pages).where("accepted")
-
-
 def status_ok_pages(pages: DataFrame) -> DataFrame:
     """Status-200 responses, decoded once. ``results`` is null for a body that is not
     accepted, so exploding it yields that response's elements, or nothing, without a

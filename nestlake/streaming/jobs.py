@@ -22,10 +22,11 @@ STREAM_WIDE_COLUMNS = ["movie_id", "genre_id", "actor_id", "credit_id", "company
                        "release_year", "revenue", "raw_path"]
 
 
-def landed_stream(spark: SparkSession, folder: str, schema: StructType, max_files: int = 1) -> DataFrame:
-    """Parquet files landing in ``folder``, oldest first, at most ``max_files`` per micro-batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-            .option("latestFirst", "false").parquet(folder))
+def landed_stream(spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+    """Parquet files landing in ``folder``, oldest first, at most ``max_files`` per
+    micro-batch when given, else everything that has landed."""
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(folder)
 
 
 def stream_wide_rows(docs: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def stream_wide_rows(docs: DataFrame) -> DataFrame:
 
 
 def refine_movie_stream(spark: SparkSession, source: str, schema: StructType, sink: str, checkpoint: str,
-                        max_files: int = 1) -> None:
+                        max_files: int | None = None) -> None:
     """Append the wide rows of newly landed movie documents to a Parquet table.
 
     The file sink commits each micro-batch once, under its checkpoint. A restart
@@ -59,48 +60,55 @@ def _bucket(buckets: int):
     return F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
 
 
-def merge_latest_batch(spark: SparkSession, batch: DataFrame, table: str, buckets: int) -> None:
-    """Merge one micro-batch into the current-version table at ``table``.
+def current_rows(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
+    """Rows of each bucket's newest version, of those older than batch ``before`` if given.
 
-    The table is partitioned by a hash bucket of ``id``. Only the buckets the batch
-    touches are read, merged and rewritten, by dynamic partition overwrite. The merge
-    keeps the greater (landed_at, raw_path, vote_count, popularity), so an older
-    version that arrives late never replaces a newer one. Replaying a batch after a
-    failure gives the same table.
+    Returns None while the table does not exist.
     """
-    incoming = latest_by(batch, ["id"], CURRENT_ORDER, CURRENT_COLUMNS).withColumn("bucket", _bucket(buckets))
-    touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-    if not touched:
-        return
     try:
-        current = spark.read.parquet(table).where(F.col("bucket").isin(touched))
+        rows = spark.read.parquet(table)
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
-        current = None
-    if current is None:
-        merged = incoming
-    else:
-        merged = latest_by(current.unionByName(incoming), ["id"], CURRENT_ORDER, CURRENT_COLUMNS).withColumn(
+        return None
+    rows = rows if before is None else rows.where(F.col("version") < before)
+    newest = rows.groupBy("bucket").agg(F.max("version").alias("version"))
+    return rows.join(newest, ["bucket", "version"], "left_semi")
+
+
+def merge_latest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str, buckets: int) -> None:
+    """Merge one micro-batch into the current-version table at ``table``.
+
+    The table is partitioned by version, one per micro-batch, and by a hash bucket of
+    ``id``. The buckets that the batch touches are merged from older versions and written
+    as a new one, so a batch that fails half-way has replaced nothing, and its replay
+    starts from the same rows. The merge keeps the greater (landed_at, raw_path,
+    vote_count, popularity), so an older document that arrives late never replaces a
+    newer one. Choose ``buckets`` so that one holds about as many ids as a batch brings.
+    """
+    incoming = latest_by(batch, ["id"], CURRENT_ORDER, CURRENT_COLUMNS).withColumn("bucket", _bucket(buckets))
+    current = current_rows(spark, table, before=batch_id)
+    if current is not None:
+        touched = incoming.select("bucket").distinct()
+        current = current.join(touched, "bucket", "left_semi").select(*incoming.columns)
+        incoming = latest_by(current.unionByName(incoming), ["id"], CURRENT_ORDER, CURRENT_COLUMNS).withColumn(
             "bucket", _bucket(buckets))
-    # Cut the lineage from the files about to be replaced before overwriting them.
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table))
+    incoming.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(
+        f"{table}/version={batch_id}")
 
 
 def upsert_latest_stream(spark: SparkSession, source: str, schema: StructType, table: str, checkpoint: str,
-                         buckets: int = 64, max_files: int = 1) -> None:
+                         buckets: int = 64, max_files: int | None = None) -> None:
     """Keep ``table`` holding the current version of every movie as documents land."""
     checkpoint_dir(spark)
     stream = landed_stream(spark, source, schema, max_files).select("id", *CURRENT_COLUMNS)
-    query = (stream.writeStream.foreachBatch(lambda df, _: merge_latest_batch(spark, df, table, buckets))
+    query = (stream.writeStream.foreachBatch(lambda df, n: merge_latest_batch(spark, df, n, table, buckets))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select("id", *CURRENT_COLUMNS)
+    return current_rows(spark, table).select("id", *CURRENT_COLUMNS)
 
 
 # ---------------------------------------------------------------- crawl status
@@ -117,7 +125,7 @@ def status_counts(responses: DataFrame) -> DataFrame:
 
 
 def crawl_status_stream(spark: SparkSession, source: str, schema: StructType, table: str, checkpoint: str,
-                        max_files: int = 1) -> None:
+                        max_files: int | None = None) -> None:
     """Maintain the status counts as responses land. After every micro-batch the full,
     updated result replaces ``table``. The counts live in the checkpointed state store."""
     def write(df: DataFrame, _):

@@ -166,23 +166,3 @@ def test_dynamic_overwrite_keeps_other_dates(spark):
     assert sorted(map(tuple, spark.read.parquet(path).collect())) == [(1, 30), (2, 30), (3, 31)]
     write_partitioned(two, path, ["run_day"], mode="static")
     assert sorted(map(tuple, spark.read.parquet(path).collect())) == [(3, 31)]
-
-
-@SETTINGS
-@given(st.lists(doc, max_size=6), st.integers(0, 20))
-def test_spreading_heavy_documents_keeps_the_rows(spark, rows, threshold):
-    """Documents above the fan-out threshold take the spreading path; the rows are the same."""
-    docs = build(spark, rows)
-    plain = sorted(map(tuple, movies.movie_wide(docs).collect()), key=repr)
-    spread = sorted(map(tuple, movies.movie_wide(docs, heavy_fanout=threshold, spread=3).collect()), key=repr)
-    assert plain == spread
-
-
-def test_series_spreading_keeps_the_rows(spark):
-    from nestlake.plans import series
-    from tests.conftest import data_dir
-    docs = spark.read.parquet(f"{data_dir('sf0.01')}/series_docs.parquet")
-    plain = series.series_wide(docs)
-    spread = series.series_wide(docs, heavy_fanout=16, spread=4)
-    assert plain.count() == spread.count()
-    assert plain.exceptAll(spread).count() == 0 and spread.exceptAll(plain).count() == 0
