@@ -79,22 +79,18 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
-def encoded(text: Column, model: bytes) -> Column:
-    """Ids of a text, an end id last. A null text is encoded like an empty one."""
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(_segmenter(model).encode([t or "" for t in texts]), dtype=object)
+def coded(text: Column, model: bytes) -> Column:
+    """Struct of a text's ``ids``, an end id last, and the ``text`` that they decode to.
 
-    return encode(text)
-
-
-def decoded(ids: Column, model: bytes) -> Column:
-    """The text of ids, as the library's decode gives it."""
-    @F.pandas_udf("string")
-    def decode(batch: pd.Series) -> pd.Series:
-        return pd.Series(_segmenter(model).decode(list(batch)), dtype=object)
+    One function gives both, so that no text is encoded twice. A null text counts as empty.
+    """
+    @F.pandas_udf("struct<ids:array<int>,text:string>")
+    def code(texts: pd.Series) -> pd.DataFrame:
+        segmenter = _segmenter(model)
+        ids = segmenter.encode([t or "" for t in texts])
+        return pd.DataFrame({"ids": ids, "text": segmenter.decode(ids)})
 
-    return decode(ids)
+    return code(text)
 
 
 def encode_documents(docs: DataFrame, text_col: str = "text", model_path: str | None = None) -> DataFrame:
@@ -105,14 +101,15 @@ def encode_documents(docs: DataFrame, text_col: str = "text", model_path: str |
     the names of the results. An empty table gives an empty result.
     """
     model = read_model(model_path)
-    coded = docs.select(*without(docs, text_col, "token_ids", "decoded"), encoded(col(text_col), model).alias("token_ids"))
-    return coded.withColumn("decoded", decoded(F.col("token_ids"), model))
+    others = without(docs, text_col, "token_ids", "decoded")
+    done = docs.select(*others, coded(col(text_col), model).alias("_coded"))
+    return done.select(*others, F.col("_coded.ids").alias("token_ids"), F.col("_coded.text").alias("decoded"))
 
 
 def run_piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of ids and decoded text for every document."""
-    coded = encode_documents(read_table(spark, folder, "documents").select("doc_id", "text"))
+    done = encode_documents(read_table(spark, folder, "documents").select("doc_id", "text"))
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+    return done.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                         F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
                         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
