@@ -10,19 +10,22 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from nestlake.llm.common import col, without
 from nestlake.sources.tables import read_table
 
 MARK = "▁"
-TABLE_WORDS = 400_000
+TABLE_WORDS = 200_000
+ROWS_AT_ONCE = 256
 MODEL_FILE = "piece_bpe_32k.model"
 
 
@@ -79,20 +82,6 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
-def coded(text: Column, model: bytes) -> Column:
-    """Struct of a text's ``ids``, an end id last, and the ``text`` that they decode to.
-
-    One function gives both, so that no text is encoded twice. A null text counts as empty.
-    """
-    @F.pandas_udf("struct<ids:array<int>,text:string>")
-    def code(texts: pd.Series) -> pd.DataFrame:
-        segmenter = _segmenter(model)
-        ids = segmenter.encode([t or "" for t in texts])
-        return pd.DataFrame({"ids": ids, "text": segmenter.decode(ids)})
-
-    return code(text)
-
-
 def encode_documents(docs: DataFrame, text_col: str = "text", model_path: str | None = None) -> DataFrame:
     """The documents with ``token_ids`` and the ``decoded`` text in place of the text.
 
@@ -101,9 +90,21 @@ def encode_documents(docs: DataFrame, text_col: str = "text", model_path: str |
     the names of the results. An empty table gives an empty result.
     """
     model = read_model(model_path)
-    others = without(docs, text_col, "token_ids", "decoded")
-    done = docs.select(*others, coded(col(text_col), model).alias("_coded"))
-    return done.select(*others, F.col("_coded.ids").alias("token_ids"), F.col("_coded.text").alias("decoded"))
+    others = F.struct(*without(docs, text_col, "token_ids", "decoded"))
+    rows = docs.select(others.alias("_row"), col(text_col).alias("_text"))
+    schema = StructType([*rows.schema.fields[:-1], StructField("token_ids", ArrayType(IntegerType())),
+                         StructField("decoded", StringType())])
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        segmenter = _segmenter(model)
+        for batch in batches:
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                ids = segmenter.encode([t or "" for t in part.columns[-1].to_pylist()])
+                found = [pa.array(ids, pa.list_(pa.int32())), pa.array(segmenter.decode(ids), pa.string())]
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *found], names=schema.names)
+
+    return rows.mapInArrow(code, schema).select("_row.*", "token_ids", "decoded")
 
 
 def run_piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
