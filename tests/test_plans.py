@@ -48,7 +48,7 @@ def test_list_bodies_are_decoded_once(spark):
                crawl.feed_crawl_coverage(pages)):
         plan = executed(df)
         scans = len(re.findall(r"FileScan parquet \[[^\]]*body", plan))
-        parses = len(re.findall(r"from_json\(StructField\((page|results),", plan))
+        parses = len(re.findall(r"from_json\(StructField\((b|page|results),", plan))
         assert scans == 1 and parses == 1, (scans, parses)
 
 
