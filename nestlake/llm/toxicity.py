@@ -3,8 +3,9 @@
 Two words are alike when they share three-letter subsequences. Letters of a subsequence
 may lie apart, up to a span of five, and each further position counts less, so an insult
 with a character put in or left out stays close to the insult. Words are compared with a
-bounded set of landmark words only (the Nyström method): words that toxic training texts
-have much more often than others. The machine judges sentences, and a document is as toxic
+bounded set of landmarks only (the Nyström method): words and beginnings of words that toxic
+training texts have much more often than others. A word counts by whichever of its beginnings
+is closest, so an insult is known by its stem, whatever its ending. The machine judges sentences, and a document is as toxic
 as its worst sentence.
 """
 
@@ -24,11 +25,11 @@ from nestlake.sources.tables import read_table
 
 TRAINING_TEXTS = 6_000
 LANDMARKS = 64
-LANDMARKS_PER_STEM = 4
 LEAST_SHARE = 0.02
 TABLE_WORDS = 400_000
+HEADS = (5, 7)
 DECAY = 0.7
-LEAST_LIKENESS = 0.45
+LEAST_LIKENESS = 0.5
 PLACES = ((1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4))
 _CODES = 1 << 21
 _BLOCK = 1 << 13
@@ -45,6 +46,11 @@ def letters(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return kind[solid], np.cumsum(points == 32)[solid]
 
 
+def heads(word: str) -> list[str]:
+    """The word and its beginnings."""
+    return [word, *(word[:n] for n in HEADS if n < len(word))]
+
+
 def subsequences(kind: np.ndarray, word: np.ndarray):
     """Codes, words and weights of the subsequences of three letters, one span pattern at a time."""
     for middle, last in PLACES:
@@ -110,6 +116,14 @@ class ToxicityMachine:
         alike = values.any(1)
         return words_near[alike], values[alike]
 
+    def closest(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``likeness``, with each word taken by its closest beginning."""
+        parts = [heads(w) for w in words]
+        owner = np.repeat(np.arange(len(words)), [len(p) for p in parts])
+        found, values = self.likeness([h for p in parts for h in p])
+        near, starts = np.unique(owner[found], return_index=True)
+        return near, np.maximum.reduceat(values, starts, axis=0) if len(near) else values
+
     def _learn(self, words: set[str]) -> None:
         """Put new words into the table: whether one ends a sentence, is a single letter, and
         its row of likeness, if any. The table starts afresh when it is full."""
@@ -119,7 +133,7 @@ class ToxicityMachine:
         for at in range(0, len(new), _BLOCK):
             block = new[at:at + _BLOCK]
             row = np.zeros(len(block), np.int64)
-            found, values = self.likeness(block)
+            found, values = self.closest(block)
             row[found] = np.arange(1, len(found) + 1) + len(self.near)
             self.near = np.concatenate([self.near, values.astype(np.float32)])
             for w, r in zip(block, row.tolist()):
@@ -163,8 +177,11 @@ class ToxicityMachine:
         best[texts], top[texts] = features[order[first]], margins[order[first]]
         return best, top
 
-    def fit(self, texts: list[str], toxic: np.ndarray, rounds: int = 4) -> ToxicityMachine:
-        """Alternate between picking each text's worst sentence and fitting the machine to those."""
+    def fit(self, texts: list[str], toxic: np.ndarray, usual: float, rounds: int = 4) -> ToxicityMachine:
+        """Alternate between picking each text's worst sentence and fitting the machine to those.
+
+        ``usual`` is the share of toxic texts outside the sample, which the probabilities respect.
+        """
         owners, features = self.sentences(texts)
         sign = np.where(toxic, 1.0, -1.0)
         share = np.where(toxic, 0.5 / max(toxic.sum(), 1), 0.5 / max((~toxic).sum(), 1))
@@ -178,7 +195,8 @@ class ToxicityMachine:
                 b += active.sum() * 2 / step ** 0.5
             self.weights, self.bias = w, b
         _, margin = self._worst(owners, features, len(texts))
-        for _ in range(2000):
+        share *= np.where(toxic, 2 * usual, 2 - 2 * usual)
+        for _ in range(4000):
             error = (toxic - 1 / (1 + np.exp(-np.clip(self.scale * margin + self.shift, -30, 30)))) * share
             self.scale, self.shift = self.scale + (error * margin).sum(), self.shift + error.sum()
         return self
@@ -192,26 +210,32 @@ class ToxicityMachine:
 
 
 def choose_landmarks(texts: list[str], toxic: np.ndarray, count: int = LANDMARKS) -> list[str]:
-    """Words of at least three letters that many toxic texts have and few others.
+    """Words, or beginnings of words, that many toxic texts have and few others.
 
-    Only a few of them may start with the same four letters.
+    Each step takes the one that best tells apart the toxic texts without a landmark so far.
     """
-    seen = (Counter(), Counter())
+    seen: tuple[Counter, Counter] = (Counter(), Counter())
+    bad_texts = []
     for text, bad in zip(texts, toxic):
         words = ("".join(filter(str.isalnum, w)) for w in set(text.lower().split()))
-        seen[bool(bad)].update({w for w in words if 3 <= len(w) <= 24})
-    n_bad, n_good = max(int(toxic.sum()), 1), max(int((~toxic).sum()), 1)
-    scores = []
-    for word, times in seen[1].items():
-        ratio = (times / n_bad) / ((seen[0][word] + 0.5) / n_good)
+        stems = {h for w in words if len(w) <= 24 for n in range(4, 9) for h in (w[:n], w) if len(h) >= 4}
+        seen[bool(bad)].update(stems)
+        if bad:
+            bad_texts.append(stems)
+    n_bad, n_good = max(len(bad_texts), 1), max(len(texts) - len(bad_texts), 1)
+    worth = {}
+    for stem, times in seen[1].items():
+        ratio = (times / n_bad) / ((seen[0][stem] + 0.5) / n_good)
         if times >= max(2, LEAST_SHARE * n_bad) and ratio > 10:
-            scores.append((-times * np.log(ratio), word))
-    chosen, stems = [], Counter()
-    for _, word in sorted(scores):
-        stems[word[:4]] += 1
-        if stems[word[:4]] <= LANDMARKS_PER_STEM:
-            chosen.append(word)
-    return chosen[:count]
+            worth[stem] = np.log(ratio)
+    chosen: list[str] = []
+    open_texts = [stems & worth.keys() for stems in bad_texts]
+    while len(chosen) < count and any(open_texts):
+        times = Counter(h for stems in open_texts for h in stems)
+        best = max(times, key=lambda h: (times[h] * worth[h], len(h), h))
+        chosen.append(best)
+        open_texts = [stems for stems in open_texts if best not in stems]
+    return chosen
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -221,12 +245,13 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     The texts are picked by a hash of their id, and only those reach the driver.
     """
     known = labels.where(col(label_col).isNotNull()).select(col(id_col).alias("_id"), (col(label_col) == 1).alias("_toxic"))
+    usual = known.agg(F.avg(F.col("_toxic").cast("int"))).first()[0]
     parts = [known.where(F.col("_toxic") == kind).orderBy(F.xxhash64("_id"), "_id").limit(max_texts // 2) for kind in (True, False)]
     picked = F.broadcast(parts[0].union(parts[1]))
     rows = docs.join(picked, col(id_col) == F.col("_id")).select(F.coalesce(col(text_col), F.lit("")), "_toxic").collect()
     texts, toxic = [r[0] for r in rows], np.array([r[1] for r in rows], bool)
     machine = ToxicityMachine(choose_landmarks(texts, toxic) if toxic.any() else [])
-    return machine.fit(texts, toxic) if machine.landmarks else machine
+    return machine.fit(texts, toxic, usual) if machine.landmarks else machine
 
 
 def rate_toxicity(docs: DataFrame, machine: ToxicityMachine, text_col: str = "text") -> DataFrame:

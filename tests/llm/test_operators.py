@@ -223,7 +223,7 @@ def test_toxic_words_are_found_with_gaps_and_extra_letters():
     toxic = [t.replace(" ", f" {rng.choice(['blockhead', 'nitwit'])} ", 1) for t in clean[:150]]
     labels = np.array([True] * 150 + [False] * 150)
     texts = toxic + clean[150:]
-    machine = toxicity.ToxicityMachine(toxicity.choose_landmarks(texts, labels)).fit(texts, labels)
+    machine = toxicity.ToxicityMachine(toxicity.choose_landmarks(texts, labels)).fit(texts, labels, labels.mean())
     scores = machine.score(["you n i t w i t now", "what a blockxhead", "a b.l.o.c.k.head here", words(900, 50), ""])
     assert (scores[:3] >= 0.5).all() and (scores[3:] < 0.5).all()
 
