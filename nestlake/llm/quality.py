@@ -3,7 +3,7 @@
 Each document is measured with SQL expressions alone. Failures are added up per host,
 and each host's failure rate is shrunk towards the corpus rate with a beta prior fitted
 to all hosts, so a host with few documents is not condemned by one bad page. A document
-stays when it passes the base rules and its host passes too.
+stays when it passes all rules and its host passes too.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ SPACES = "[ \\t-\\r]+"
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
+MAX_SYMBOL_PERCENT = 10
+MAX_DUP_LINE_PERCENT = 50
 MAX_HOST_RATE = 0.5
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -62,12 +64,12 @@ def _repeat_words(words: Column) -> Column:
 
 
 def measures(text: Column) -> Column:
-    """Struct of ``MEASURES`` for a text; a null text has no words.
+    """Struct of ``MEASURES`` and ``n_lines`` for a text; a null text has no words.
 
     Words are runs without ASCII white space. ``word_chars`` counts their code points,
     ``n_symbols`` the characters ``#*$%&|<>``, ``n_dup_lines`` the lines with a word that
     equal an earlier line, and ``n_repeat_words`` the words inside 8-word windows found
-    twice or more in the text.
+    twice or more in the text. ``n_lines`` counts the lines with a word.
     """
     text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike("[^ \\t-\\r]"))
@@ -77,7 +79,8 @@ def measures(text: Column) -> Column:
         F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        _repeat_words(w).cast("long").alias("n_repeat_words")))
+        _repeat_words(w).cast("long").alias("n_repeat_words"),
+        F.size(lines).cast("long").alias("n_lines")))
 
 
 def base_failed(m: Column) -> Column:
@@ -85,6 +88,15 @@ def base_failed(m: Column) -> Column:
     return (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"])
 
 
+def rules_failed(m: Column) -> Column:
+    """The base rules, too many symbols for the words, or too large a share of repeated lines.
+
+    The length of words is no rule, as scripts without spaces have very long ones.
+    """
+    return (base_failed(m) | (100 * m["n_symbols"] > MAX_SYMBOL_PERCENT * m["n_words"])
+            | (100 * m["n_dup_lines"] > MAX_DUP_LINE_PERCENT * m["n_lines"]))
+
+
 def host_verdicts(checked: DataFrame, host: str, failed: Column, max_rate: float = MAX_HOST_RATE) -> DataFrame:
     """One row per host: documents, failures, shrunk failure rate and whether it passes.
 
@@ -107,19 +119,20 @@ def judge(docs: DataFrame, text_col: str = "text", host_col: str = "source",
           max_rate: float = MAX_HOST_RATE) -> DataFrame:
     """Add the measures, ``base_failed``, ``failure_rate`` of the host and ``kept``.
 
-    The text is left out and every other column stays; one with the name of a result is
+    ``kept`` and the host's rate count every rule, ``base_failed`` only the base rules. The
+    text is left out and every other column stays; one with the name of a result is
     replaced. A null or empty text fails the base rules. Repeated rows are judged one by
     one. An empty table gives an empty result.
     """
     added = (*MEASURES, "base_failed", "failure_rate", "kept")
     measured = staged(docs.select(*without(docs, text_col, host_col, *added), col(host_col).alias("_host"),
                                   measures(col(text_col)).alias("_m")), "measured")
-    measured = measured.withColumn("base_failed", base_failed(F.col("_m")))
-    verdicts = small_side(host_verdicts(measured, "_host", F.col("base_failed"), max_rate), "host-verdicts")
+    failed = rules_failed(F.col("_m"))
+    verdicts = small_side(host_verdicts(measured, "_host", failed, max_rate), "host-verdicts")
     joined = measured.join(verdicts, F.col("_host").eqNullSafe(F.col("host")))
-    return joined.select(*without(docs, text_col, host_col, *added), F.col("_host").alias(host_col), "_m.*",
-                         "base_failed", "failure_rate",
-                         (~F.col("base_failed") & F.col("host_passes")).alias("kept"))
+    return joined.select(*without(docs, text_col, host_col, *added), F.col("_host").alias(host_col),
+                         *[F.col("_m")[m].alias(m) for m in MEASURES], base_failed(F.col("_m")).alias("base_failed"),
+                         "failure_rate", (~failed & F.col("host_passes")).alias("kept"))
 
 
 def keep_good(docs: DataFrame, text_col: str = "text", host_col: str = "source",
@@ -129,7 +142,7 @@ def keep_good(docs: DataFrame, text_col: str = "text", host_col: str = "source",
     Texts never pass a shuffle: the host verdicts come from a first pass, and a second one
     filters the documents where they are read.
     """
-    failed = base_failed(measures(col(text_col)))
+    failed = let(measures(col(text_col)), rules_failed)
     verdicts = small_side(host_verdicts(docs.select(col(host_col), failed.alias("_failed")), host_col,
                                         F.col("_failed"), max_rate)
                           .where("host_passes").select(F.col("host").alias("_host")), "good-hosts")

@@ -90,6 +90,19 @@ def test_a_failing_host_is_rejected_whole(spark):  # noqa: F811
     assert {r["doc_id"] for r in quality.judge(table).where("kept").collect()} == set(range(50, 100))
 
 
+def test_symbols_and_repeated_lines_reject_a_document(spark):
+    # The symbol-ridden and repetitive texts are made up for this test.
+    different = [words(i, 5) for i in range(12)]
+    made = {1: words(1, 60), 2: words(2, 60).replace(" ", " | "), 3: words(3, 60) + " $5 & more",
+            4: "\n".join([*different, different[0]]), 5: "\n".join([words(6, 90), *["read more"] * 4])}
+    table = spark.createDataFrame([(i, t, "s") for i, t in made.items()], "doc_id long, text string, source string")
+    judged = quality.judge(table, max_rate=1.0).collect()
+    assert not any(r["base_failed"] for r in judged)
+    assert {r["doc_id"] for r in judged if r["kept"]} == {1, 3, 4}
+    assert {r["doc_id"] for r in quality.keep_good(table, max_rate=1.0).collect()} == {1, 3, 4}
+    assert all(abs(r["failure_rate"] - 0.4) < 0.01 for r in judged)
+
+
 def plain_fingerprint(text):
     found = (text or "").encode().lower().split()
     n = min(3, len(found))
