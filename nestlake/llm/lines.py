@@ -1,6 +1,7 @@
-"""Removal of lines or paragraphs that repeat across a corpus.
+"""Removal of lines or paragraphs, and of sentences in them, that repeat across a corpus.
 
-A text is cut into units, each unit is normalised and hashed to 128 bits, and the digests
+A text is cut into units, which end at sentence ends too, so that a passage is found inside
+lines that differ otherwise. Each unit is normalised and hashed to 128 bits, and the digests
 are grouped over the whole corpus. The first occurrence of a unit stays and every later
 one is cut out. Offsets of what was cut refer to the original text.
 """
@@ -18,23 +19,50 @@ from nestlake.llm.common import col, row_key, staged, without
 from nestlake.sources.tables import read_table
 
 SEPARATORS = {"line": r"\n", "paragraph": r"\n\s*\n"}
+SENTENCE_END = re.compile(r"""[.!?…]+["'”’»)\]]*\s+""")
 MIN_WORDS = 4
 
 
+def sentences(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """Spans of the sentences between two offsets, each with the white space behind it."""
+    ends = [m.end() for m in SENTENCE_END.finditer(text, start, end) if m.end() < end]
+    return list(zip([start, *ends], [*ends, end]))
+
+
+def comparable(words: list[str], min_words: int) -> bool:
+    return len(words) >= min_words
+
+
 def unit_spans(text: str | None, unit: str, min_words: int) -> list[tuple[int, int, int, int]]:
-    """(start, end, digest half, digest half) of each unit with at least ``min_words`` words.
+    """(start, end, digest half, digest half) of each sentence of each line or paragraph.
 
-    A unit ends behind its separator, so the units cover the whole text. White space and
-    letter case do not count in the digest.
+    White space and letter case do not count in the digest. A sentence too short to compare
+    is digested with its neighbours in the line or paragraph: it goes when they repeat with
+    it. If all of them are too short together, they are left out. A line or paragraph of one
+    sentence ends behind its separator.
     """
     text = text or ""
-    ends = [m.end() for m in re.finditer(SEPARATORS[unit], text)]
-    found = []
-    for start, end in zip([0, *ends], [*ends, len(text)]):
-        words = text[start:end].lower().split()
-        if len(words) >= min_words:
-            digest = xxhash.xxh3_128_digest(" ".join(words).encode())
-            found.append((start, end, *(int.from_bytes(digest[i:i + 8], signed=True) for i in (0, 8))))
+    found, start = [], 0
+    for end, behind in [*(m.span() for m in re.finditer(SEPARATORS[unit], text)), (len(text), len(text))]:
+        spans = sentences(text, start, end)
+        words = [text[a:b].lower().split() for a, b in spans]
+        if len(spans) == 1:
+            spans = [(start, behind)]
+        for i, span in enumerate(spans):
+            first, last, seen = i, i + 1, words[i]
+            while not comparable(seen, min_words) and last - first < len(spans):
+                if first:
+                    first -= 1
+                    seen = words[first] + seen
+                else:
+                    seen = seen + words[last]
+                    last += 1
+            if comparable(seen, min_words):
+                # The place among the neighbours tells short sentences with the same ones apart.
+                key = " ".join(seen) + (f"\n{i - first}" if last - first > 1 else "")
+                digest = xxhash.xxh3_128_digest(key.encode())
+                found.append((*span, *(int.from_bytes(digest[at:at + 8], signed=True) for at in (0, 8))))
+        start = behind
     return found
 
 
@@ -47,22 +75,31 @@ def units(text: Column, unit: str, min_words: int) -> Column:
     return cut(text)
 
 
-def shortened(text: str | None, cuts) -> str | None:
-    """The text less its spans. A separator left at the end of a shortened text goes too."""
+def shortened(text: str | None, cuts, unit: str = "line") -> str | None:
+    """The text less its spans.
+
+    The separator of a line or paragraph that loses all its sentences goes too, and so does
+    white space left at the end of a shortened text.
+    """
     if text is None or cuts is None or not len(cuts):
         return text
     parts, at = [], 0
-    for span in cuts:
-        parts.append(text[at:span["start"]])
+    for span, following in zip(cuts, [*(c["start"] for c in cuts[1:]), None]):
+        if span["start"] > at:
+            parts.append(text[at:span["start"]])
         at = span["end"]
+        separator = re.compile(SEPARATORS[unit]).match(text, at)
+        if separator and following != at and text[at - 1] != "\n" and (
+                not parts or re.search(SEPARATORS[unit] + r"\Z", parts[-1])):
+            at = separator.end()
     rest = "".join([*parts, text[at:]])
-    return rest.rstrip("\n") if at == len(text) else rest
+    return rest.rstrip() if at == len(text) else rest
 
 
-def without_spans(text: Column, spans: Column) -> Column:
+def without_spans(text: Column, spans: Column, unit: str) -> Column:
     @F.pandas_udf("string")
     def shorten(texts: pd.Series, cuts: pd.Series) -> pd.Series:
-        return pd.Series([shortened(t, c) for t, c in zip(texts, cuts)], dtype=object)
+        return pd.Series([shortened(t, c, unit) for t, c in zip(texts, cuts)], dtype=object)
 
     return shorten(text, spans)
 
@@ -73,8 +110,8 @@ def drop_repeated_units(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     ``removed`` lists the cut spans as code-point offsets into the original text, with the
     document that keeps the unit. The earliest occurrence by ``rank`` (the id when not
-    given), then id and position, is kept. Units shorter than ``min_words`` words stay, as
-    they repeat by chance. A null text stays null, an empty one empty, and a document whose
+    given), then id and position, is kept. Lines or paragraphs shorter than ``min_words``
+    words stay, as they repeat by chance. A null text stays null, an empty one empty, and a document whose
     units all repeat keeps an empty text. Rows that repeat id and text are one document and
     come out alike. An empty table gives an empty result.
     """
@@ -88,12 +125,12 @@ def drop_repeated_units(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     cuts = later.groupBy(F.col("place._key").alias("_key")).agg(F.sort_array(F.collect_set(
         F.struct("start", "end", F.col("first._key.id").alias("kept_in")))).alias("removed"))
     joined = keyed.join(cuts, "_key", "left")
-    return joined.select(*[(without_spans(col(text_col), F.col("removed")).alias(c) if c == text_col else col(c))
+    return joined.select(*[(without_spans(col(text_col), F.col("removed"), unit).alias(c) if c == text_col else col(c))
                            for c in docs.columns if c.lower() != "removed"],
                          F.coalesce("removed", F.array()).alias("removed"))
 
 
 def run_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that an earlier document has, and what was cut."""
+    """Every document without the lines and sentences that an earlier one has, and what was cut."""
     docs = drop_repeated_units(read_table(spark, folder, "documents").select("doc_id", "text"))
     return docs.select("doc_id", F.size("removed").cast("long").alias("n_removed"), "removed", "text")

@@ -149,6 +149,19 @@ def test_repeated_lines_leave_only_the_first(docs, texts):
     assert got[0]["text"] == texts[0]
 
 
+def test_a_passage_inside_different_lines_leaves_only_the_first(spark):
+    passage = f"{words(1, 12)}. Yes. {words(2, 9)}! {words(3, 15)}."
+    line = f"No. {words(4, 8)}. Oh."
+    made = {1: f"{words(5, 9)}. {passage} {words(6, 7)}.", 2: f"{words(7, 6)}. {passage} {words(8, 9)}.\nown last line here",
+            3: f"{line}\n\nnext", 4: f"own first line here\n{line}\n\nnext one", 5: "Oh. No. Oh. No."}
+    table = spark.createDataFrame(list(made.items()), "doc_id long, text string")
+    got = {r["doc_id"]: r for r in lines.drop_repeated_units(table).collect()}
+    assert all(got[i]["text"] == made[i] for i in (1, 3, 5))
+    assert got[2]["text"] == made[2].replace(passage + " ", "")
+    assert "".join(made[2][r["start"]:r["end"]] for r in got[2]["removed"]) == passage + " "
+    assert got[4]["text"] == "own first line here\n\nnext one"
+
+
 @pytest.mark.parametrize("part_runs", [4096, 3])
 def test_repeated_strings_match_brute_force(docs, monkeypatch, part_runs):
     monkeypatch.setattr(suffixes, "PART_RUNS", part_runs)
