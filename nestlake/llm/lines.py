@@ -19,8 +19,9 @@ from nestlake.llm.common import col, row_key, staged, without
 from nestlake.sources.tables import read_table
 
 SEPARATORS = {"line": r"\n", "paragraph": r"\n\s*\n"}
-SENTENCE_END = re.compile(r"""[.!?…]+["'”’»)\]]*\s+""")
+SENTENCE_END = re.compile(r"""[.!?…]+["'”’»)\]]*\s+|[。！？]+[”’」』）]*\s*""")
 MIN_WORDS = 4
+LETTERS_PER_WORD = 5
 
 
 def sentences(text: str, start: int, end: int) -> list[tuple[int, int]]:
@@ -30,7 +31,11 @@ def sentences(text: str, start: int, end: int) -> list[tuple[int, int]]:
 
 
 def comparable(words: list[str], min_words: int) -> bool:
-    return len(words) >= min_words
+    """Whether there are enough words, or as many letters as those usually have.
+
+    The letters count for scripts that put no spaces between words.
+    """
+    return len(words) >= min_words or sum(c.isalpha() for w in words for c in w) >= LETTERS_PER_WORD * min_words
 
 
 def unit_spans(text: str | None, unit: str, min_words: int) -> list[tuple[int, int, int, int]]:
@@ -111,7 +116,7 @@ def drop_repeated_units(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ``removed`` lists the cut spans as code-point offsets into the original text, with the
     document that keeps the unit. The earliest occurrence by ``rank`` (the id when not
     given), then id and position, is kept. Lines or paragraphs shorter than ``min_words``
-    words stay, as they repeat by chance. A null text stays null, an empty one empty, and a document whose
+    words, in letters too, stay, as they repeat by chance. A null text stays null, an empty one empty, and a document whose
     units all repeat keeps an empty text. Rows that repeat id and text are one document and
     come out alike. An empty table gives an empty result.
     """

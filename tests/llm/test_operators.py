@@ -162,6 +162,16 @@ def test_a_passage_inside_different_lines_leaves_only_the_first(spark):
     assert got[4]["text"] == "own first line here\n\nnext one"
 
 
+def test_repeated_lines_without_spaces_are_cut(spark):
+    chinese = "河边的石头在安静的早晨慢慢地变得明亮起来，孩子们带着七封信走过绿色的房子。"
+    thai = "ก้อนหินริมแม่น้ำค่อยๆสว่างขึ้นในเช้าที่เงียบสงบ"
+    made = {1: f"{chinese}\n{thai}\n早上好", 2: f"first\n{chinese}\n早上好", 3: f"second\n{thai}\nthird",
+            4: f"昨天晚上我们在山上的小木屋里一起听了很久很久的雨声。{chinese}"}
+    table = spark.createDataFrame(list(made.items()), "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in lines.drop_repeated_units(table).collect()}
+    assert got == {1: made[1], 2: "first\n早上好", 3: "second\nthird", 4: made[4].replace(chinese, "")}
+
+
 @pytest.mark.parametrize("part_runs", [4096, 3])
 def test_repeated_strings_match_brute_force(docs, monkeypatch, part_runs):
     monkeypatch.setattr(suffixes, "PART_RUNS", part_runs)
