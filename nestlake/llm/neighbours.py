@@ -22,9 +22,8 @@ from nestlake.sources.tables import read_table
 
 NEIGHBOURS = 10
 TABLES = 10
-PROBES = 6
+PROBES = 12
 CELL_ROWS = 1 << 14
-ONE_ROTATION_ROWS = 1 << 20
 SEED = 5
 _FOUND = "query_id long, vec_id long, score double"
 
@@ -40,34 +39,27 @@ def hadamard(x: np.ndarray) -> np.ndarray:
     return x / math.sqrt(width)
 
 
-def nearest_axes(vectors: np.ndarray, table: int, rotation: int, probes: int) -> np.ndarray:
+def nearest_axes(vectors: np.ndarray, table: int, probes: int) -> np.ndarray:
     """Codes of the ``probes`` signed axes nearest to each rotated vector, nearest first."""
     width = max(2, 1 << (vectors.shape[1] - 1).bit_length())
     x = np.zeros((len(vectors), width))
     x[:, :vectors.shape[1]] = vectors
-    signs = np.random.default_rng([SEED, table, rotation]).choice([-1.0, 1.0], (3, width))
+    signs = np.random.default_rng([SEED, table, 0]).choice([-1.0, 1.0], (3, width))
     x = reduce(lambda y, s: hadamard(y * s), signs, x)
     return np.argsort(-np.concatenate([x, -x], 1), axis=1, kind="stable")[:, :probes]
 
 
-def cells(vectors: np.ndarray, tables: int, rotations: int, probes: int) -> np.ndarray:
+def cells(vectors: np.ndarray, tables: int, probes: int) -> np.ndarray:
     """One row per vector: the cells to look into, over all tables. One probe gives its own cells."""
-    found = []
-    for table in range(tables):
-        code = np.full((len(vectors), 1), table, np.int64)
-        for rotation in range(rotations):
-            axes = nearest_axes(vectors, table, rotation, probes)
-            code = (code[:, :, None] * (1 << 14) + axes[:, None, :]).reshape(len(vectors), -1)
-        found.append(code)
-    return np.concatenate(found, 1)
+    return np.concatenate([(table << 32) + nearest_axes(vectors, table, probes) for table in range(tables)], 1)
 
 
-def cells_of(vector: Column, tables: int, rotations: int, probes: int) -> Column:
+def cells_of(vector: Column, tables: int, probes: int) -> Column:
     @F.pandas_udf("array<long>")
     def locate(batch: pd.Series) -> pd.Series:
         out = pd.Series([None] * len(batch), dtype=object)
         for _, same_length in batch.groupby(batch.map(len)):
-            found = cells(np.stack(same_length.to_list()), tables, rotations, probes)
+            found = cells(np.stack(same_length.to_list()), tables, probes)
             for at, row in zip(same_length.index, found):
                 out[at] = row
         return out
@@ -120,8 +112,8 @@ def nearest(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS, id_col: st
     components take no part, nor do rows without an id; vectors of different length never
     meet. Of equal vectors only the ``k`` + 1 with the smallest ids can be in a result, so
     only those are filed. A query that finds fewer than ``k`` is compared with all rows, in
-    blocks. Beyond a million rows a cell is made of several rotations and there are more
-    tables, so that cells stay small.
+    blocks. The search is the same at every size, so that large tables lose no neighbours
+    that small ones find.
     """
     vector = col(vector_col).cast("array<double>")
     rows = vectors.select(col(id_col).cast("long").alias("vec_id"), vector.alias("vector"), queries.alias("is_query"))
@@ -129,9 +121,6 @@ def nearest(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS, id_col: st
         F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
         & F.exists("vector", lambda x: x != 0)).distinct()
     rows = staged(rows, "vectors")
-    n = rows.count()
-    rotations = 1 + max(0, math.ceil(math.log(max(n, 1) / ONE_ROTATION_ROWS, 128)))
-    tables *= 4 ** (rotations - 1)
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     unit = F.transform("vector", lambda x: x / norm)
     by_vector = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
@@ -139,7 +128,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS, id_col: st
     wanted = rows.where("is_query")
 
     def cell(probes: int) -> Column:
-        found = cells_of(unit, tables, rotations, probes)
+        found = cells_of(unit, tables, probes)
         return F.explode(F.transform(found, lambda c: F.struct(F.size("vector").alias("length"), c.alias("code"))))
 
     def asked(df: DataFrame, cell: Column) -> DataFrame:

@@ -243,6 +243,21 @@ def test_neighbours_match_brute_force(spark):  # noqa: F811
     assert len(few) == 3
 
 
+def test_neighbours_of_real_width_are_found(spark):
+    table = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "embeddings.parquet"))
+    rows = table.select("vec_id", "embedding").collect()
+    ids, data = np.array([r["vec_id"] for r in rows]), np.array([r["embedding"] for r in rows], float)
+    got = {}
+    for r in neighbours.nearest(table, F.col("vec_id") % 10 == 0).collect():
+        got.setdefault(r["query_id"], set()).add(r["vec_id"])
+    hits = 0
+    for at in np.flatnonzero(ids % 10 == 0):
+        far = np.sqrt(((data - data[at]) ** 2).sum(1))
+        far[at] = np.inf
+        hits += len(got[ids[at]] & set(ids[np.lexsort((ids, far))[:10]].tolist()))
+    assert hits >= 0.95 * 10 * len(got)
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark, ):  # noqa: F811
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     truth = {r["doc_id"]: r["lang"] for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang").collect()}
