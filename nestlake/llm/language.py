@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nestlake.llm.common import col, without
@@ -21,6 +21,7 @@ WIDTHS = (2, 3, 4)
 FILTERS = 16
 DIMENSIONS = 8
 TRAINING_TEXTS = 6_000
+DRAW_BUCKETS = 64
 EPOCHS = 6
 UNKNOWN = "und"
 _BATCH = 256
@@ -115,18 +116,32 @@ def identify(texts: list[str | None], network: ByteNetwork) -> list[tuple[str, f
     return found
 
 
+def training_sample(docs: DataFrame, text_col: str, label_col: str, max_texts: int) -> DataFrame:
+    """At most ``max_texts`` different texts, as many of each label as it has or as fit.
+
+    Each row holds the ``label`` and the ``part`` in the middle of a text. The texts of a
+    label are dealt into buckets by hash, and the buckets of all labels take turns. Only the
+    first few of a bucket can get a turn, so each task drops the others before the exchange.
+    """
+    text = col(text_col)
+    middle = F.substring(text, F.greatest(F.floor(F.length(text) / 2 - WINDOW / 2), F.lit(1)).cast("int"), F.lit(WINDOW))
+    texts = docs.where(col(label_col).isNotNull() & (F.length(text) > 0)).select(
+        middle.alias("part"), col(label_col).alias("label"), F.xxhash64(text).alias("draw")).distinct()
+    texts = texts.withColumn("bucket", F.pmod("draw", F.lit(DRAW_BUCKETS)))
+    turn = F.row_number().over(Window.partitionBy("label", "bucket").orderBy("draw"))
+    turns = 2 * -(-max_texts // DRAW_BUCKETS) + DRAW_BUCKETS
+    return texts.withColumn("turn", turn).where(F.col("turn") <= turns).orderBy(
+        "turn", "bucket", "label", "draw").limit(max_texts).select("part", "label")
+
+
 def train(docs: DataFrame, text_col: str = "text", label_col: str = "lang",
           max_texts: int = TRAINING_TEXTS) -> ByteNetwork:
-    """Fit a network on at most ``max_texts`` labelled texts, picked by hash.
+    """Fit a network on at most ``max_texts`` different labelled texts, balanced by label.
 
     One window from the middle of each text goes to the driver. Rows without a label or
     text are left out. Without any, the network knows no language and every text is ``und``.
     """
-    text = col(text_col)
-    middle = F.substring(text, F.greatest(F.floor(F.length(text) / 2 - WINDOW / 2), F.lit(1)).cast("int"), F.lit(WINDOW))
-    sample = docs.where(col(label_col).isNotNull() & (F.length(text) > 0)).select(
-        middle.alias("part"), col(label_col).alias("label"), F.xxhash64(text).alias("draw"))
-    rows = sample.orderBy("draw", "label").limit(max_texts).collect()
+    rows = training_sample(docs, text_col, label_col, max_texts).collect()
     languages = sorted({r["label"] for r in rows})
     network = ByteNetwork(languages)
     if rows:

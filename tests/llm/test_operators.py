@@ -267,6 +267,16 @@ def test_languages_are_told_apart_on_held_out_texts(spark, ):  # noqa: F811
     assert np.mean([r["lang_pred"] == truth[r["doc_id"]] for r in held]) > 0.93
 
 
+def test_copies_and_common_languages_do_not_fill_the_sample(spark):
+    rows = [("the same text", "en")] * 3000 + [(words(i, 12), "en") for i in range(3000)]
+    rows += [(words(i, 12), "fr") for i in range(5000, 6000)] + [(words(i, 12), "de") for i in range(9000, 9020)]
+    table = spark.createDataFrame(rows, "text string, lang string")
+    sample = language.training_sample(table, "text", "lang", 600).collect()
+    found = Counter(r["label"] for r in sample)
+    assert len(sample) == len(set(sample)) == 600
+    assert found["de"] == 20 and abs(found["en"] - found["fr"]) <= 2
+
+
 def test_toxic_words_are_found_with_gaps_and_extra_letters():
     rng = random.Random(4)
     # The insults and sentences are made up for this test.
