@@ -9,8 +9,8 @@ neighbouring suffixes under one token is sent as one piece of text.
 - A token that occurs once settles its suffixes, and so does a run that equals another one.
 - The other runs, with one of each set of equal ones, are range-partitioned by token, at
   splitters that Spark samples.
-- Each partition sorts its suffixes by their first bytes and a digest of the rest, and
-  compares neighbours.
+- Each partition sorts its suffixes by two 64-bit hashes, of all compared bytes and of the
+  first 8, and compares neighbours. Only equal strings need to meet, in whatever order.
 - A token with very many runs is dealt into several parts, and what is left in each part is
   compared across their boundaries.
 """
