@@ -8,14 +8,17 @@ token of one vocabulary stands for which of the other.
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +29,10 @@ from nestlake.llm.pieces import MARK, MODEL_FILE, read_model
 from nestlake.sources.tables import read_table
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
+# How byte-level vocabularies cut a text before they merge bytes.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 TABLE_LETTERS = 2_000_000
+WORDS_AT_ONCE = 4096
 LETTERS_AT_ONCE = 1_000_000
 # Pairs with at least this share of all links are looked up by broadcast. There can be no
 # more than this many of them in any corpus.
@@ -43,6 +49,31 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def spelling(vocabulary: dict[str, int]) -> list[bytes]:
+    """The bytes of each id of a byte-level vocabulary."""
+    letters, out = byte_letters(), [b""] * (max(vocabulary.values()) + 1)
+    for token, i in vocabulary.items():
+        out[i] = bytes(letters[x] for x in token)
+    return out
+
+
+def byte_level_encoder(byte_level: str) -> Callable[[str], list[int]]:
+    """From a text to its ids, special tokens' strings being plain text.
+
+    Where the merges stand in the order of their ids, ranks say all there is to know, and a
+    faster library gives the same ids.
+    """
+    model = json.loads(byte_level)["model"]
+    merged = ("".join(m if isinstance(m, list) else m.split(" ")) for m in model["merges"])
+    if all(model["vocab"][token] == 256 + i for i, token in enumerate(merged)):
+        known = spelling(model["vocab"])
+        ranks = {known[i]: i for i in range(256 + len(model["merges"]))}
+        return tiktoken.Encoding("ranks", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    whole = tokenizers.Tokenizer.from_str(byte_level)
+    whole.encode_special_tokens = True
+    return lambda text: whole.encode(text, add_special_tokens=False).ids
+
+
 class TokenizerPair:
     """Token ids of both tokenizers for texts, from a table of the words met so far.
 
@@ -51,46 +82,54 @@ class TokenizerPair:
     """
 
     def __init__(self, byte_level: str, pieces: bytes):
-        self.a = tokenizers.Tokenizer.from_str(byte_level)
-        self.a.encode_special_tokens = True
+        self.encode_a = byte_level_encoder(byte_level)
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        letters = byte_letters()
-        vocabulary = self.a.get_vocab()
-        self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
-        for token, i in vocabulary.items():
-            self.a_bytes[i] = bytes(letters[x] for x in token)
+        self.a_bytes = spelling(tokenizers.Tokenizer.from_str(byte_level).get_vocab())
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace(MARK, " ").encode()
                         for i, p in enumerate(names)]
         self.lengths = [np.array([len(x) for x in side]) for side in (self.a_bytes, self.b_bytes)]
-        by_word = '"ByteLevel"' in byte_level and not any(re.search(f"[^{MARK}]{MARK}", p) for p in names)
-        self.border = re.compile(r"(?<=\S) (?=\S)" if by_word else r"(?!)")
-        self.table: dict[str, tuple[bytes, bytes] | None] = {}
+        self.by_word = '"ByteLevel"' in byte_level and not any(re.search(f"[^{MARK}]{MARK}", p) for p in names)
+        self.border = re.compile(r"(?<=\S) (?=\S)" if self.by_word else r"(?!)")
+        self.tables: tuple[dict[str, bytes], dict[str, bytes]] = ({}, {})
+        self.unspelt: set[str] = set()
         self.letters = 0
 
-    def encode(self, text: str) -> tuple[bytes, bytes]:
-        """Both id lists as 32-bit numbers. They are empty when either does not spell the text."""
-        words = self.border.split(text) if text else []
-        try:
-            found = [self.table[w] for w in words]
-        except KeyError:
-            self._learn(set(words))
-            found = [self.table[w] for w in words]
-        if None in found:
-            return b"", b""
-        return b"".join([x[0] for x in found]), b"".join([x[1] for x in found])
+    def encode(self, texts: list[str]) -> list[list[np.ndarray]]:
+        """For each tokenizer, every text's ids. A text has none when either does not spell it out."""
+        words = [self.border.split(t) if t else [] for t in texts]
+        self._learn(set(chain.from_iterable(words)))
+        if self.unspelt:
+            words = [w if self.unspelt.isdisjoint(w) else [] for w in words]
+        return [[np.frombuffer(b"".join(map(table.__getitem__, w)), np.int32) for w in words] for table in self.tables]
 
     def _learn(self, words: set[str]) -> None:
+        new = words - self.tables[0].keys()
         if self.letters > TABLE_LETTERS:
-            self.table, self.letters = {}, 0
-        new = [w for w in words if w not in self.table]
+            self.tables, self.unspelt, self.letters = ({}, {}), set(), 0
+            new = words
         self.letters += sum(map(len, new))
-        in_a = self.a.encode_batch([" " + w for w in new], add_special_tokens=False)
-        for word, a, b in zip(new, in_a, self.b.encode(new, num_threads=1)):
-            # No token spells more than its part of the text, so a text is spelt if its words are.
-            spelt = (" " + word).encode()
-            same = b"".join([self.a_bytes[i] for i in a.ids]) == spelt == b"".join([self.b_bytes[i] for i in b])
-            self.table[word] = (np.array(a.ids, np.int32).tobytes(), np.array(b, np.int32).tobytes()) if same else None
+        # Words with a space or a mark at hand are not sure to stay apart when joined.
+        odd = {w for w in new if w[0].isspace() or w[-1].isspace() or MARK in w}
+        plain = list(new - odd) if self.by_word else []
+        for at in range(0, len(plain), WORDS_AT_ONCE):
+            self._add(plain[at:at + WORDS_AT_ONCE])
+        for word in odd if self.by_word else new:
+            self._add([word])
+
+    def _add(self, words: list[str]) -> None:
+        """Encode words as one text and cut the ids where each word ends."""
+        text = " ".join(words)
+        ids = self.encode_a(" " + text), self.b.encode(text)
+        spelt = (" " + text).encode()
+        if not all(b"".join(map(known.__getitem__, i)) == spelt for known, i in zip((self.a_bytes, self.b_bytes), ids)):
+            self.unspelt.update(words)
+        ends = np.cumsum([len(w.encode()) + 1 for w in words])
+        for table, lengths, found in zip(self.tables, self.lengths, ids):
+            found = np.array(found, np.int32)
+            cuts = 4 * np.searchsorted(np.cumsum(lengths[found]), ends, "right")
+            packed = found.tobytes()
+            table.update((w, packed[i:j]) for w, i, j in zip(words, [0, *cuts.tolist()], cuts.tolist()))
 
 
 @lru_cache(maxsize=1)
@@ -186,7 +225,7 @@ def align(docs: DataFrame, text_col: str = "text", byte_level_path: str | None =
         for batch in batches:
             texts = batch.columns[1].to_pylist()
             for i, j in _slices([len(t) for t in texts], LETTERS_AT_ONCE):
-                coded = [[np.frombuffer(x, np.int32) for x in side] for side in zip(*map(pair.encode, texts[i:j]))]
+                coded = pair.encode(texts[i:j])
                 ids = [np.concatenate(side) for side in coded]
                 numbers = [np.repeat(np.arange(j - i), [len(x) for x in side]) for side in coded]
                 lengths = [known[x] for known, x in zip(pair.lengths, ids)]

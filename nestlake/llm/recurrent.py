@@ -15,9 +15,10 @@ from dataclasses import dataclass
 import numpy as np
 
 END = 0
-RATE = 0.01
+RATE = 0.02
 STEEPEST = 0.05
-LEAST_UPDATES = 200
+LEAST_SLOPE = 1e-5
+LEAST_UPDATES = 100
 STREAMS = 512
 HIGHEST = 80.0  # the exponential of more would leave single precision
 
@@ -196,7 +197,8 @@ class Network:
             states, kept = self.run(window, state[:window.codes.shape[1]])
             _, back, slopes = self.predict(window, states, learn=True)
             slopes |= self._back_through_time(window, kept, back.reshape(states.shape))
-            self._update(np.concatenate([slopes[n].ravel() for n in self.w]), window.real.sum())
+            self._update(np.concatenate([slopes[n].ravel() for n in self.w]),
+                         int(window.real.sum()), steps * len(laid.lengths))
             state = states[-1].copy()
         return total
 
@@ -232,15 +234,16 @@ class Network:
         inputs[numbers] = np.add.reduceat(slope.reshape(-1, 3 * h)[order], starts)
         return {"gates": gates, "inputs": inputs}
 
-    def _update(self, slope: np.ndarray, codes: int) -> None:
-        """One step of Adam up the slope of the mean log-probability."""
+    def _update(self, slope: np.ndarray, codes: int, most: int) -> None:
+        """One step of Adam up the slope of the mean log-probability. Windows where only a few
+        long texts go on move the weights by their share of codes."""
         slope /= max(codes, 1)
         slope *= min(1.0, STEEPEST / (float(np.sqrt(slope @ slope)) + 1e-9))
         self.updates += 1
         self.mean += 0.1 * (slope - self.mean)
         self.square += 0.01 * (slope * slope - self.square)
-        rate = RATE * np.sqrt(1 - 0.99 ** self.updates) / (1 - 0.9 ** self.updates)
-        self.flat += rate * self.mean / (np.sqrt(self.square) + 1e-7)
+        rate = RATE * np.sqrt(1 - 0.99 ** self.updates) / (1 - 0.9 ** self.updates) * codes / most
+        self.flat += rate * self.mean / (np.sqrt(self.square) + LEAST_SLOPE)
 
 
 def _log_softmax(logits: np.ndarray, chosen: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray]:

@@ -32,9 +32,9 @@ SMOOTHING = 0.1
 # corpus has more of them than this number, and longer words than LONGEST never are.
 COMMON_WORDS = 1 << 17
 LONGEST = 64
-LETTERS_AT_ONCE = 16_000_000
+LETTERS_AT_ONCE = 32_000_000
 # The share of documents that the first round of training takes; the second takes the rest.
-FIRST_ROUND = 8
+FIRST_ROUND = 32
 FEW_NETWORKS = 64
 RESULTS = ("held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 _SCORED = "n_tokens long, n_known long, base double, model double, rare array<string>"
