@@ -38,21 +38,32 @@ def publish(tables: dict[str, DataFrame], root: str, partitioned: dict[str, list
     return paths
 
 
-def write_json_batches(records: DataFrame, path: str, partition_cols: list[str], batch_col: str,
+def write_json_batches(records: DataFrame, path: str, crawl_cols: list[str], batch_col: str,
                        order_col: str, record_json: Column) -> None:
     """Write one JSON array file per batch, records in ``order_col`` order.
 
-    A batch holds at most a fixed number of records, so each collected group is
-    bounded. Files sit under ``partition_cols`` folders. Dynamic overwrite replaces
-    exactly the partitions this run writes, so a rerun of a crawl replaces its files
-    and leaves other crawls alone.
+    A batch holds at most a fixed number of records, so each collected group is bounded. With
+    ``crawl_cols``, every crawl has a folder of its own, which a rerun replaces as a whole while
+    other crawls stay. One task writes a crawl's batches in order, so Spark numbers the files.
+    Without them, ``path`` belongs to one run: it is replaced, and each batch gets a folder.
+    ``batch_number`` tells the batch from a file's path either way.
     """
     items = F.array_sort(F.collect_list(F.struct(F.col(order_col).alias("k"), record_json.alias("j"))))
-    batches = records.groupBy(*partition_cols, batch_col).agg(items.alias("items"))
-    text = batches.select(*partition_cols, F.concat(F.lit("["), F.array_join(F.transform("items", lambda x: x["j"]), ","),
-                                                    F.lit("]")).alias("value"))
-    (text.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("maxRecordsPerFile", 1).partitionBy(*partition_cols).text(path))
+    batches = records.groupBy(*crawl_cols, batch_col).agg(items.alias("items"))
+    text = F.concat(F.lit("["), F.array_join(F.col("items.j"), ","), F.lit("]")).alias("value")
+    if not crawl_cols:
+        (batches.select(F.col(batch_col).alias("batch_no"), text).write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy("batch_no").text(path))
+        return
+    in_order = batches.repartition(*crawl_cols).sortWithinPartitions(*crawl_cols, batch_col)
+    (in_order.select(*crawl_cols, text).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("maxRecordsPerFile", 1).partitionBy(*crawl_cols).text(path))
+
+
+def batch_number(path: Column) -> Column:
+    """The number, from 1, of the batch that lies at a path written by ``write_json_batches``."""
+    folder = F.regexp_extract(path, r"/batch_no=([0-9]+)/", 1).try_cast("int")
+    return F.coalesce(folder, F.regexp_extract(path, r"\.c([0-9]+)\.[a-z]+$", 1).try_cast("int") + 1)
 
 
 def path_label(col: Column) -> Column:

@@ -16,9 +16,10 @@ import urllib.error
 import urllib.request
 import uuid
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -101,22 +102,66 @@ def page_request(feed: F.Column, page: F.Column) -> F.Column:
     return F.concat(feed, sep, F.lit("page="), page.cast("string"))
 
 
-def crawl_feeds(spark: SparkSession, feeds: DataFrame, fetcher: Fetcher, archive_path: str,
-                concurrency: int = 8) -> DataFrame:
-    """Crawl every feed in ``feeds`` (column ``feed``): fetch page 1, read its
-    ``total_pages``, then fetch pages 2..N. Both passes are archived. Returns this
-    run's responses in the ``list_pages`` shape, which the crawl and ingest plans read."""
-    first = feeds.select("feed", F.lit(1).alias("page")).withColumn("request", page_request(F.col("feed"), F.col("page")))
-    first = archive(fetch(first, fetcher, concurrency=concurrency), archive_path)
-    plans = responses.decode_list_pages(first).where("accepted")
-    # sequence(2, n) counts down when n < 2, so only feeds with a second page expand.
-    rest = (plans.where(F.col("total_pages") >= 2)
-            .select("feed", F.explode(F.sequence(F.lit(2), F.col("total_pages").try_cast("int"))).alias("page"))
-            .distinct()
-            .withColumn("request", page_request(F.col("feed"), F.col("page"))))
-    got = first.unionByName(archive(fetch(rest, fetcher, concurrency=concurrency), archive_path))
-    return got.select(F.xxhash64("request", "fetched_at").alias("response_id"), "feed",
-                      F.col("page").cast("int").alias("page"), "http_status", "fetched_at", "body")
+def crawl_in_waves(crawls: DataFrame, send: Callable[[DataFrame], DataFrame], archive_path: str, width: int = 16,
+                   tries: int = 3) -> tuple[DataFrame, DataFrame]:
+    """Crawl list feeds from page 1 to the last, ``width`` pages of every crawl at a time.
+
+    ``crawls`` has one row per crawl. ``send`` turns requests (the crawl's columns, ``page`` and
+    ``attempt``) into answers with ``http_status``, ``fetched_at`` and ``body``. A refused page
+    is asked for again, ``tries`` times at most. Once a page stays refused, its crawl sends
+    nothing beyond the wave under way.
+
+    Returns every answer, read from the archive, and one row per page up to the one that ended
+    the crawl: ``requests`` sent, ``http_status`` of the last answer, ``accepted``, ``records``
+    and ``total_pages``.
+    """
+    keys = crawls.columns
+    answers, outcomes = [], []
+
+    def ask(pages: DataFrame) -> None:
+        for attempt in range(1, tries + 1):
+            answers.append(archive(send(pages.withColumn("attempt", F.lit(attempt))), archive_path))
+            decoded = responses.decode_list_pages(answers[-1].select(
+                F.struct(*keys).alias("crawl"), "page", "http_status", "fetched_at", "body"))
+            found = archive(decoded.select(
+                "crawl.*", "page", F.lit(attempt).alias("requests"), "http_status", "accepted",
+                F.when(F.col("accepted"), F.size("results")).otherwise(0).alias("records"),
+                F.col("total_pages").try_cast("int").alias("total_pages")), f"{archive_path.rstrip('/')}-outcomes")
+            outcomes.append(found if attempt == tries else found.where("accepted"))
+            pages = found.where(~F.col("accepted")).select(*keys, "page")
+            if pages.isEmpty():
+                break
+
+    def so_far() -> DataFrame:
+        return reduce(DataFrame.unionByName, outcomes)
+
+    ask(crawls.withColumn("page", F.lit(1)))
+    plans = so_far().where("accepted").select(*keys, F.coalesce("total_pages", F.lit(1)).alias("last"))
+    fetched = 1
+    while True:
+        refused = so_far().where(~F.col("accepted")).select(*keys).distinct()
+        live = plans.where(F.col("last") > fetched).join(refused, keys, "left_anti")
+        if live.isEmpty():
+            break
+        until = F.least(F.lit(fetched + width), F.col("last"))
+        ask(live.select(*keys, F.explode(F.sequence(F.lit(fetched + 1), until)).alias("page")))
+        fetched += width
+    ends = so_far().where(~F.col("accepted")).groupBy(*keys).agg(F.min("page").alias("end"))
+    pages = so_far().join(ends, keys, "left").where(F.col("end").isNull() | (F.col("page") <= F.col("end"))).drop("end")
+    return reduce(DataFrame.unionByName, answers), pages
+
+
+def crawl_feeds(feeds: DataFrame, fetcher: Fetcher, archive_path: str, concurrency: int = 8, width: int = 16,
+                tries: int = 3) -> DataFrame:
+    """Crawl every feed in ``feeds`` (column ``feed``) in waves. Returns this run's responses in
+    the ``list_pages`` shape, which the crawl and ingest plans read."""
+    def send(requests: DataFrame) -> DataFrame:
+        return fetch(requests.withColumn("request", page_request(F.col("feed"), F.col("page"))), fetcher,
+                     concurrency=concurrency)
+
+    answers, _ = crawl_in_waves(feeds.select("feed").distinct(), send, archive_path, width, tries)
+    return answers.select(F.xxhash64("request", "fetched_at").alias("response_id"), "feed",
+                          F.col("page").cast("int").alias("page"), "http_status", "fetched_at", "body")
 
 
 def lookup_external_ids(ids: DataFrame, fetcher: Fetcher, archive_path: str, source: str = "imdb_id",

@@ -30,9 +30,10 @@ LOOKUP_ENVELOPE = ("tv_results: array<struct<id: bigint, name: string, first_air
 
 def decode_object(body: Column, fields: str) -> Column:
     """Decode a text that is one JSON object. The parser stops behind the first object it
-    finds, so the text is decoded as the value of a field: anything after it then makes
-    the whole invalid, and the result null."""
-    return F.from_json(F.concat(F.lit('{"b":'), body, F.lit("}")), f"b {fields}")["b"]
+    finds, so the text must also be the only element of an array. Text behind the object,
+    more objects or more fields then make the result null."""
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.when(alone, F.from_json(F.concat(F.lit('{"b":'), body, F.lit("}")), f"b {fields}")["b"])
 
 
 def is_json_object(body: Column) -> Column:

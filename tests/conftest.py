@@ -14,7 +14,7 @@ import pytest
 
 from nestlake.session import build_session
 
-TABLES = ("list_pages", "movie_docs", "series_docs", "id_lookups", "seed_lines")
+TABLES = ("list_pages", "movie_docs", "series_docs", "id_lookups", "seed_lines", "movie_details")
 
 
 def data_root() -> str:

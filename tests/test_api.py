@@ -30,12 +30,12 @@ def stub_api(request: str):
     return 200, json.dumps({"page": page, "results": results, "total_pages": 5})
 
 
-def test_crawl_archives_every_page_and_stops_at_first_failure(spark):
+def test_crawl_archives_every_answer_and_stops_at_first_failure(spark):
     feeds = spark.createDataFrame([("discover/movie?x=1",), ("discover/movie?x=2",)], "feed string")
-    pages = api.crawl_feeds(spark, feeds, stub_api, tempfile.mkdtemp(prefix="nestlake-archive-"), concurrency=3)
+    pages = api.crawl_feeds(feeds, stub_api, tempfile.mkdtemp(prefix="nestlake-archive-"), concurrency=3)
     got = sorted((r.feed, r.page, r.http_status) for r in pages.collect())
-    assert got == [("discover/movie?x=1", p, 500 if p == 3 else 200) for p in range(1, 6)] + \
-        [("discover/movie?x=2", 1, 200)]
+    assert got == sorted([("discover/movie?x=1", p, 500 if p == 3 else 200) for p in (1, 2, 3, 3, 3, 4, 5)]
+                         + [("discover/movie?x=2", 1, 200)])
     # A stop-at-failure crawl keeps pages 1 and 2; a skipping one keeps 1, 2, 4 and 5.
     records = ingest.movie_list_records(pages)
     assert sorted(r.movie_id for r in records.collect()) == list(range(40))
@@ -45,6 +45,13 @@ def test_crawl_archives_every_page_and_stops_at_first_failure(spark):
                                                                   (5, True)]
 
 
+def test_a_refused_page_ends_the_requests_of_its_crawl(spark):
+    """Page 3 stays refused, so nothing is asked for beyond the wave that held it."""
+    feeds = spark.createDataFrame([("discover/movie?x=1",)], "feed string")
+    pages = api.crawl_feeds(feeds, stub_api, tempfile.mkdtemp(prefix="nestlake-archive-"), width=2, tries=2)
+    assert sorted(r.page for r in pages.collect()) == [1, 2, 3, 3]
+
+
 def test_lookups_and_details_fetch_each_key_once(spark):
     calls = spark.sparkContext.accumulator(0)
 
