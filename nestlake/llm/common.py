@@ -23,6 +23,23 @@ def without(df: DataFrame, *names: str) -> list[Column]:
     return [col(c) for c in df.columns if c.lower() not in taken]
 
 
+def carrying(docs: DataFrame, uses: list[str], results: tuple[str, ...], work: Callable[[DataFrame], DataFrame],
+             **given: Column) -> DataFrame:
+    """``work`` done on the columns that it ``uses``, with all others put aside in one struct.
+
+    No name of another column can then clash with one inside ``work``. The others come back
+    in their places, except those with the name of a result. ``given`` adds columns for ``work``
+    alone.
+    """
+    claimed = {n.lower() for n in (*uses, *results)}
+    others = [c for c in docs.columns if c.lower() not in claimed]
+    packed = F.struct(*map(col, others)) if others else F.lit(True)
+    done = work(docs.select(packed.alias("others"), *map(col, uses), *(c.alias(n) for n, c in given.items())))
+    made = [c for c in done.columns if c not in ("others", *given)]
+    return done.select(*[F.col("others").getField(c).alias(c) if c in others else col(c) for c in docs.columns
+                         if c in others or c in made], *[col(c) for c in made if c not in docs.columns])
+
+
 def row_key(id_col: str, text_col: str) -> Column:
     """Identity of a document: its id and a hash of its text, nulls included.
 

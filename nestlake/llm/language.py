@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nestlake.llm.common import col, without
+from nestlake.llm.common import carrying, col, without
 from nestlake.sources.tables import read_table
 
 WINDOW = 192
@@ -119,14 +119,16 @@ def identify(texts: list[str | None], network: ByteNetwork) -> list[tuple[str, f
 def training_sample(docs: DataFrame, text_col: str, label_col: str, max_texts: int) -> DataFrame:
     """At most ``max_texts`` different texts, as many of each label as it has or as fit.
 
-    Each row holds the ``label`` and the ``part`` in the middle of a text. The texts of a
+    Each row holds the ``label`` and a ``part`` of a text, from a place anywhere in it that the
+    text's hash gives. The texts of a
     label are dealt into buckets by hash, and the buckets of all labels take turns. Only the
     first few of a bucket can get a turn, so each task drops the others before the exchange.
     """
     text = col(text_col)
-    middle = F.substring(text, F.greatest(F.floor(F.length(text) / 2 - WINDOW / 2), F.lit(1)).cast("int"), F.lit(WINDOW))
+    places = F.greatest(F.length(text) - WINDOW, F.lit(0)) + 1
+    part = F.substring(text, (F.pmod(F.xxhash64(text, F.lit("place")), places) + 1).cast("int"), F.lit(WINDOW))
     texts = docs.where(col(label_col).isNotNull() & (F.length(text) > 0)).select(
-        middle.alias("part"), col(label_col).alias("label"), F.xxhash64(text).alias("draw")).distinct()
+        part.alias("part"), col(label_col).alias("label"), F.xxhash64(text).alias("draw")).distinct()
     texts = texts.withColumn("bucket", F.pmod("draw", F.lit(DRAW_BUCKETS)))
     turn = F.row_number().over(Window.partitionBy("label", "bucket").orderBy("draw"))
     turns = 2 * -(-max_texts // DRAW_BUCKETS) + DRAW_BUCKETS
@@ -138,7 +140,7 @@ def train(docs: DataFrame, text_col: str = "text", label_col: str = "lang",
           max_texts: int = TRAINING_TEXTS) -> ByteNetwork:
     """Fit a network on at most ``max_texts`` different labelled texts, balanced by label.
 
-    One window from the middle of each text goes to the driver. Rows without a label or
+    One window of each text goes to the driver. Rows without a label or
     text are left out. Without any, the network knows no language and every text is ``und``.
     """
     rows = training_sample(docs, text_col, label_col, max_texts).collect()
@@ -154,8 +156,13 @@ def detect(docs: DataFrame, network: ByteNetwork, text_col: str = "text") -> Dat
     """The documents without their text, plus ``lang_pred`` and its ``score``.
 
     A text that is null or has no letter is ``und`` with score 0. Rows are judged one by one,
-    so repeated rows agree. Other columns stay, except ones with the names of the results.
+    so repeated rows agree. Other columns stay, except ones with the names of the results. An
+    empty table gives an empty result.
     """
+    return carrying(docs, [text_col], ("lang_pred", "score"), lambda rows: _detect(rows, network, text_col))
+
+
+def _detect(docs: DataFrame, network: ByteNetwork, text_col: str) -> DataFrame:
     @F.pandas_udf("struct<lang:string,score:double>")
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(identify(list(texts), network), columns=["lang", "score"])

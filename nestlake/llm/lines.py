@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestlake.llm.common import col, row_key, staged, without
+from nestlake.llm.common import carrying, col, row_key, staged
 from nestlake.sources.tables import read_table
 
 SEPARATORS = {"line": r"\n", "paragraph": r"\n\s*\n"}
@@ -80,33 +80,45 @@ def units(text: Column, unit: str, min_words: int) -> Column:
     return cut(text)
 
 
-def shortened(text: str | None, cuts, unit: str = "line") -> str | None:
-    """The text less its spans.
+def whole_cuts(text: str, cuts, unit: str = "line") -> list[tuple[int, int]]:
+    """The spans to cut, each with the white space that goes with it.
 
     The separator of a line or paragraph that loses all its sentences goes too, and so does
-    white space left at the end of a shortened text.
+    white space that would be left at the end of a shortened text.
     """
-    if text is None or cuts is None or not len(cuts):
-        return text
-    parts, at = [], 0
+    found: list[tuple[int, int]] = []
+    at, kept = 0, ""
     for span, following in zip(cuts, [*(c["start"] for c in cuts[1:]), None]):
-        if span["start"] > at:
-            parts.append(text[at:span["start"]])
-        at = span["end"]
-        separator = re.compile(SEPARATORS[unit]).match(text, at)
-        if separator and following != at and text[at - 1] != "\n" and (
-                not parts or re.search(SEPARATORS[unit] + r"\Z", parts[-1])):
-            at = separator.end()
-    rest = "".join([*parts, text[at:]])
-    return rest.rstrip() if at == len(text) else rest
+        start, end = max(span["start"], at), span["end"]
+        kept = text[at:start] or kept
+        separator = re.compile(SEPARATORS[unit]).match(text, end)
+        if separator and following != end and text[end - 1] != "\n" and (
+                not kept or re.search(SEPARATORS[unit] + r"\Z", kept)):
+            end = separator.end()
+        found.append((start, end))
+        at = end
+    for i in range(len(found) - 1, -1, -1) if at == len(text) else ():
+        before = found[i - 1][1] if i else 0
+        rest = text[before:found[i][0]].rstrip()
+        found[i] = before + len(rest), found[i][1]
+        if rest:
+            break
+    return found
 
 
-def without_spans(text: Column, spans: Column, unit: str) -> Column:
-    @F.pandas_udf("string")
-    def shorten(texts: pd.Series, cuts: pd.Series) -> pd.Series:
-        return pd.Series([shortened(t, c, unit) for t, c in zip(texts, cuts)], dtype=object)
+def shorten(text: Column, spans: Column, unit: str) -> Column:
+    """The text less its spans, and the spans as they were cut."""
+    @F.pandas_udf("struct<text:string,cuts:array<struct<start:int,end:int>>>")
+    def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, found in zip(texts, spans):
+            cuts = whole_cuts(text, found, unit) if text is not None and found is not None and len(found) else []
+            edges = [0, *(edge for span in cuts for edge in span), None]
+            rows.append((text and "".join(text[i:j] for i, j in zip(edges[::2], edges[1::2])),
+                         [{"start": i, "end": j} for i, j in cuts]))
+        return pd.DataFrame(rows, columns=["text", "cuts"])
 
-    return shorten(text, spans)
+    return cut(text, spans)
 
 
 def drop_repeated_units(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", unit: str = "line",
@@ -114,14 +126,20 @@ def drop_repeated_units(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """The documents with repeated units cut from the text, plus ``removed``.
 
     ``removed`` lists the cut spans as code-point offsets into the original text, with the
-    document that keeps the unit. The earliest occurrence by ``rank`` (the id when not
+    document that keeps the unit. The original text without them is the new text. The earliest occurrence by ``rank`` (the id when not
     given), then id and position, is kept. Lines or paragraphs shorter than ``min_words``
     words, in letters too, stay, as they repeat by chance. A null text stays null, an empty one empty, and a document whose
     units all repeat keeps an empty text. Rows that repeat id and text are one document and
-    come out alike. An empty table gives an empty result.
+    come out alike. Other columns stay, except one named like a result. An empty table gives an empty
+    result.
     """
+    return carrying(docs, [id_col, text_col], ("removed",), lambda rows: _drop_repeated_units(
+        rows, id_col, text_col, unit, min_words), rank=col(id_col) if rank is None else rank)
+
+
+def _drop_repeated_units(docs: DataFrame, id_col: str, text_col: str, unit: str, min_words: int) -> DataFrame:
     keyed = docs.select("*", row_key(id_col, text_col).alias("_key"))
-    place = F.struct((rank if rank is not None else col(id_col)).alias("rank"), "_key", F.col("unit.start").alias("at"))
+    place = F.struct("rank", "_key", F.col("unit.start").alias("at"))
     found = keyed.select("*", F.explode(units(col(text_col), unit, min_words)).alias("unit"))
     found = staged(found.select(place.alias("place"), "unit.*"), "text-units")
     first = found.groupBy("high", "low").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("times"))
@@ -129,10 +147,11 @@ def drop_repeated_units(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     later = found.join(first, ["high", "low"]).where("place <> first")
     cuts = later.groupBy(F.col("place._key").alias("_key")).agg(F.sort_array(F.collect_set(
         F.struct("start", "end", F.col("first._key.id").alias("kept_in")))).alias("removed"))
-    joined = keyed.join(cuts, "_key", "left")
-    return joined.select(*[(without_spans(col(text_col), F.col("removed"), unit).alias(c) if c == text_col else col(c))
-                           for c in docs.columns if c.lower() != "removed"],
-                         F.coalesce("removed", F.array()).alias("removed"))
+    cut = keyed.join(cuts, "_key", "left").withColumn("short", shorten(col(text_col), F.col("removed"), unit))
+    removed = F.zip_with("removed", "short.cuts", lambda r, c: F.struct(
+        c["start"].alias("start"), c["end"].alias("end"), r["kept_in"].alias("kept_in")))
+    return cut.select("others", col(id_col), F.col("short.text").alias(text_col),
+                      F.coalesce(removed, F.array()).alias("removed"))
 
 
 def run_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestlake.llm.common import col, small_side, staged, without
+from nestlake.llm.common import carrying, col, small_side, staged, without
 from nestlake.sources.tables import read_table
 
 FLATTENING = 0.7
@@ -60,8 +60,14 @@ def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", tex
 
     A mean above 16 is drawn as a sum of smaller Poisson numbers, so no rate is too high.
     Rows that repeat id and text are repeated alike. Null and empty texts take part; null ids are drawn
-    by their text. An empty table gives an empty mix.
+    by their text. An empty table gives an empty mix. Other columns stay, except ones named like a result.
     """
+    return carrying(docs, [id_col, source_col, text_col], ("copy", "rate"), lambda rows: _mix(
+        rows, id_col, source_col, text_col, weights, size, flattening, seed))
+
+
+def _mix(docs: DataFrame, id_col: str, source_col: str, text_col: str, weights: dict[str, float] | None, size: float,
+         flattening: float, seed: int) -> DataFrame:
     rates = repetition_rates(docs, source_col, text_col, weights, size, flattening)
     parts = F.greatest(F.ceil(F.col("rate") / _PART_RATE), F.lit(1)).cast("int")
     rates = small_side(rates.select("_source", F.col("rate").alias("_rate"), parts.alias("_parts"),

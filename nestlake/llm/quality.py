@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestlake.llm.common import col, let, small_side, staged, without
+from nestlake.llm.common import carrying, col, let, small_side, staged, without
 from nestlake.sources.tables import read_table
 
 SPACES = "[ \\t-\\r]+"
@@ -101,16 +101,19 @@ def host_verdicts(checked: DataFrame, host: str, failed: Column, max_rate: float
     """One row per host: documents, failures, shrunk failure rate and whether it passes.
 
     The prior's mean is the corpus failure rate, and its weight follows from how far the
-    host rates spread around it. Only those two numbers reach the driver. Documents
-    without a host form one host.
+    hosts' own rates spread around it. Rates of small hosts also spread by chance, so that part
+    is taken off first; where nothing is left, every host has the corpus rate. Only three
+    numbers reach the driver. Documents without a host form one host.
     """
     hosts = checked.groupBy(col(host).alias("host")).agg(
         F.count(F.lit(1)).alias("documents"), F.sum(failed.cast("long")).alias("failures"))
     hosts = staged(hosts, "host-failures")
-    total = hosts.agg(F.sum("failures") / F.sum("documents")).first()[0] or 0.0
+    total, count, documents = hosts.agg(F.sum("failures") / F.sum("documents"), F.count(F.lit(1)), F.sum("documents")).first()
+    total = total or 0.0
     spread = hosts.agg(F.sum(F.col("documents") * F.pow(F.col("failures") / F.col("documents") - F.lit(total), 2))
                        / F.sum("documents")).first()[0] or 0.0
-    weight = max(total * (1 - total) / spread - 1, 1.0) if spread > 0 else 1e6
+    spread -= total * (1 - total) * (count - 1) / (documents or 1)  # what chance alone would give
+    weight = max(total * (1 - total) / spread - 1, 1.0) if spread > 0 else 1e12
     rate = (F.col("failures") + F.lit(total * weight)) / (F.col("documents") + F.lit(weight))
     return hosts.withColumn("failure_rate", rate).withColumn("host_passes", F.col("failure_rate") <= max_rate)
 
@@ -124,6 +127,11 @@ def judge(docs: DataFrame, text_col: str = "text", host_col: str = "source",
     replaced. A null or empty text fails the base rules. Repeated rows are judged one by
     one. An empty table gives an empty result.
     """
+    added = (*MEASURES, "base_failed", "failure_rate", "kept")
+    return carrying(docs, [text_col, host_col], added, lambda rows: _judge(rows, text_col, host_col, max_rate))
+
+
+def _judge(docs: DataFrame, text_col: str, host_col: str, max_rate: float) -> DataFrame:
     added = (*MEASURES, "base_failed", "failure_rate", "kept")
     measured = staged(docs.select(*without(docs, text_col, host_col, *added), col(host_col).alias("_host"),
                                   measures(col(text_col)).alias("_m")), "measured")
@@ -142,6 +150,10 @@ def keep_good(docs: DataFrame, text_col: str = "text", host_col: str = "source",
     Texts never pass a shuffle: the host verdicts come from a first pass, and a second one
     filters the documents where they are read.
     """
+    return carrying(docs, [text_col, host_col], (), lambda rows: _keep_good(rows, text_col, host_col, max_rate))
+
+
+def _keep_good(docs: DataFrame, text_col: str, host_col: str, max_rate: float) -> DataFrame:
     failed = let(measures(col(text_col)), rules_failed)
     verdicts = small_side(host_verdicts(docs.select(col(host_col), failed.alias("_failed")), host_col,
                                         F.col("_failed"), max_rate)

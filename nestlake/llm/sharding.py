@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nestlake.llm.common import col, staged, without
+from nestlake.llm.common import carrying, col, staged, without
 from nestlake.sources.tables import read_table
 
 SHARDS = 40
 RANGES_PER_SHARD = 8
 TOLERANCE = 0.002
+# A group of equal texts that holds less than this part of a shard is never cut.
+WHOLE_GROUP = 0.02
 KEY_BITS = 63
 FIRST_BITS = 12
 STEP_BITS = 8
@@ -77,15 +79,35 @@ def shard(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id", text_co
     """The documents with ``size``, ``shard`` (from 0) and ``slot``, gapless from 0 in a shard.
 
     A document's size is its UTF-8 bytes plus 16, and a null text has none. Shards have
-    near-equal sizes. Equal texts stay together unless a boundary falls among them. Each
+    near-equal sizes. Equal texts share a shard, unless they hold more than a fiftieth of one:
+    such a group may be cut where a boundary falls into it. Each
     shard is sorted in several ranges of equal bytes, so no task holds a whole shard. Rows
     that repeat id and text share a key and stay together. Other columns stay unless they
     have the name of a result; an empty table gives an empty result.
     """
+    return carrying(docs, [id_col, text_col], ("size", "shard", "slot"),
+                    lambda rows: _shard(rows, shards, id_col, text_col, tolerance))
+
+
+def between_groups(keys: DataFrame, bounds: list[int], most: float) -> list[int]:
+    """The boundaries, each moved to the start of the group of equal texts that it would cut,
+    if the group holds at most ``most`` bytes."""
+    group = F.shiftright("key", 31)
+    cut = sorted({b >> 31 for b in bounds})
+    small = {g for g, size in keys.where(group.isin(cut)).groupBy(group.alias("g")).agg(F.sum("size")).collect()
+             if size <= most} if cut else set()
+    return [b >> 31 << 31 if b >> 31 in small else b for b in bounds]
+
+
+def _shard(docs: DataFrame, shards: int, id_col: str, text_col: str, tolerance: float) -> DataFrame:
     added = ("size", "shard", "slot")
     size = F.coalesce(F.octet_length(col(text_col)), F.lit(0)).cast("long") + 16
     keys = staged(docs.select(sort_key(id_col, text_col).alias("key"), size.alias("size")), "shard-keys")
     bounds = splitters(keys, shards * RANGES_PER_SHARD, tolerance * RANGES_PER_SHARD)
+    if bounds:
+        most = WHOLE_GROUP * keys.agg(F.sum("size")).first()[0] / shards
+        ends = slice(RANGES_PER_SHARD - 1, None, RANGES_PER_SHARD)
+        bounds[ends] = between_groups(keys, bounds[ends], most)
 
     def range_of(key: Column) -> Column:
         limits = F.array(*[F.lit(min(b, (1 << 63) - 1)) for b in bounds]).cast("array<long>")

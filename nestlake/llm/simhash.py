@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestlake.llm.common import col, row_key, staged, without
+from nestlake.llm.common import carrying, col, row_key, staged, without
 from nestlake.llm.components import components
 from nestlake.sources.tables import read_table
 
@@ -116,8 +116,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``component_id`` is the smallest id reachable over links between fingerprints that
     differ in at most ``max_bits`` bits. Texts without words, null ones included, share
     fingerprint zero and are linked like any others. Null ids are ignored in the minimum. An
-    empty table gives an empty result.
+    empty table gives an empty result. Other columns stay, except ones with the name of a result.
     """
+    return carrying(docs, [id_col, text_col], ("fingerprint", "component_id"),
+                    lambda rows: _near_duplicates(rows, id_col, text_col, shingle, max_bits))
+
+
+def _near_duplicates(docs: DataFrame, id_col: str, text_col: str, shingle: int, max_bits: int) -> DataFrame:
     added = ("fingerprint", "component_id", "fp")
     prints = staged(docs.select(*without(docs, text_col, *added), fingerprints(col(text_col), shingle).alias("fp")),
                     "fingerprints")

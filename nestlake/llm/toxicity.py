@@ -25,11 +25,13 @@ from nestlake.sources.tables import read_table
 
 TRAINING_TEXTS = 6_000
 LANDMARKS = 64
+LONGEST_TEXT = 50_000
 LEAST_SHARE = 0.02
+LEAST_RATIO = 10
 TABLE_WORDS = 400_000
-HEADS = (5, 7)
+HEADS = (6, 8)
 DECAY = 0.7
-LEAST_LIKENESS = 0.5
+LEAST_LIKENESS = 0.4
 PLACES = ((1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4))
 _CODES = 1 << 21
 _BLOCK = 1 << 13
@@ -218,7 +220,7 @@ def choose_landmarks(texts: list[str], toxic: np.ndarray, count: int = LANDMARKS
     bad_texts = []
     for text, bad in zip(texts, toxic):
         words = ("".join(filter(str.isalnum, w)) for w in set(text.lower().split()))
-        stems = {h for w in words if len(w) <= 24 for n in range(4, 9) for h in (w[:n], w) if len(h) >= 4}
+        stems = {h for w in words for n in range(4, 9) for h in (w[:n], w) if len(h) >= 4}
         seen[bool(bad)].update(stems)
         if bad:
             bad_texts.append(stems)
@@ -226,7 +228,7 @@ def choose_landmarks(texts: list[str], toxic: np.ndarray, count: int = LANDMARKS
     worth = {}
     for stem, times in seen[1].items():
         ratio = (times / n_bad) / ((seen[0][stem] + 0.5) / n_good)
-        if times >= max(2, LEAST_SHARE * n_bad) and ratio > 10:
+        if times >= max(2, LEAST_SHARE * n_bad) and ratio > LEAST_RATIO:
             worth[stem] = np.log(ratio)
     chosen: list[str] = []
     open_texts = [stems & worth.keys() for stems in bad_texts]
@@ -242,13 +244,16 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
           label_col: str = "toxic", max_texts: int = TRAINING_TEXTS) -> ToxicityMachine:
     """Fit a machine on at most ``max_texts`` labelled texts, half of them toxic if there are enough.
 
-    The texts are picked by a hash of their id, and only those reach the driver.
+    The texts are picked by a hash of their id, and only those reach the driver. Texts of more
+    than ``LONGEST_TEXT`` letters are not learned from, and of rows that repeat an id one is.
     """
     known = labels.where(col(label_col).isNotNull()).select(col(id_col).alias("_id"), (col(label_col) == 1).alias("_toxic"))
     usual = known.agg(F.avg(F.col("_toxic").cast("int"))).first()[0]
     parts = [known.where(F.col("_toxic") == kind).orderBy(F.xxhash64("_id"), "_id").limit(max_texts // 2) for kind in (True, False)]
     picked = F.broadcast(parts[0].union(parts[1]))
-    rows = docs.join(picked, col(id_col) == F.col("_id")).select(F.coalesce(col(text_col), F.lit("")), "_toxic").collect()
+    texts = docs.select(col(id_col).alias("_id"), F.coalesce(col(text_col), F.lit("")).alias("_text"))
+    rows = texts.where(F.length("_text") <= LONGEST_TEXT).join(picked, "_id").groupBy("_id").agg(
+        F.min("_text"), F.min("_toxic")).drop("_id").collect()
     texts, toxic = [r[0] for r in rows], np.array([r[1] for r in rows], bool)
     machine = ToxicityMachine(choose_landmarks(texts, toxic) if toxic.any() else [])
     return machine.fit(texts, toxic, usual) if machine.landmarks else machine

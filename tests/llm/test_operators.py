@@ -90,6 +90,38 @@ def test_a_failing_host_is_rejected_whole(spark):  # noqa: F811
     assert {r["doc_id"] for r in quality.judge(table).where("kept").collect()} == set(range(50, 100))
 
 
+@pytest.mark.parametrize("size", [1, 5, 40])
+def test_hosts_of_one_failure_rate_are_all_kept(spark, size):
+    rows = spark.range(8000).selectExpr(f"concat('h', id div {size}) AS source", "pmod(xxhash64(id), 10) < 4 AS failed")
+    verdicts = quality.host_verdicts(rows, "source", F.col("failed"))
+    assert verdicts.where("not host_passes").count() == 0
+    rates = verdicts.agg(F.min("failure_rate"), F.max("failure_rate")).first()
+    assert 0.3 < rates[0] <= rates[1] < 0.5
+
+
+CLASHES = ("host documents _m _host unit _key rank place first times removed _rate _draw _source _order _fp fp node root _id "
+           "key _range range size _found _text _row row others high low start failures rate").split()
+
+
+def test_no_other_column_clashes_with_a_name_inside(spark):
+    made = [(i, words(i % 9, 30), "s", *[f"{c}{i}" for c in CLASHES]) for i in range(30)]
+    table = spark.createDataFrame(made, "doc_id long, text string, source string, " + ", ".join(f"`{c}` string" for c in CLASHES))
+    results = run_all(table) | {"good": quality.keep_good(table), "one each": simhash.keep_one_each(table)}
+    for name, result in results.items():
+        replaced = {"removed", "rate", "size"}
+        for row in result.collect():
+            assert all(row[c] == f"{c}{row['doc_id']}" for c in CLASHES if c not in replaced), name
+
+
+def test_equal_texts_share_a_shard(spark):
+    rows = [(i, words(i // 4, 40)) for i in range(6000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    shards = {}
+    for r in sharding.shard(table, 7).collect():
+        shards.setdefault(rows[r["doc_id"]][1], set()).add(r["shard"])
+    assert all(len(found) == 1 for found in shards.values())
+
+
 def test_symbols_and_repeated_lines_reject_a_document(spark):
     # The symbol-ridden and repetitive texts are made up for this test.
     different = [words(i, 5) for i in range(12)]
@@ -144,7 +176,10 @@ def test_repeated_lines_leave_only_the_first(docs, texts):
     got = {r["doc_id"]: r for r in lines.drop_repeated_units(docs).collect()}
     assert got[25]["text"] == texts[25] and got[26]["text"] == "other opening line here"
     start = texts[26].index("\n") + 1
-    assert [tuple(r) for r in got[26]["removed"]] == [(start, len(texts[26]), 25)]
+    assert [tuple(r) for r in got[26]["removed"]] == [(start - 1, len(texts[26]), 25)]
+    for i, text in texts.items():
+        cuts = {n for r in got[i]["removed"] for n in range(r["start"], r["end"])}
+        assert text is None or "".join(c for n, c in enumerate(text) if n not in cuts) == got[i]["text"], i
     assert got[3]["text"] == texts[3] and got[20]["text"] == "" and got[23]["text"] is None
     assert got[0]["text"] == texts[0]
 
@@ -289,6 +324,21 @@ def test_toxic_words_are_found_with_gaps_and_extra_letters():
     assert (scores[:3] >= 0.5).all() and (scores[3:] < 0.5).all()
 
 
+def test_held_out_labels_do_not_touch_the_scores(spark, tmp_path):
+    """The insults are made up for this test. Half the texts have one; other labels outside the
+    folds that are learned change nothing."""
+    texts = [(i, words(i, 12).replace(" ", " blockhead ", 1) if i % 2 else words(i, 12)) for i in range(300)]
+    found = []
+    for flipped in (False, True):
+        folder = tmp_path / str(flipped)
+        labels = [(i, 1 - i % 2 if flipped and zlib.crc32(str(i).encode()) % 5 == 0 else i % 2) for i, _ in texts]
+        spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+        spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+        found.append({r["doc_id"]: (r["held_out"], r["score"], r["predicted"]) for r in toxicity.run_toxicity(spark, str(folder)).collect()})
+    assert found[0] == found[1]
+    assert all(found[0][i][2] == i % 2 and found[0][i][0] == (zlib.crc32(str(i).encode()) % 5 == 0) for i, _ in texts)
+
+
 def test_digests_of_the_round_trip(spark, tmp_path):  # noqa: F811
     spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     got = {r["doc_id"]: r for r in pieces.run_piece_round_trip(spark, str(tmp_path)).collect()}
