@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestlake.functions.arrays import distinct_ids, has_id
-from nestlake.functions.dates import iso_date, iso_year
+from nestlake.functions.dates import iso_date, iso_year, path_date
 from nestlake.operators.topk import top_k
 from nestlake.plans import movies, series
 from nestlake.plans import sql as _sql
@@ -282,6 +282,23 @@ def cast_genre_overlap(docs: DataFrame) -> DataFrame:
     return per_actor.groupBy(group.alias("overlap")).agg(F.count(F.lit(1)).alias("actors"))
 
 
+def genre_trend_by_landing_month(movie: DataFrame, tv: DataFrame) -> DataFrame:
+    """Horror and mystery titles collected per month, by the day folders they landed in.
+
+    Every landed document counts, complete or not, and a title counts once a month.
+    """
+    def listed(docs: DataFrame, entity: str) -> DataFrame:
+        return docs.select(F.lit(entity).alias("entity"), F.trunc(path_date("raw_path"), "month").alias("collection_month"),
+                           F.explode(distinct_ids("genres", movies.COMPARED_GENRES)).alias("genre_id"), "id")
+
+    rows = listed(movie, "movie").unionByName(listed(tv, "series")).distinct()
+    return rows.groupBy("entity", "collection_month", "genre_id").agg(F.count(F.lit(1)).alias("titles"))
+
+
+def run_genre_trend_by_landing_month(spark, folder: str) -> DataFrame:
+    return genre_trend_by_landing_month(movie_docs(spark, folder), series_docs(spark, folder))
+
+
 def run_genre_language_share(spark, folder: str) -> DataFrame:
     return genre_language_share(movie_docs(spark, folder))
 
@@ -295,6 +312,14 @@ def run_cast_genre_overlap(spark, folder: str) -> DataFrame:
 
 
 # Rows tied through the title are broken by the greatest language, the next carried column.
+GENRE_TREND_BY_LANDING_MONTH_SQL = f"""
+WITH landed AS (
+  SELECT 'movie' AS entity, raw_path, id, unnest(genres).id AS genre_id FROM movie_docs
+  UNION ALL SELECT 'series', raw_path, id, unnest(genres).id FROM series_docs)
+SELECT entity, CAST(date_trunc('month', {_sql.path_date('raw_path')}) AS DATE) AS collection_month, genre_id,
+       count(DISTINCT id) AS titles
+FROM landed WHERE genre_id IN (27, 9648) GROUP BY 1, 2, 3"""
+
 GENRE_LANGUAGE_SHARE_SQL = f"""
 WITH {_sql.MOVIE_TITLE_GRAIN.replace("title DESC NULLS LAST)", "title DESC NULLS LAST, original_language DESC NULLS LAST)")},
 tagged AS (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from nestlake.operators.latest import latest_by
 from nestlake.plans import movies, seeds, series
 from nestlake.plans import sql as _sql
-from nestlake.session import checkpoint_dir, fresh_folder, lake_root
+from nestlake.session import fresh_folder, lake_root, stored
 from nestlake.sinks.files import publish, write_partitioned, write_table
 from nestlake.sources.tables import id_lookups, movie_docs, seed_lines, series_docs
 
@@ -120,9 +120,9 @@ def movie_genre_view(spark, folder: str, view: str = "movie_genre_view") -> Data
     view joining them, and query it."""
     root = fresh_folder(lake_root(spark), "movie-star")
     docs = movie_docs(spark, folder)
-    checkpoint_dir(spark)
-    star = movies.star_tables(docs, materialize=True)
-    paths = publish({k: star[k] for k in ("movie_title_fact", "movie_genre_names")}, root)
+    grain = stored(movies.title_grain(docs, [*movies.FACT_COLUMNS, "genres"]), "title-grain")
+    paths = publish({"movie_title_fact": movies.title_fact_from(grain),
+                     "movie_genre_names": movies.genre_names_bridge_from(grain)}, root)
     for name, path in paths.items():
         register_table(spark, name, path)
     spark.sql(f"""
@@ -143,7 +143,6 @@ def publish_star(spark, tables: dict[str, DataFrame], root: str) -> dict[str, st
 
 def run_movie_title_fact(spark, folder: str) -> DataFrame:
     """Publish the movie star schema (fact, bridges, keyed dimensions) and read the fact back."""
-    checkpoint_dir(spark)
     publish_star(spark, movies.star_tables(movie_docs(spark, folder), materialize=True),
                  fresh_folder(lake_root(spark), "movie-star"))
     return spark.table("movie_title_fact")
@@ -151,7 +150,6 @@ def run_movie_title_fact(spark, folder: str) -> DataFrame:
 
 def run_series_title_fact(spark, folder: str) -> DataFrame:
     """Publish the series star schema and read the fact back."""
-    checkpoint_dir(spark)
     publish_star(spark, series.star_tables(series_docs(spark, folder), materialize=True),
                  fresh_folder(lake_root(spark), "series-star"))
     return spark.table("series_title_fact")

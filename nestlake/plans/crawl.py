@@ -7,12 +7,12 @@ count, so per-crawl windows are cheap. The hot feed is spread over many crawl da
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nestlake.operators.latest import latest_by
 from nestlake.plans import sql as _sql
-from nestlake.session import fresh_folder, lake_root
+from nestlake.session import fresh_folder, lake_root, stored
 from nestlake.sinks.files import write_table
 from nestlake.sources import responses
 from nestlake.sources.tables import list_pages, movie_docs
@@ -132,6 +132,40 @@ def duplicate_titles_in_crawl(pages: DataFrame) -> DataFrame:
     return grouped.where(F.size("pages") >= 2).select(*CRAWL, "title_id", "pages", "occurrences")
 
 
+def list_rank_moves(pages: DataFrame) -> DataFrame:
+    """Where each title of a feed stood in one crawl and in the crawl before, and how it moved.
+
+    Every place is sent to its own crawl and to the next one, and meets the title's other
+    place there, so no crawl is joined with another. ``change`` is ``up``, ``down`` or ``same``
+    for titles in both crawls. A title in one only has ``entered`` or ``left``, or is
+    ``unknown`` when pages of the other crawl are missing.
+    """
+    latest = stored(latest_accepted_per_page(pages, ["results", "total_pages"]).select(
+        *CRAWL, "page", F.when(F.col("page") == 1, F.col("total_pages")).try_cast("int").alias("total"),
+        F.transform("results", lambda r: F.from_json(r, "id bigint")["id"]).alias("ids")), "crawled-pages")
+    of_feed = Window.partitionBy("feed").orderBy("crawl_date")
+    planned = F.sequence(F.lit(1), F.greatest(F.max("total"), F.lit(1)))
+    whole = F.coalesce(F.max("total").isNotNull() & (F.size(F.array_except(planned, F.collect_set("page"))) == 0), F.lit(False))
+    crawls = latest.groupBy(*CRAWL).agg(whole.alias("whole"), F.max((F.col("page") == 1).cast("int")).alias("begun"))
+    crawls = crawls.where("begun = 1").withColumns({
+        "prev_date": F.lag("crawl_date").over(of_feed), "prev_whole": F.lag("whole").over(of_feed),
+        "next_date": F.lead("crawl_date").over(of_feed)})
+    places = latest.select(*CRAWL, "page", F.posexplode("ids").alias("pos", "title_id")).where("title_id is not null")
+    places = places.groupBy(*CRAWL, "title_id").agg(F.min(F.struct("page", (F.col("pos") + 1).alias("pos"))).alias("place"))
+    places = places.join(crawls.select(*CRAWL, "next_date"), CRAWL)
+    seen = F.explode(F.array(F.struct(F.col("crawl_date").alias("at"), F.col("place").alias("now"), F.lit(None).alias("before")),
+                             F.struct(F.col("next_date").alias("at"), F.lit(None).alias("now"), F.col("place").alias("before"))))
+    moves = places.select("feed", "title_id", seen.alias("s")).where("s.at is not null").groupBy(
+        "feed", F.col("s.at").alias("crawl_date"), "title_id").agg(F.max("s.now").alias("now"), F.max("s.before").alias("before"))
+    now, before = F.col("now"), F.col("before")
+    change = (F.when(before.isNull(), F.when(F.col("prev_whole"), "entered").otherwise("unknown"))
+              .when(now.isNull(), F.when(F.col("whole"), "left").otherwise("unknown"))
+              .when(now < before, "up").when(now > before, "down").otherwise("same"))
+    return moves.join(crawls.where("prev_date is not null"), CRAWL).select(
+        *CRAWL, "prev_date", "title_id", now["page"].alias("page"), now["pos"].alias("pos"), before["page"].alias("prev_page"),
+        before["pos"].alias("prev_pos"), change.alias("change"))
+
+
 def missing_movie_details(pages: DataFrame, docs: DataFrame) -> DataFrame:
     """Movie ids listed on accepted movie pages that have no landed detail document."""
     ok = responses.status_ok_pages(pages.where(movie_feed()))
@@ -181,6 +215,10 @@ def run_duplicate_titles_in_crawl(spark, folder: str) -> DataFrame:
     return duplicate_titles_in_crawl(list_pages(spark, folder))
 
 
+def run_list_rank_moves(spark, folder: str) -> DataFrame:
+    return list_rank_moves(list_pages(spark, folder))
+
+
 def run_missing_movie_details(spark, folder: str) -> DataFrame:
     return missing_movie_details(list_pages(spark, folder), movie_docs(spark, folder))
 
@@ -269,6 +307,33 @@ ids AS (
 SELECT feed, crawl_date, title_id, list_sort(list(DISTINCT page)) AS pages, count(*) AS occurrences
 FROM ids WHERE title_id IS NOT NULL GROUP BY 1, 2, 3 HAVING count(DISTINCT page) >= 2"""
 
+LIST_RANK_MOVES_SQL = f"""
+WITH {_sql.ACCEPTED_PAGES}, {_LATEST_PER_PAGE},
+begun AS (SELECT feed, crawl_date, TRY_CAST(body->>'total_pages' AS INTEGER) AS total FROM page_latest WHERE page = 1),
+crawls AS (
+  SELECT b.feed, b.crawl_date, lag(b.crawl_date) OVER (PARTITION BY b.feed ORDER BY b.crawl_date) AS prev_date,
+         b.total IS NOT NULL AND (SELECT count(*) FROM page_latest p WHERE p.feed = b.feed AND p.crawl_date = b.crawl_date
+                                  AND p.page BETWEEN 1 AND b.total) >= b.total AS whole
+  FROM begun b),
+places AS (
+  SELECT p.feed, p.crawl_date, TRY_CAST(json_extract(p.body, '$.results[' || (x.i - 1) || ']')->>'id' AS BIGINT) AS title_id,
+         p.page, CAST(x.i AS INTEGER) AS pos
+  FROM page_latest p, range(1, CAST(json_array_length(p.body, '$.results') AS BIGINT) + 1) AS x(i)),
+firsts AS (
+  SELECT * FROM places WHERE title_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY feed, crawl_date, title_id ORDER BY page, pos) = 1),
+pairs AS (SELECT c.*, p.whole AS prev_whole FROM crawls c JOIN crawls p ON p.feed = c.feed AND p.crawl_date = c.prev_date),
+titles AS (
+  SELECT DISTINCT c.*, f.title_id FROM pairs c
+  JOIN firsts f ON f.feed = c.feed AND f.crawl_date IN (c.crawl_date, c.prev_date))
+SELECT t.feed, t.crawl_date, t.prev_date, t.title_id, n.page, n.pos, b.page AS prev_page, b.pos AS prev_pos,
+       CASE WHEN b.page IS NULL THEN CASE WHEN t.prev_whole THEN 'entered' ELSE 'unknown' END
+            WHEN n.page IS NULL THEN CASE WHEN t.whole THEN 'left' ELSE 'unknown' END
+            WHEN (n.page, n.pos) < (b.page, b.pos) THEN 'up' WHEN (n.page, n.pos) > (b.page, b.pos) THEN 'down'
+            ELSE 'same' END AS change
+FROM titles t LEFT JOIN firsts n ON n.feed = t.feed AND n.crawl_date = t.crawl_date AND n.title_id = t.title_id
+LEFT JOIN firsts b ON b.feed = t.feed AND b.crawl_date = t.prev_date AND b.title_id = t.title_id"""
+
 MISSING_MOVIE_DETAILS_SQL = f"""
 WITH {_sql.ACCEPTED_ELEMENTS},
 listed AS (

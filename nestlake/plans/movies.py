@@ -17,6 +17,7 @@ from nestlake.functions.dates import iso_year, run_date_columns
 from nestlake.operators.flatten import Unnest, unnest
 from nestlake.operators.latest import latest_by
 from nestlake.plans import sql as _sql
+from nestlake.session import stored
 
 HORROR = 27
 MYSTERY = 9648
@@ -287,12 +288,12 @@ def star_tables(docs: DataFrame, materialize: bool = False) -> dict[str, DataFra
     """The title-grain star schema: fact, bridges and keyed dimensions.
 
     All eight tables come from one grain. With ``materialize``, the grain is
-    checkpointed to the shared checkpoint folder first, so the latest-version
+    stored in the shared checkpoint folder first, so the latest-version
     shuffle runs once instead of once per table.
     """
     grain = title_grain(slim_cast(docs), STAR_COLUMNS)
     if materialize:
-        grain = grain.checkpoint(eager=True)
+        grain = stored(grain, "title-grain")
     return {
         "movie_title_fact": title_fact_from(grain),
         "movie_genre_bridge": genre_bridge_from(grain),

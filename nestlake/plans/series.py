@@ -16,6 +16,7 @@ from nestlake.functions.dates import iso_year, run_date_columns
 from nestlake.operators.flatten import Unnest, unnest
 from nestlake.operators.latest import latest_by
 from nestlake.plans import sql as _sql
+from nestlake.session import stored
 
 # The ten arrays the series wide table opens, in unnesting order.
 SERIES_ARRAYS = ("created_by", "episode_run_time", "genres", "languages", "networks", "origin_country",
@@ -183,10 +184,10 @@ def network_bridge(docs: DataFrame) -> DataFrame:
 
 
 def star_tables(docs: DataFrame, materialize: bool = False) -> dict[str, DataFrame]:
-    """Series fact and bridges from one grain, checkpointed first with ``materialize``."""
+    """Series fact and bridges from one grain, stored first with ``materialize``."""
     grain = title_grain(docs, [*FACT_COLUMNS, "genres", "created_by", "networks"])
     if materialize:
-        grain = grain.checkpoint(eager=True)
+        grain = stored(grain, "title-grain")
     return {
         "series_title_fact": title_fact_from(grain),
         "series_genre_bridge": _bridge_from(grain, "genres", "genre_id"),

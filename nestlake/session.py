@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 LAKE_ROOT_CONF = "spark.nestlake.lakeRoot"
 
@@ -74,6 +74,17 @@ def lake_root(spark: SparkSession) -> str:
     return base.rstrip("/") + "/lake"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once, as Parquet in the shared checkpoint folder, and read it back.
+
+    Plans that use it several times then read only the columns they need, and a lost executor
+    costs no more than a read.
+    """
+    path = fresh_folder(checkpoint_dir(df.sparkSession), label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fresh_folder(parent: str, label: str) -> str:
     """A new, unused folder name under ``parent`` for one run's output."""
     return f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"

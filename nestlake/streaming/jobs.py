@@ -7,6 +7,9 @@ start it again. Recovery comes from the checkpoint, never from the data.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,41 +63,42 @@ def _bucket(buckets: int):
     return F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
 
 
-def current_rows(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
-    """Rows of each bucket's newest version, of those older than batch ``before`` if given.
+def current_rows(spark: SparkSession, table: str) -> tuple[DataFrame | None, int]:
+    """Rows of each bucket's newest version, and the newest version of all.
 
-    Returns None while the table does not exist.
+    The versions are partitions, and each bucket has one that counts. That short list picks
+    the folders, so older versions are never read. Without a table the result is None and 0.
     """
     try:
         rows = spark.read.parquet(table)
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
-    rows = rows if before is None else rows.where(F.col("version") < before)
-    newest = rows.groupBy("bucket").agg(F.max("version").alias("version"))
-    return rows.join(newest, ["bucket", "version"], "left_semi")
+        return None, 0
+    newest = [tuple(r) for r in rows.groupBy("bucket").agg(F.max("version")).collect()]
+    current = reduce(or_, ((F.col("bucket") == b) & (F.col("version") == v) for b, v in newest), F.lit(False))
+    return rows.where(current), max((v for _, v in newest), default=0)
 
 
-def merge_latest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str, buckets: int) -> None:
+def merge_latest_batch(spark: SparkSession, batch: DataFrame, table: str, buckets: int) -> None:
     """Merge one micro-batch into the current-version table at ``table``.
 
     The table is partitioned by version, one per micro-batch, and by a hash bucket of
-    ``id``. The buckets that the batch touches are merged from older versions and written
-    as a new one, so a batch that fails half-way has replaced nothing, and its replay
-    starts from the same rows. The merge keeps the greater (landed_at, raw_path,
-    vote_count, popularity), so an older document that arrives late never replaces a
-    newer one. Choose ``buckets`` so that one holds about as many ids as a batch brings.
+    ``id``. The buckets that the batch touches are merged with their newest version and written
+    as a new one, so a batch that fails half-way has replaced nothing. Versions are numbered
+    from the table, so they also go on after a lost checkpoint. The merge keeps the greater
+    (landed_at, raw_path, vote_count, popularity): an older document that arrives late never
+    replaces a newer one, and a batch that is replayed changes nothing. Choose ``buckets`` so
+    that one holds about as many ids as a batch brings.
     """
     incoming = latest_by(batch, ["id"], CURRENT_ORDER, CURRENT_COLUMNS).withColumn("bucket", _bucket(buckets))
-    current = current_rows(spark, table, before=batch_id)
+    current, version = current_rows(spark, table)
     if current is not None:
         touched = incoming.select("bucket").distinct()
         current = current.join(touched, "bucket", "left_semi").select(*incoming.columns)
         incoming = latest_by(current.unionByName(incoming), ["id"], CURRENT_ORDER, CURRENT_COLUMNS).withColumn(
             "bucket", _bucket(buckets))
-    incoming.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(
-        f"{table}/version={batch_id}")
+    incoming.write.partitionBy("bucket").parquet(f"{table}/version={version + 1}")
 
 
 def upsert_latest_stream(spark: SparkSession, source: str, schema: StructType, table: str, checkpoint: str,
@@ -102,13 +106,13 @@ def upsert_latest_stream(spark: SparkSession, source: str, schema: StructType, t
     """Keep ``table`` holding the current version of every movie as documents land."""
     checkpoint_dir(spark)
     stream = landed_stream(spark, source, schema, max_files).select("id", *CURRENT_COLUMNS)
-    query = (stream.writeStream.foreachBatch(lambda df, n: merge_latest_batch(spark, df, n, table, buckets))
+    query = (stream.writeStream.foreachBatch(lambda df, _: merge_latest_batch(spark, df, table, buckets))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
-    return current_rows(spark, table).select("id", *CURRENT_COLUMNS)
+    return current_rows(spark, table)[0].select("id", *CURRENT_COLUMNS)
 
 
 # ---------------------------------------------------------------- crawl status

@@ -86,12 +86,12 @@ def test_a_batch_that_fails_half_way_loses_nothing(spark, tmp_path):
         return spark.createDataFrame([(i, t, 1.0, 1, "p", dt.datetime(2026, 1, d)) for i, t, d in rows],
                                      "id long, title string, popularity double, vote_count long, raw_path string, landed_at timestamp")
 
-    jobs.merge_latest_batch(spark, batch((1, "a", 1), (2, "b", 1)), 0, table, 1)
+    jobs.merge_latest_batch(spark, batch((1, "a", 1), (2, "b", 1)), table, 1)
     broken = batch((1, "a2", 2), (3, "c", 2)).withColumn("title", F.when(F.col("id") == 3, F.raise_error(F.lit("stop")))
                                                          .otherwise(F.col("title")))
     with pytest.raises(Exception, match="stop"):
-        jobs.merge_latest_batch(spark, broken, 1, table, 1)
+        jobs.merge_latest_batch(spark, broken, table, 1)
     for _ in range(2):
-        jobs.merge_latest_batch(spark, batch((1, "a2", 2), (3, "c", 2)), 1, table, 1)
+        jobs.merge_latest_batch(spark, batch((1, "a2", 2), (3, "c", 2)), table, 1)
     got = {r["id"]: r["title"] for r in jobs.read_current(spark, table).collect()}
     assert got == {1: "a2", 2: "b", 3: "c"}
