@@ -30,7 +30,7 @@ SHAPE = Shape()
 SMOOTHING = 0.1
 # Words with at least this share of all words are looked up from a table in every task. No
 # corpus has more of them than this number, and longer words than LONGEST never are.
-COMMON_WORDS = 1 << 17
+COMMON_WORDS = 1 << 18
 LONGEST = 64
 LETTERS_AT_ONCE = 32_000_000
 # The share of documents that the first round of training takes; the second takes the rest.
@@ -83,7 +83,8 @@ def count_words(rows: DataFrame) -> DataFrame:
                         "learned": pa.array([0 if side else n for n in found.values()], pa.int64())})
 
     parts = rows.select("text", "held_out").mapInArrow(count, "word string, n long, learned long")
-    return parts.groupBy("word").agg(F.sum("n").alias("n"), F.sum("learned").alias("learned"))
+    # A task sends each word about once, so counts are added up behind the exchange only.
+    return parts.repartition("word").groupBy("word").agg(F.sum("n").alias("n"), F.sum("learned").alias("learned"))
 
 
 @dataclass(frozen=True)
