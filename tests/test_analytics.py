@@ -16,6 +16,7 @@ CASES = {
     "country_genre_counts": (analytics.run_country_genre_counts, analytics.COUNTRY_GENRE_COUNTS_SQL),
     "genre_language_share": (analytics.run_genre_language_share, analytics.GENRE_LANGUAGE_SHARE_SQL),
     "series_season_profile": (analytics.run_series_season_profile, analytics.SERIES_SEASON_PROFILE_SQL),
+    "genre_trend_by_landing_month": (analytics.run_genre_trend_by_landing_month, analytics.GENRE_TREND_BY_LANDING_MONTH_SQL),
     "cast_genre_overlap": (analytics.run_cast_genre_overlap, analytics.CAST_GENRE_OVERLAP_SQL),
 }
 

@@ -13,6 +13,7 @@ CASES = {
     "feed_ids_skip_failures": (crawl.run_feed_ids_skip_failures, crawl.FEED_IDS_SKIP_FAILURES_SQL),
     "top_rated_summary": (crawl.run_top_rated_summary, crawl.TOP_RATED_SUMMARY_SQL),
     "duplicate_titles_in_crawl": (crawl.run_duplicate_titles_in_crawl, crawl.DUPLICATE_TITLES_IN_CRAWL_SQL),
+    "list_rank_moves": (crawl.run_list_rank_moves, crawl.LIST_RANK_MOVES_SQL),
     "missing_movie_details": (crawl.run_missing_movie_details, crawl.MISSING_MOVIE_DETAILS_SQL),
 }
 
