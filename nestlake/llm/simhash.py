@@ -145,7 +145,7 @@ def keep_one_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     texts under the smallest id, the one with the smallest hash stays.
     """
     keyed = docs.select(F.struct("*").alias("_row"), row_key(id_col, text_col).alias("_key"))
-    found = near_duplicates(keyed.select("_key", F.col("_row")[text_col].alias("_text")), "_key", "_text",
+    found = _near_duplicates(keyed.select("_key", F.col("_row")[text_col].alias("_text")), "_key", "_text",
                             shingle, max_bits)
     kept = found.select(F.col("component_id").alias("_key")).distinct()
     return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select("_row.*")
