@@ -9,8 +9,8 @@ neighbouring suffixes under one token is sent as one piece of text.
 - A token that occurs once settles its suffixes, and so does a run that equals another one.
 - The other runs, with one of each set of equal ones, are range-partitioned by token, at
   splitters that Spark samples.
-- Each partition sorts its suffixes by two 64-bit hashes, of all compared bytes and of the
-  first 8, and compares neighbours. Only equal strings need to meet, in whatever order.
+- Each partition sorts the suffixes of a token by multikey quicksort, which takes 8 bytes at
+  a time as one letter and goes on only where suffixes are still tied.
 - A token with very many runs is dealt into several parts, and what is left in each part is
   compared across their boundaries.
 """
@@ -111,11 +111,46 @@ def run_texts(text: Column, wanted: Column, length: int) -> Column:
     return cut(text, wanted)
 
 
+def letters(data: np.ndarray) -> np.ndarray:
+    """The 8 bytes from each place on as one number that sorts like them."""
+    out = data.astype(np.uint64)
+    for step in (1, 2, 4):
+        out = out[:-step] << np.uint64(8 * step) | out[step:]
+    return out
+
+
+def tied_suffixes(letter: np.ndarray, at: np.ndarray, group: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Multikey quicksort of the strings that start at ``at``, inside groups that stand in order.
+
+    Returns the places in ``at`` of all strings that have an equal in their group, and for each
+    the number of its set of equal strings, in order. A string leaves as soon as no other one
+    begins like it, and a group whose strings go on alike is not sorted again.
+    """
+    live = np.arange(len(at))
+    for depth in (*range(0, length - 8, 8), length - 8):
+        now = letter[at[live] + depth]
+        apart = (group[1:] == group[:-1]) & (now[1:] != now[:-1])
+        if apart.any():
+            mixed = np.zeros(group[-1] + 1, bool)
+            mixed[group[1:][apart]] = True
+            rows = np.flatnonzero(mixed[group])
+            order = rows[np.lexsort((now[rows], group[rows]))]
+            live[rows], now[rows] = live[order], now[order]
+        starts = np.ones(len(live) + 1, bool)
+        starts[1:-1] = (group[1:] != group[:-1]) | (now[1:] != now[:-1])
+        tied = ~(starts[:-1] & starts[1:])
+        live, group = live[tied], (np.cumsum(starts[:-1][tied]) - 1)
+        if not len(live):
+            break
+    return live, group
+
+
 def repeated_in(table: pa.Table, length: int) -> pa.Table:
     """Sort all suffixes of some runs and report those equal to a neighbour, as byte spans.
 
-    For a token that is dealt into parts, each different suffix is reported once more, with
-    its sort keys, and with its place if nothing in this part equals it.
+    The runs stand in the order of their tokens. For a token that is dealt into parts, each
+    different suffix is reported once more, with its first 8 bytes and a hash of all, and with
+    its place if nothing in this part equals it.
     """
     texts = table["text"].combine_chunks()
     sizes = np.array([len(t) for t in texts.to_pylist()], np.int64)
@@ -124,28 +159,28 @@ def repeated_in(table: pa.Table, length: int) -> pa.Table:
     row = np.repeat(np.arange(len(sizes)), counts)
     offset = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
     at = (np.cumsum(sizes) - sizes)[row] + offset
-    lead, digest = string_hashes(data, 8)[at], string_hashes(data, length)[at]
-    order = np.lexsort((lead, digest))
-    same = (digest[order][1:] == digest[order][:-1]) & (lead[order][1:] == lead[order][:-1])
+    letter, token = letters(data), table["token"].to_numpy()
+    tied, sets = tied_suffixes(letter, at, np.append(0, np.cumsum(np.diff(token) != 0))[row], length)
     repeated = np.zeros(len(row), bool)
-    repeated[order[1:][same]] = True
-    repeated[order[:-1][same]] = True
+    repeated[tied] = True
     place = table["at"].to_numpy()[row] + offset
     hits = np.flatnonzero(repeated)
     first = np.flatnonzero((np.diff(hits, prepend=-2) != 1) | (np.diff(row[hits], prepend=-1) != 0))
     last = np.append(first[1:], len(hits))[:len(first)] - 1
     starts, ends = place[hits[first]], place[hits[last]] + length
-    unique = order[np.append(True, ~same)] if len(order) else order
+    unique = np.concatenate([np.flatnonzero(~repeated), tied[np.diff(sets, prepend=-1) != 0]])
     unique = unique[table["parts"].to_numpy()[row[unique]] > 1]
     alone = ~repeated[unique]
+    lead = letter[at[unique]]
+    digest = string_hashes(data, length)[at[unique]] if len(unique) else lead
     keys = table["key"].combine_chunks()
     none = pa.nulls(len(first), pa.int64())
     return pa.table({
         "key": pa.concat_arrays([keys.take(pa.array(row[hits[first]])), keys.take(pa.array(row[unique]))]),
         "start": pa.array(np.concatenate([starts, place[unique]]), pa.int64()),
         "end": pa.array(np.concatenate([ends, np.where(alone, place[unique] + length, -1)]), pa.int64()),
-        "lead": pa.concat_arrays([none, pa.array(lead[unique].view(np.int64))]),
-        "digest": pa.concat_arrays([none, pa.array(digest[unique].view(np.int64))])})
+        "lead": pa.concat_arrays([none, pa.array(lead.view(np.int64))]),
+        "digest": pa.concat_arrays([none, pa.array(digest.view(np.int64))])})
 
 
 def sorted_parts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:

@@ -223,6 +223,22 @@ def test_repeated_strings_match_brute_force(docs, monkeypatch, part_runs):
     assert sorted(got) == sorted(want)
 
 
+@pytest.mark.parametrize("length", [16, 21, 40])
+def test_tied_suffixes_are_the_equal_strings_of_a_group(length):
+    """Strings of few letters, so that many share a beginning and some are equal."""
+    rng = np.random.default_rng(length)
+    block = rng.integers(0, 2, 60)
+    data = np.concatenate([rng.integers(0, 2, 300), block, [255, 0], block, np.zeros(90, int)]).astype(np.uint8)
+    at = rng.permutation(len(data) - length + 1)
+    group = np.sort(rng.integers(0, 3, len(at)))
+    found, sets = suffixes.tied_suffixes(suffixes.letters(data), at, group, length)
+    strings = [(g, data[a:a + length].tobytes()) for g, a in zip(group.tolist(), at.tolist())]
+    times = Counter(strings)
+    assert sorted(found.tolist()) == [i for i, x in enumerate(strings) if times[x] > 1]
+    named = {(s, strings[i]) for s, i in zip(sets.tolist(), found.tolist())}
+    assert len(named) == len(set(sets.tolist())) == sum(n > 1 for n in times.values())
+
+
 def test_mix_meets_the_weights_and_repeats_itself(spark):  # noqa: F811
     rows = [(i, words(i, 10), "rare" if i % 50 == 0 else None) for i in range(3000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
