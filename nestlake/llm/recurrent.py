@@ -3,7 +3,8 @@
 Codes below ``words`` are frequent words, and stand in classes of equal size. The others are
 classes of rare words. The network first predicts the class and then, for a frequent word,
 its place in the class. Many texts run side by side in streams. A stream holds one text after
-another, and its state goes on from window to window until the text ends.
+another, and its state goes on from window to window until the text ends. States and gates
+stand in rows, one for each part of the state, so that every step works on long runs of numbers.
 """
 
 from __future__ import annotations
@@ -126,25 +127,25 @@ class Network:
         self.mean, self.square, self.updates = np.zeros_like(self.flat), np.zeros_like(self.flat), 0
 
     def run(self, window: Window, state: np.ndarray) -> tuple[np.ndarray, tuple]:
-        """States after each step, and what the way back needs."""
+        """States (time, part, stream) after each step, and what the way back needs."""
         h = self.shape.hidden
-        gates, inputs = self.w["gates"], self.w["inputs"][window.before]
+        gates, inputs = np.ascontiguousarray(self.w["gates"].T), _turned(self.w["inputs"][window.before])
         steps, streams = window.codes.shape
-        old, new = np.empty((steps, streams, h), np.float32), np.empty((steps, streams, h), np.float32)
-        mixed, open_, fresh = np.empty_like(inputs), np.empty((steps, streams, 2 * h), np.float32), np.empty_like(old)
+        old, new = np.empty((steps, h, streams), np.float32), np.empty((steps, h, streams), np.float32)
+        mixed, open_, fresh = np.empty_like(inputs), np.empty((steps, 2 * h, streams), np.float32), np.empty_like(old)
         for t in range(steps):
-            state = np.multiply(state, window.going_on[t][:, None], out=old[t])
-            m = np.matmul(state, gates, out=mixed[t])
-            o = np.add(inputs[t, :, :2 * h], m[:, :2 * h], out=open_[t])
-            o *= -1
+            state = np.multiply(state, window.going_on[t], out=old[t])
+            m = np.matmul(gates, state, out=mixed[t])
+            o = np.add(inputs[t, :2 * h], m[:2 * h], out=open_[t])
+            np.negative(o, out=o)
             np.exp(o, out=o)
             o += 1
             np.reciprocal(o, out=o)
-            n = np.multiply(o[:, h:], m[:, 2 * h:], out=fresh[t])
-            n += inputs[t, :, 2 * h:]
+            n = np.multiply(o[h:], m[2 * h:], out=fresh[t])
+            n += inputs[t, 2 * h:]
             np.tanh(n, out=n)
             s = np.subtract(state, n, out=new[t])
-            s *= o[:, :h]
+            s *= o[:h]
             s += n
             state = s
         return new, (old, mixed, open_, fresh)
@@ -153,15 +154,19 @@ class Network:
         """Log-probability of every code; with ``learn``, also the slopes of their sum."""
         size, words = self.shape.class_size, self.shape.words
         real = window.real.ravel()
-        x, codes = states.reshape(-1, self.shape.hidden), window.codes.ravel()
+        codes, h = window.codes.ravel(), self.shape.hidden
+        x = np.ones((len(codes), h + 1), np.float32)  # the last column meets the bias
+        x[:, :h] = states.transpose(0, 2, 1).reshape(-1, h)
         kind = np.where(codes < words, codes // size, codes - words + words // size)
-        found, share = _log_softmax(x @ self.w["to_class"] + self.w["class_bias"], kind, learn)
+        found, share = _log_softmax(x @ np.vstack([self.w["to_class"], self.w["class_bias"]]), kind, learn)
         slopes: dict[str, np.ndarray] = {}
         back = None
         if learn:
-            share[~real] = 0
+            if not real.all():
+                share[~real] = 0
             back = share @ self.w["to_class"].T
-            slopes = {"to_class": x.T @ share, "class_bias": share.sum(0),
+            both = x.T @ share
+            slopes = {"to_class": both[:h], "class_bias": both[h],
                       "to_word": np.zeros_like(self.w["to_word"]), "word_bias": np.zeros_like(self.w["word_bias"])}
         rows = np.flatnonzero((codes < words) & real)
         rows = rows[np.argsort(kind[rows], kind="stable")]
@@ -171,19 +176,20 @@ class Network:
                 continue
             at = rows[i:j]
             mine, place = x[at], codes[at] % size
-            log, share = _log_softmax(mine @ self.w["to_word"][c] + self.w["word_bias"][c], place, learn)
+            log, share = _log_softmax(mine @ np.vstack([self.w["to_word"][c], self.w["word_bias"][c]]), place, learn)
             found[at] += log
             if learn:
                 back[at] += share @ self.w["to_word"][c].T
-                slopes["to_word"][c], slopes["word_bias"][c] = mine.T @ share, share.sum(0)
+                both = mine.T @ share
+                slopes["to_word"][c], slopes["word_bias"][c] = both[:h], both[h]
         return (found * real).reshape(window.codes.shape), back, slopes
 
     def score(self, texts: list[np.ndarray], streams: int = STREAMS, steps: int = 32) -> np.ndarray:
         """Natural log-probability of each text of codes."""
         laid = Streams(texts, streams, steps)
-        state, found = np.zeros((len(laid.lengths), self.shape.hidden), np.float32), []
+        state, found = np.zeros((self.shape.hidden, len(laid.lengths)), np.float32), []
         for window in laid.windows():
-            states, _ = self.run(window, state[:window.codes.shape[1]])
+            states, _ = self.run(window, state[:, :window.codes.shape[1]])
             found.append(self.predict(window, states, learn=False)[0])
             state = states[-1]
         return laid.per_text(found)
@@ -192,11 +198,11 @@ class Network:
         """Adjust the weights along all texts, window by window. Returns the number of codes."""
         total = sum(map(len, texts))
         laid = Streams(texts, int(np.clip(total // (steps * LEAST_UPDATES), 16, STREAMS)), steps)
-        state = np.zeros((len(laid.lengths), self.shape.hidden), np.float32)
+        state = np.zeros((self.shape.hidden, len(laid.lengths)), np.float32)
         for window in laid.windows():
-            states, kept = self.run(window, state[:window.codes.shape[1]])
+            states, kept = self.run(window, state[:, :window.codes.shape[1]])
             _, back, slopes = self.predict(window, states, learn=True)
-            slopes |= self._back_through_time(window, kept, back.reshape(states.shape))
+            slopes |= self._back_through_time(window, kept, _turned(back.reshape(*window.codes.shape, -1)))
             self._update(np.concatenate([slopes[n].ravel() for n in self.w]),
                          int(window.real.sum()), steps * len(laid.lengths))
             state = states[-1].copy()
@@ -206,7 +212,6 @@ class Network:
         old, mixed, open_, fresh = kept
         h = self.shape.hidden
         slope = np.empty_like(mixed)
-        turned = np.ascontiguousarray(self.w["gates"].T)
         flat = open_ * (1 - open_)
         bend = 1 - fresh * fresh
         inner = np.empty_like(fresh)
@@ -214,24 +219,24 @@ class Network:
         for t in range(len(old) - 1, -1, -1):
             d = back[t]
             d += later
-            keep, reset = open_[t, :, :h], open_[t, :, h:]
+            keep, reset = open_[t, :h], open_[t, h:]
             s = slope[t]
-            np.multiply(d, old[t] - fresh[t], out=s[:, :h])
+            np.multiply(d, old[t] - fresh[t], out=s[:h])
             later = d * keep
             d -= later
             n = np.multiply(d, bend[t], out=inner[t])
-            np.multiply(n, mixed[t, :, 2 * h:], out=s[:, h:2 * h])
-            np.multiply(n, reset, out=s[:, 2 * h:])
-            s[:, :2 * h] *= flat[t]
-            later += s @ turned
-            later *= window.going_on[t][:, None]
-        gates = old.reshape(-1, h).T @ slope.reshape(-1, 3 * h)
-        slope[:, :, 2 * h:] = inner
+            np.multiply(n, mixed[t, 2 * h:], out=s[h:2 * h])
+            np.multiply(n, reset, out=s[2 * h:])
+            s[:2 * h] *= flat[t]
+            later += self.w["gates"] @ s
+            later *= window.going_on[t]
+        gates = np.matmul(old, slope.transpose(0, 2, 1)).sum(0)
+        slope[:, 2 * h:] = inner
         codes = window.before.ravel()
         order = np.argsort(codes, kind="stable")
         numbers, starts = np.unique(codes[order], return_index=True)
         inputs = np.zeros_like(self.w["inputs"])
-        inputs[numbers] = np.add.reduceat(slope.reshape(-1, 3 * h)[order], starts)
+        inputs[numbers] = np.add.reduceat(_turned(slope).reshape(-1, 3 * h)[order], starts)
         return {"gates": gates, "inputs": inputs}
 
     def _update(self, slope: np.ndarray, codes: int, most: int) -> None:
@@ -246,6 +251,11 @@ class Network:
         self.flat += rate * self.mean / (np.sqrt(self.square) + LEAST_SLOPE)
 
 
+def _turned(x: np.ndarray) -> np.ndarray:
+    """A copy with the last two axes exchanged."""
+    return np.ascontiguousarray(x.transpose(0, 2, 1))
+
+
 def _log_softmax(logits: np.ndarray, chosen: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray]:
     """Log-probability of the chosen column of each row; with ``learn``, also its slopes by column."""
     np.minimum(logits, HIGHEST, out=logits)
