@@ -30,7 +30,7 @@ SHAPE = Shape()
 SMOOTHING = 0.1
 # Words with at least this share of all words are looked up from a table in every task. No
 # corpus has more of them than this number, and longer words than LONGEST never are.
-COMMON_WORDS = 1 << 18
+COMMON_WORDS = 1 << 20
 LONGEST = 64
 LETTERS_AT_ONCE = 32_000_000
 # The share of documents that the first round of training takes; the second takes the rest.
@@ -48,8 +48,10 @@ def words_of(text: str) -> list[bytes]:
     return words
 
 
-def rare_class(word: bytes) -> int:
-    return zlib.crc32(word[-2:]) % SHAPE.rare_classes
+@lru_cache(maxsize=1 << 16)
+def rare_class(ending: bytes) -> int:
+    """The class of the rare words with these last two bytes."""
+    return zlib.crc32(ending) % SHAPE.rare_classes
 
 
 def _slices(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
@@ -125,7 +127,7 @@ class Codes(dict):
     def __init__(self, corpus: Corpus):
         super().__init__((w, i) for i, w in enumerate(corpus.words))
         own = min(SHAPE.words, len(corpus.words))
-        classes = [rare_class(w) for w in corpus.words[own:]]
+        classes = [rare_class(w[-2:]) for w in corpus.words[own:]]
         self.code = np.array([*range(own), *(SHAPE.words + c for c in classes),
                               *range(SHAPE.words, SHAPE.words + SHAPE.rare_classes)], np.int32)
         counts = np.array(corpus.learned, float)
@@ -136,7 +138,7 @@ class Codes(dict):
                                   - np.log10(corpus.rare_mass)[np.maximum(self.code - SHAPE.words, 0)])
 
     def __missing__(self, word: bytes) -> int:
-        return len(self) + rare_class(word)
+        return len(self) + rare_class(word[-2:])
 
     def of(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
