@@ -201,7 +201,8 @@ def sorted_parts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
 
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """Byte spans of ``docs`` (``key``, ``text``) covered by strings that occur elsewhere too."""
-    found = docs.select("key", F.explode(suffix_runs(F.col("text"), length)).alias("run")).select("key", "run.*")
+    found = docs.select("key", F.explode(suffix_runs(F.col("text"), length)).alias("run"))
+    found = staged(found.select("key", "run.*"), "suffix-runs")
     tokens = found.groupBy("token").agg(F.count(F.lit(1)).alias("times"), F.min("content").alias("least"),
                                         F.max("content").alias("most")).where("times > 1")
     tokens = staged(tokens, "token-counts")
