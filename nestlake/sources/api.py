@@ -92,7 +92,7 @@ def archive(responses_df: DataFrame, path: str) -> DataFrame:
     """Write fetched responses once, as a run of their own in the archive, and return that
     run. Every later stage reads this, never the fetch plan or another run's responses."""
     run = f"{path.rstrip('/')}/run={uuid.uuid4().hex}"
-    responses_df.write.parquet(run)
+    responses_df.write.option("compression", "zstd").parquet(run)
     return responses_df.sparkSession.read.parquet(run)
 
 
@@ -118,7 +118,8 @@ def crawl_in_waves(crawls: DataFrame, send: Callable[[DataFrame], DataFrame], ar
     keys = crawls.columns
     answers, outcomes = [], []
 
-    def ask(pages: DataFrame) -> None:
+    def ask(pages: DataFrame) -> DataFrame:
+        """Ask for pages until they are accepted. Returns those that stay refused."""
         for attempt in range(1, tries + 1):
             answers.append(archive(send(pages.withColumn("attempt", F.lit(attempt))), archive_path))
             decoded = responses.decode_list_pages(answers[-1].select(
@@ -131,20 +132,22 @@ def crawl_in_waves(crawls: DataFrame, send: Callable[[DataFrame], DataFrame], ar
             pages = found.where(~F.col("accepted")).select(*keys, "page")
             if pages.isEmpty():
                 break
+        return pages
 
     def so_far() -> DataFrame:
         return reduce(DataFrame.unionByName, outcomes)
 
     ask(crawls.withColumn("page", F.lit(1)))
-    plans = so_far().where("accepted").select(*keys, F.coalesce("total_pages", F.lit(1)).alias("last"))
+    live = so_far().where("accepted").select(*keys, F.coalesce("total_pages", F.lit(1)).alias("last"))
     fetched = 1
     while True:
-        refused = so_far().where(~F.col("accepted")).select(*keys).distinct()
-        live = plans.where(F.col("last") > fetched).join(refused, keys, "left_anti")
+        # The crawls still under way are stored after each wave, so that a wave costs no more than its own pages.
+        live = archive(live.where(F.col("last") > fetched), f"{archive_path.rstrip('/')}-live")
         if live.isEmpty():
             break
         until = F.least(F.lit(fetched + width), F.col("last"))
-        ask(live.select(*keys, F.explode(F.sequence(F.lit(fetched + 1), until)).alias("page")))
+        refused = ask(live.select(*keys, F.explode(F.sequence(F.lit(fetched + 1), until)).alias("page")))
+        live = live.join(refused, keys, "left_anti")
         fetched += width
     ends = so_far().where(~F.col("accepted")).groupBy(*keys).agg(F.min("page").alias("end"))
     pages = so_far().join(ends, keys, "left").where(F.col("end").isNull() | (F.col("page") <= F.col("end"))).drop("end")
