landed_schema_drift: count the fields of all levels in one pass over the records

Symptom: The parsed records were stored and then read twice for every declared level of the schema, once to count objects and once to count their fields.
Evidence: the profiler on its small input counted 814,461 rows read, 18 exchanges and 1740 CPU seconds a GB. On ten times the tables of sf0.1, Spark's event log had 16 scans of the 514,239 stored records.
Fix: Each record is taken apart into the objects of every level, and these into fields, while it is read. One aggregate counts both objects and fields, and only the counts are stored.
Effect: at 1 GB of input CPU 1005 -> 708 s, shuffle 0.00 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 21.63 -> 0.93 GB, longest task 38 -> 58 s, peak JVM execution memory of a task 271 -> 102 MB; at 6 GB of input CPU 3994 -> 2639 s, shuffle 0.01 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 130.42 -> 5.58 GB, longest task 36 -> 51 s, peak JVM execution memory of a task 271 -> 102 MB; with hot keys, at 1 GB of input CPU 1094 -> 740 s, shuffle 0.00 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 22.54 -> 0.93 GB, longest task 39 -> 57 s, peak JVM execution memory of a task 271 -> 102 MB.

@@ -62,49 +62,52 @@ def levels(schema: StructType, path: str = "") -> Iterator[tuple[str, StructType
             yield from levels(inner, f"{path}{field.name}.")
 
 
+def objects_at(objects: Column, schema: StructType, path: str = "") -> Iterator[Column]:
+    """For every declared level, its path and the list of a record's objects there. Values that do
+    not fit are not looked into."""
+    yield F.struct(F.lit(path).alias("path"), objects.alias("objects"))
+    for field in schema.fields:
+        kind, below = field.dataType, f"{path}{field.name}."
+        values = F.transform(objects, lambda x: F.try_variant_get(x, f"$['{field.name}']", "variant"))
+        if isinstance(kind, StructType):
+            yield from objects_at(F.filter(values, is_object), kind, below)
+        elif isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType):
+            lists = F.transform(F.filter(values, lambda x: fits(x, kind)), elements)
+            yield from objects_at(F.filter(F.flatten(lists), lambda x: ~F.is_variant_null(x)), kind.elementType, below)
+
+
+def misfits(path: Column, key: Column, value: Column, schema: StructType) -> Column:
+    """Whether the value of a declared field has another type than declared."""
+    checks = []
+    for at, declared in levels(schema):
+        for kind in dict.fromkeys(f.dataType for f in declared.fields):
+            names = [f.name for f in declared.fields if f.dataType == kind]
+            checks.append(F.when((path == at) & key.isin(names), ~fits(value, kind)))
+    return F.coalesce(*checks, F.lit(False))
+
+
 def field_drift(records: DataFrame, schema: StructType) -> DataFrame:
     """Per ``source``, ``day`` and field, declared or found: how many objects should hold it, and
     in how many it is ``missing``, null or of another type.
 
-    Fields are counted per task before they are shuffled. Values that do not fit are not
-    looked into.
+    The records are read once: each is taken apart into its objects and these into fields, which
+    are counted per task before they are shuffled.
     """
-    objects = {"": stored(records, "records")}
-    found, parents = [], []
-    for path, declared in levels(schema):
-        level = objects[path]
-        parents.append(level.groupBy("source", "day").agg(F.count(F.lit(1)).alias("parents")).select(
-            "source", "day", "parents", F.lit(path).alias("path")))
-        fields = level.lateralJoin(level.sparkSession.tvf.variant_explode(F.col("record").outer()))
-        fields = fields.where(F.col("key").isNotNull())
-        wrong = F.lit(False)
-        for field in declared.fields:
-            wrong = F.when(F.col("key") == field.name, ~fits(F.col("value"), field.dataType)).otherwise(wrong)
-        empty = F.is_variant_null(F.col("value"))
-        found.append(fields.groupBy("source", "day", F.concat(F.lit(path), "key").alias("field")).agg(
-            F.count(F.lit(1)).alias("present"), F.count_if(empty).alias("nulls"), F.count_if(~empty & wrong).alias("retyped"))
-            .withColumn("path", F.lit(path)))
-        for field in declared.fields:
-            value = F.try_variant_get("record", f"$['{field.name}']", "variant")
-            inner = level.select("source", "day", value.alias("record")).where(
-                F.col("record").isNotNull() & ~F.is_variant_null("record"))
-            if isinstance(field.dataType, StructType):
-                objects[f"{path}{field.name}."] = inner.where(is_object(F.col("record")))
-            elif isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, StructType):
-                inner = inner.where(fits(F.col("record"), field.dataType))
-                objects[f"{path}{field.name}."] = inner.select("source", "day", F.explode(
-                    elements(F.col("record"))).alias("record")).where(~F.is_variant_null("record"))
-
-    def union(parts: list[DataFrame]) -> DataFrame:
-        whole = parts[0]
-        for part in parts[1:]:
-            whole = whole.unionByName(part)
-        return whole
+    # The outer form keeps Catalyst from testing the list first, which would build it twice.
+    parts = records.select("source", "day", F.explode_outer(F.array(*objects_at(F.array("record"), schema))).alias("level"))
+    objects = parts.select("source", "day", "level.path", F.explode("level.objects").alias("record"))
+    fields = objects.lateralJoin(records.sparkSession.tvf.variant_explode_outer(F.col("record").outer()))
+    empty = F.is_variant_null("value")
+    wrong = misfits(F.col("path"), F.col("key"), F.col("value"), schema)
+    # An object has one row at position 0, or one without a position if it has no fields.
+    counts = stored(fields.groupBy("source", "day", "path", "key").agg(
+        F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("objects"), F.count(F.lit(1)).alias("present"),
+        F.count_if(empty).alias("nulls"), F.count_if(~empty & wrong).alias("retyped")), "field-counts")
 
     names = [(path, f"{path}{field.name}") for path, declared in levels(schema) for field in declared.fields]
     known = records.sparkSession.createDataFrame(names, "path string, field string").withColumn("declared", F.lit(True))
-    parents = stored(union(parents), "parent-counts")
-    seen = stored(union(found), "field-counts")
+    parents = counts.groupBy("source", "day", "path").agg(F.sum("objects").alias("parents"))
+    seen = counts.where(F.col("key").isNotNull()).withColumn("field", F.concat("path", "key")).drop("key", "objects")
     expected = parents.join(known, "path").select("source", "day", "path", "field", "declared")
     both = expected.join(seen, ["source", "day", "path", "field"], "full").join(parents, ["source", "day", "path"])
     count = {c: F.coalesce(c, F.lit(0)) for c in ("present", "nulls", "retyped")}

@@ -5,6 +5,7 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructType
 
 from nestlake.plans import drift
@@ -75,3 +76,41 @@ def test_drift_matches_a_walk_through_all_records(spark, scale):
             wanted.add((source, day, field, declared, parents, parents - present, nulls, retyped))
     found = [tuple(r) for r in drift.run_landed_schema_drift(spark, folder).collect()]
     assert len(found) == len(set(found)) and set(found) == wanted
+
+
+def made_up_records(spark):
+    """Records invented for the tests: repeated, empty, unreadable, with odd names and without a day."""
+    texts = ['{"id": 1, "crew": {"cast": [{"name": "a"}, null, {"name": 5}, {}]}}'] * 2 + [
+        '{}', None, '{"id": null, "crew": {}, "crew.cast": 3}', '{"id": "x", "crew": [1], "new": {"id": "y"}}',
+        '{"id": 2, "crew": {"cast": [{"name": "b"}, 7]}}', '{"id": 3, "crew": {"cast": []}}']
+    rows = [("detail", dt.date(2026, 1, 2), t) for t in texts] + [("detail", None, texts[0]), ("list", dt.date(2026, 1, 3), "{}")]
+    return spark.createDataFrame(rows, "source string, day date, text string").select(
+        "source", "day", F.parse_json("text").alias("record"))
+
+
+CREW = StructType().add("id", LongType()).add("crew", StructType().add(
+    "cast", ArrayType(StructType().add("name", StringType()))))
+
+
+def test_odd_records_are_counted_by_the_object_that_should_hold_a_field(spark):
+    found = {(r.source, r.field, r.declared): (r.parents, r.missing, r.nulls, r.retyped)
+             for r in drift.field_drift(made_up_records(spark), CREW).collect()}
+    assert found == {
+        ("detail", "id", True): (8, 2, 1, 1), ("detail", "crew", True): (8, 2, 0, 1), ("detail", "new", False): (8, 7, 0, 0),
+        ("detail", "crew.cast", False): (8, 7, 0, 0), ("detail", "crew.cast", True): (5, 1, 0, 1),
+        ("detail", "crew.cast.name", True): (6, 2, 0, 2),
+        ("list", "id", True): (1, 1, 0, 0), ("list", "crew", True): (1, 1, 0, 0)}
+
+
+def test_records_are_read_once(spark, tmp_path, monkeypatch):
+    """Everything read before the counts are stored comes from one scan, however many levels are declared."""
+    made_up_records(spark).write.parquet(str(tmp_path / "records"))
+    plans, store = [], drift.stored
+
+    def noted(df, label):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, label)
+
+    monkeypatch.setattr(drift, "stored", noted)
+    drift.field_drift(spark.read.parquet(str(tmp_path / "records")), CREW)
+    assert sum(plan.count("FileScan") for plan in plans) == 1, plans
