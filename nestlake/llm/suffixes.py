@@ -32,15 +32,16 @@ from nestlake.sources.tables import read_table
 LENGTH = 200
 TOKEN_BYTES = 16
 PART_RUNS = 4096
+SLICE_BYTES = 1 << 16
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _KEY = "struct<id:long,text_hash:long>"
 
 
-def _join(h: np.ndarray, step: int) -> np.ndarray:
-    """Hashes of strings ``step`` bytes longer, from those of two overlapping or adjacent parts."""
-    out = h[:-step] * _ODD
+def _join(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Hashes of longer strings, from those of two overlapping or adjacent parts."""
+    out = left * _ODD
     out ^= out >> np.uint64(29)
-    out += h[step:]
+    out += right
     out *= _ODD
     out ^= out >> np.uint64(32)
     return out
@@ -51,10 +52,18 @@ def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
     h, size = data.astype(np.uint64) + np.uint64(1), 1
     while size < length:
         step = min(size, length - size)
-        h, size = _join(h, step), size + step
+        h, size = _join(h[:-step], h[step:]), size + step
     return h
 
 
+def hashes_at(places: np.ndarray, tokens: np.ndarray, length: int) -> np.ndarray:
+    """``string_hashes`` of ``length`` bytes at some places only, built from those of all tokens."""
+    if length == TOKEN_BYTES:
+        return tokens[places]
+    half = 1 << (length - 1).bit_length() - 1
+    return _join(hashes_at(places, tokens, half), hashes_at(places + length - half, tokens, half))
+
+
 def _lowest(h: np.ndarray, width: int) -> np.ndarray:
     size = 1
     while size < width:
@@ -63,26 +72,51 @@ def _lowest(h: np.ndarray, width: int) -> np.ndarray:
     return h
 
 
-def runs(text: str | None, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of neighbouring suffixes under one token: start, count, token and content hash."""
-    data = np.frombuffer((text or "").encode(), np.uint8)
+def runs(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
+    """Runs of neighbouring suffixes under one token: text, start, count, token and content hash.
+
+    The texts are hashed as one, which costs short ones far less, and what crosses from one into
+    the next is left out.
+    """
+    sizes = np.array([len(t) for t in texts], np.int64)
+    data = np.frombuffer(b"".join(texts), np.uint8)
     if len(data) < length:
-        return (np.zeros(0, np.int64),) * 4
+        return (np.zeros(0, np.int64),) * 5
     tokens = string_hashes(data, TOKEN_BYTES)
     token = _lowest(tokens, length - TOKEN_BYTES + 1)
-    whole = string_hashes(data, length)
-    # A run ends where the lowest token changes or where its occurrence falls behind.
-    starts = np.append(0, np.flatnonzero((np.diff(token) != 0) | (tokens[:len(token) - 1] == token[:-1])) + 1)
-    counts = np.diff(starts, append=len(token))
-    content = (whole[starts] * _ODD + whole[starts + counts - 1]) * _ODD + counts.astype(np.uint64)
-    return starts, counts, token[starts].view(np.int64), content.view(np.int64)
+    begins = np.cumsum(sizes) - sizes
+    ends = begins + sizes - length + 1
+    # A run ends with its text, where the lowest token changes or where its occurrence falls behind.
+    edge = np.ones(len(token) + 1, bool)
+    edge[1:-1] = (token[1:] != token[:-1]) | (tokens[:len(token) - 1] == token[:-1])
+    edge[begins[ends > begins]] = edge[ends[ends > begins]] = True
+    starts = np.flatnonzero(edge)
+    starts, counts = starts[:-1], np.diff(starts)
+    text = np.searchsorted(begins, starts, side="right") - 1
+    inside = starts < ends[text]
+    text, starts, counts = text[inside], starts[inside], counts[inside]
+    first, last = (hashes_at(places, tokens, length) for places in (starts, starts + counts - 1))
+    content = (first * _ODD + last) * _ODD + counts.astype(np.uint64)
+    return text, starts - begins[text], counts, token[starts].view(np.int64), content.view(np.int64)
+
+
+def listed_runs(texts: pa.Array, length: int) -> pa.Array:
+    """The runs of each text as a list, found in slices of texts that fit the processor's cache."""
+    data = [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
+    slices = np.cumsum([len(t) for t in data]) // SLICE_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), len(data)]
+    found = [runs(data[a:b], length) for a, b in zip(cuts, cuts[1:])]
+    each = np.concatenate([np.bincount(text, minlength=b - a) for (text, *_), a, b in zip(found, cuts, cuts[1:])])
+    kinds = {"at": pa.int32(), "n": pa.int32(), "token": pa.int64(), "content": pa.int64()}
+    columns = [pa.array(np.concatenate(x), kind) for x, kind in zip([*zip(*found)][1:], kinds.values())]
+    offsets = pa.array(np.append(0, np.cumsum(each)), pa.int32())
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, [*kinds]))
 
 
 def suffix_runs(text: Column, length: int) -> Column:
-    @F.pandas_udf("array<struct<at:int,n:int,token:long,content:long>>")
-    def find(texts: pd.Series) -> pd.Series:
-        names = ("at", "n", "token", "content")
-        return pd.Series([[dict(zip(names, r)) for r in zip(*(x.tolist() for x in runs(t, length)))] for t in texts])
+    @F.arrow_udf("array<struct<at:int,n:int,token:long,content:long>>")
+    def find(texts: pa.Array) -> pa.Array:
+        return listed_runs(texts, length)
 
     return find(text)
 

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -223,6 +224,28 @@ def test_repeated_strings_match_brute_force(docs, monkeypatch, part_runs):
     assert sorted(got) == sorted(want)
 
 
+def test_runs_do_not_depend_on_the_texts_hashed_with_them(texts, monkeypatch):
+    """Short texts share a pass of hashing, and no run crosses from one into the next."""
+    given = pa.array([*texts.values(), None, "", "é" * 100, "x" * 199, "x" * 200, "x" * 201, *[words(7, 40)] * 200, ""])
+    alone = [suffixes.listed_runs(given[i:i + 1], 200).to_pylist()[0] for i in range(len(given))]
+    for text, found in zip(given.to_pylist(), alone):
+        assert sum(r["n"] for r in found) == max(0, len((text or "").encode()) - 199)
+        assert [r["at"] for r in found[1:]] == [r["at"] + r["n"] for r in found[:-1]]
+    passes, hashes = [], suffixes.string_hashes
+    monkeypatch.setattr(suffixes, "string_hashes", lambda data, length: passes.append(len(data)) or hashes(data, length))
+    assert suffixes.listed_runs(given, 200).to_pylist() == alone
+    assert len(passes) < len(given) / 10
+    assert suffixes.listed_runs(given[:0], 200).to_pylist() == []
+
+
+@pytest.mark.parametrize("length", [16, 17, 32, 200])
+def test_hashes_at_some_places_equal_those_at_all(length):
+    data = np.random.default_rng(1).integers(0, 4, 1000).astype(np.uint8)
+    places = np.array([0, 5, 1000 - length])
+    found = suffixes.hashes_at(places, suffixes.string_hashes(data, suffixes.TOKEN_BYTES), length)
+    assert found.tolist() == suffixes.string_hashes(data, length)[places].tolist()
+
+
 @pytest.mark.parametrize("length", [16, 21, 40])
 def test_tied_suffixes_are_the_equal_strings_of_a_group(length):
     """Strings of few letters, so that many share a beginning and some are equal."""
